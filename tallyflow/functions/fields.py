@@ -4,7 +4,9 @@ Raw feeds carry numbers and flags as text with dirty variants (padding,
 case changes, sentinels, words).  These helpers state the reading rules
 once, as Catalyst expressions.  Spark runs in ANSI mode, where a bad
 ``cast`` fails the job, so every numeric read is guarded by a pattern test
-and ``try_cast``.
+and ``try_cast``.  Patterns end in ``\\z`` rather than ``$``: in Java regular
+expressions ``$`` also matches before a final line terminator, which would
+let ``"12\\r"`` pass as a number.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def comma_fields(line: Column | str) -> Column:
     ``a,,b,,`` gives ``[a, "", b]``.  Inner empty fields are kept; a trailing
     carriage return is part of the last field.
     """
-    return F.split(F.regexp_replace(_col(line), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(_col(line), ",+\\z", ""), ",", -1)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -42,7 +44,7 @@ def signed_int(text: Column | str, to: str = "bigint") -> Column:
     also give null.
     """
     t = _col(text)
-    return F.when(t.rlike("^-?[0-9]+$"), t.try_cast(to))
+    return F.when(t.rlike("^-?[0-9]+\\z"), t.try_cast(to))
 
 
 def digits_to_long(text: Column | str, to: str = "bigint") -> Column:
@@ -53,7 +55,7 @@ def digits_to_long(text: Column | str, to: str = "bigint") -> Column:
     gives null.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast(to))
+    return F.when(t.rlike("^[0-9]+\\z"), t.try_cast(to))
 
 
 def passengers_or_zero(text: Column | str) -> Column:
