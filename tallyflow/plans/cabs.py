@@ -494,3 +494,18 @@ u AS (SELECT time_bucket(INTERVAL 1 HOUR, reported_at) AS window_start, pickup,
 SELECT window_start, pickup, count(*) AS trips, CAST(sum(pax) AS BIGINT) AS passengers
 FROM u WHERE pax IS NOT NULL GROUP BY window_start, pickup
 """
+
+STREAM_REPORT_SQL = f"""
+WITH t AS (SELECT DISTINCT seq, pickup, driver, passengers FROM cab_trips),
+u AS (SELECT seq, pickup, driver, {_PAX_OR_ZERO} AS pax FROM t),
+p AS (SELECT seq, pickup, sum(pax) OVER w AS rs, count(*) OVER w AS n FROM u
+      WHERE pax IS NOT NULL AND pickup IS NOT NULL AND NOT contains(pickup, 'null')
+      WINDOW w AS (PARTITION BY pickup ORDER BY seq {_RUN}))
+SELECT 'pickup_peak' AS report, seq, pickup AS group_key,
+       CAST(max(rs) OVER (PARTITION BY pickup ORDER BY seq {_RUN}) AS DOUBLE) AS value FROM p
+UNION ALL
+SELECT 'pickup_avg', seq, pickup, rs / n FROM p
+UNION ALL
+SELECT 'driver_avg', seq, driver, sum(pax) OVER w / count(*) OVER w FROM u
+WHERE pax > 0 AND driver IS NOT NULL WINDOW w AS (PARTITION BY driver ORDER BY seq {_RUN})
+"""

@@ -1,0 +1,244 @@
+"""Per-key state steps for ``applyInPandasWithState``.
+
+Each step receives the rows of one key from one micro-batch, sorts them by
+``seq`` and works on whole columns with numpy, then stores a fixed-size
+state row (plus, for distinct lines, the set of lines seen).  The state
+always holds ``last_seq``, the highest seq already processed for the key:
+first deliveries of a feed arrive in seq order, so a row whose seq is not
+above ``last_seq`` is a redelivered copy and is skipped.  Copies within one
+batch are dropped by seq.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+
+def _rows(frames: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
+    df = pd.concat(list(frames), ignore_index=True)
+    df = df.sort_values("seq", kind="stable").drop_duplicates("seq")
+    if last_seq is not None:
+        df = df[df["seq"] > last_seq]
+    return df.reset_index(drop=True)
+
+
+def half_up_text(total: np.ndarray, count: np.ndarray) -> list[str]:
+    """Exact ``total / count`` rounded half up to two decimals, as text (non-negative totals)."""
+    hundredths = (200 * total.astype(object) + count) // (2 * count)
+    return [f"{h // 100}.{h % 100:02d}" for h in hundredths]
+
+
+# ---------------------------------------------------------------- cab reports
+
+PICKUP_STATE = "last_seq long, total long, count long, peak long"
+DRIVER_STATE = "last_seq long, total long, count long"
+CAB_OUTPUT = "report string, seq long, group_key string, value double, text string"
+
+
+def pickup_step(key, frames, state):
+    """Running peak total and running mean passengers of one pickup zone."""
+    last, total, count, peak = state.get if state.exists else (None, 0, 0, None)
+    df = _rows(frames, last)
+    if df.empty:
+        return
+    pax = df["pax"].to_numpy(dtype=np.int64)
+    run = total + np.cumsum(pax)
+    cnt = count + np.arange(1, len(pax) + 1, dtype=np.int64)
+    pk = np.maximum.accumulate(run)
+    if peak is not None:
+        pk = np.maximum(pk, peak)
+    state.update((int(df["seq"].iloc[-1]), int(run[-1]), int(cnt[-1]), int(pk[-1])))
+    zone = key[0]
+    avg = run / cnt
+    yield pd.DataFrame({
+        "report": "pickup_peak", "seq": df["seq"], "group_key": zone, "value": pk.astype(float),
+        "text": [f"{zone},{v}" for v in pk],
+    })
+    yield pd.DataFrame({
+        "report": "pickup_avg", "seq": df["seq"], "group_key": zone, "value": avg,
+        "text": [f"{zone},{v!r}" for v in avg],
+    })
+
+
+def driver_step(key, frames, state):
+    """Running mean passengers of one driver over trips carrying passengers."""
+    last, total, count = state.get if state.exists else (None, 0, 0)
+    df = _rows(frames, last)
+    if df.empty:
+        return
+    pax = df["pax"].to_numpy(dtype=np.int64)
+    run = total + np.cumsum(pax)
+    cnt = count + np.arange(1, len(pax) + 1, dtype=np.int64)
+    state.update((int(df["seq"].iloc[-1]), int(run[-1]), int(cnt[-1])))
+    driver = key[0]
+    yield pd.DataFrame({
+        "report": "driver_avg", "seq": df["seq"], "group_key": driver, "value": run / cnt,
+        "text": [f"{driver},{t}" for t in half_up_text(run, cnt)],
+    })
+
+
+# ---------------------------------------------------------------- sales reports
+
+SALES_STATE = (
+    "last_seq long, first_category string, first_product string, total long, low int, high int, "
+    "low_category string, low_product string, high_category string, high_product string"
+)
+SALES_OUTPUT = (
+    "report string, seq long, month string, category string, product string, profit long, unit int, "
+    "text string"
+)
+
+
+def _arg_running(values: np.ndarray, before: float | None, smaller: bool) -> np.ndarray:
+    """Index of the row holding the running min (or max) so far; -1 while the state's row still holds.
+
+    A later row replaces the holder only when strictly better, so the earliest
+    row wins ties.
+    """
+    best = np.minimum.accumulate(values) if smaller else np.maximum.accumulate(values)
+    prev = np.empty_like(best, dtype=float)
+    prev[0] = np.inf if before is None and smaller else (-np.inf if before is None else before)
+    prev[1:] = best[:-1]
+    if before is not None:
+        prev[1:] = np.minimum(prev[1:], before) if smaller else np.maximum(prev[1:], before)
+    better = values < prev if smaller else values > prev
+    idx = np.where(better, np.arange(len(values)), -1)
+    return np.maximum.accumulate(idx)
+
+
+def sales_step(key, frames, state):
+    """Five running reports of one month: sum, min, min record, max, max record, plus line counts."""
+    if state.exists:
+        last, fcat, fprod, total, low, high, lcat, lprod, hcat, hprod = state.get
+    else:
+        last, fcat, fprod, total, low, high, lcat, lprod, hcat, hprod = (None,) * 3 + (0,) + (None,) * 6
+    df = _rows(frames, last)
+    if df.empty:
+        return
+    month = key[0]
+    profit = df["profit"].to_numpy(dtype=np.int64)
+    cats, prods = df["category"].to_numpy(dtype=object), df["product"].to_numpy(dtype=object)
+    if last is None:
+        fcat, fprod = cats[0], prods[0]
+    run_sum = total + np.cumsum(profit)
+    run_min = np.minimum.accumulate(profit) if low is None else np.minimum(np.minimum.accumulate(profit), low)
+    run_max = np.maximum.accumulate(profit) if high is None else np.maximum(np.maximum.accumulate(profit), high)
+    lo_idx = _arg_running(profit.astype(float), None if low is None else float(low), smaller=True)
+    hi_idx = _arg_running(profit.astype(float), None if high is None else float(high), smaller=False)
+
+    def pick(idx, arr, held):
+        return np.where(idx >= 0, arr[np.maximum(idx, 0)], held)
+
+    lo_cat, lo_prod, lo_val = pick(lo_idx, cats, lcat), pick(lo_idx, prods, lprod), run_min
+    hi_cat, hi_prod, hi_val = pick(hi_idx, cats, hcat), pick(hi_idx, prods, hprod), run_max
+    state.update((
+        int(df["seq"].iloc[-1]), fcat, fprod, int(run_sum[-1]), int(run_min[-1]), int(run_max[-1]),
+        lo_cat[-1], lo_prod[-1], hi_cat[-1], hi_prod[-1],
+    ))
+    n = len(df)
+    seq = df["seq"].to_numpy()
+    first_cat, first_prod = np.full(n, fcat, dtype=object), np.full(n, fprod, dtype=object)
+    for report, cat, prod, val in (
+        ("sum", first_cat, first_prod, run_sum), ("min", first_cat, first_prod, run_min),
+        ("min_by", lo_cat, lo_prod, lo_val), ("max", first_cat, first_prod, run_max),
+        ("max_by", hi_cat, hi_prod, hi_val),
+    ):
+        yield pd.DataFrame({
+            "report": report, "seq": seq, "month": month, "category": cat, "product": prod,
+            "profit": val.astype(np.int64), "unit": 1,
+            "text": [f"({month},{_s(c)},{_s(p)},{v},1)" for c, p, v in zip(cat, prod, val)],
+        })
+
+
+def _s(v) -> str:
+    return "null" if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
+
+
+REDUCE_STATE = "last_seq long, first_category string, first_product string, total long, count long"
+REDUCE_OUTPUT = (
+    "seq long, month string, category string, product string, profit_sum long, row_count long, text string"
+)
+
+
+def reduce_step(key, frames, state):
+    """Running profit sum and line count of one month, keeping its first category and product."""
+    last, fcat, fprod, total, count = state.get if state.exists else (None, None, None, 0, 0)
+    df = _rows(frames, last)
+    if df.empty:
+        return
+    month = key[0]
+    if last is None:
+        fcat, fprod = df["category"].iloc[0], df["product"].iloc[0]
+    run = total + np.cumsum(df["profit"].to_numpy(dtype=np.int64))
+    cnt = count + np.arange(1, len(df) + 1, dtype=np.int64)
+    state.update((int(df["seq"].iloc[-1]), fcat, fprod, int(run[-1]), int(cnt[-1])))
+    yield pd.DataFrame({
+        "seq": df["seq"], "month": month, "category": fcat, "product": fprod, "profit_sum": run,
+        "row_count": cnt, "text": [f"{month},{_s(fcat)},{_s(fprod)},{s},{c}" for s, c in zip(run, cnt)],
+    })
+
+
+# ---------------------------------------------------------------- people, readings, visits
+
+NAME_STATE = "last_seq long, count long"
+NAME_OUTPUT = "seq long, first_name string, running_count long, text string"
+
+
+def name_step(key, frames, state):
+    """Running count of one first name."""
+    last, count = state.get if state.exists else (None, 0)
+    df = _rows(frames, last)
+    if df.empty:
+        return
+    cnt = count + np.arange(1, len(df) + 1, dtype=np.int64)
+    state.update((int(df["seq"].iloc[-1]), int(cnt[-1])))
+    name = key[0]
+    yield pd.DataFrame({"seq": df["seq"], "first_name": name, "running_count": cnt,
+                        "text": [f"{name},{c}" for c in cnt]})
+
+
+BLOCK_STATE = "last_seq long, blocks long, open_sum long, open_count long"
+BLOCK_OUTPUT = "series_id long, block_no long, block_sum long, text string"
+
+
+def block_step(key, frames, state, size: int = 10):
+    """Emit the sum of every complete block of ``size`` readings of one series."""
+    last, blocks, open_sum, open_count = state.get if state.exists else (None, 0, 0, 0)
+    df = _rows(frames, last)
+    if df.empty:
+        return
+    vals = df["reading"].to_numpy(dtype=np.int64)
+    cum = open_sum + np.cumsum(vals)
+    pos = open_count + np.arange(1, len(vals) + 1)
+    ends = np.flatnonzero(pos % size == 0)
+    sums = np.diff(np.concatenate([[0], cum[ends]])) if len(ends) else np.array([], dtype=np.int64)
+    new_open = int(cum[-1] - (cum[ends[-1]] if len(ends) else 0))
+    state.update((int(df["seq"].iloc[-1]), int(blocks + len(ends)), new_open, int(pos[-1] % size)))
+    if len(ends):
+        series = key[0]
+        nos = blocks + np.arange(1, len(ends) + 1, dtype=np.int64)
+        yield pd.DataFrame({"series_id": series, "block_no": nos, "block_sum": sums.astype(np.int64),
+                            "text": [f"{series},{b},{s}" for b, s in zip(nos, sums)]})
+
+
+LINES_STATE = "last_seq long, lines array<string>"
+LINES_OUTPUT = "seq long, website string, distinct_lines long, text string"
+
+
+def distinct_lines_step(key, frames, state):
+    """Running number of distinct whole lines received by one website (state keeps every line)."""
+    last, lines = state.get if state.exists else (None, [])
+    df = _rows(frames, last)
+    if df.empty:
+        return
+    seen = set(lines or [])
+    fresh = ~df["line"].isin(seen) & ~df["line"].duplicated()
+    counts = len(seen) + np.cumsum(fresh.to_numpy(dtype=np.int64))
+    new_lines = list(seen) + df.loc[fresh, "line"].tolist()
+    state.update((int(df["seq"].iloc[-1]), new_lines))
+    site = key[0]
+    yield pd.DataFrame({"seq": df["seq"], "website": site, "distinct_lines": counts,
+                        "text": [f"({site},{c})" for c in counts]})
