@@ -177,9 +177,9 @@ class RunningArgMin(_StructMin):
         v = F.col(self.value_name)
         key = -v.cast("bigint") if self.largest else v
         ties = [F.col(o).alias(f"o{i}") for i, o in enumerate(order)]
-        return F.struct(
-            key.alias("k"), *ties, *[F.col(p).alias(p) for p in self.payload], v.alias("v")
-        )
+        record = F.struct(key.alias("k"), *ties, *[F.col(p).alias(p) for p in self.payload], v.alias("v"))
+        # A row without a value is no candidate (a null key would sort first).
+        return F.when(v.isNotNull(), record)
 
 
 class RunningFirst(_StructMin):
