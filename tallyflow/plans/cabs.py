@@ -350,7 +350,7 @@ def trips_event_time_window_passengers(spark: SparkSession, base_dir: str) -> Da
     return windows
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same reports in SQL
 # Plain SQL statements of the same reports over a table named cab_trips,
 # used by the tests to check the DataFrame plans on real data.
 

@@ -40,7 +40,7 @@ def numbers_odd(spark: SparkSession, base_dir: str) -> DataFrame:
     return branch(tag_parity(numbers_table(spark, base_dir)), "odd")
 
 
-# Reference SQL over table signed_numbers.
+# The same reports as plain SQL over table signed_numbers, checked against the DataFrames by the tests.
 PARITY_SQL = """
 SELECT seq, CASE WHEN n % 2 = 0 THEN 'even' ELSE 'odd' END AS tag, n FROM signed_numbers WHERE n IS NOT NULL
 """

@@ -89,7 +89,7 @@ def running_name_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_name_counts(roster_table(spark, base_dir)).select("seq", "first_name", "running_count")
 
 
-# Reference SQL over table people_roster.
+# The same reports as plain SQL over table people_roster, checked against the DataFrames by the tests.
 MALE_SQL = "SELECT seq, first_name, last_name, gender FROM people_roster WHERE lower(gender) = 'male'"
 FEMALE_SQL = "SELECT seq, first_name, last_name, gender FROM people_roster WHERE lower(gender) = 'female'"
 GENDER_COUNTS_SQL = """

@@ -68,7 +68,7 @@ def person_place_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return place_counts(names_table(spark, base_dir), places_table(spark, base_dir))
 
 
-# Reference SQL over tables person_names and person_places.
+# The same reports as plain SQL over tables person_names and person_places, checked against the DataFrames by the tests.
 INNER_JOIN_SQL = """
 SELECT n.person_id, n.name, p.place FROM person_names n JOIN person_places p ON n.person_id = p.person_id
 """

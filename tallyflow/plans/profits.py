@@ -219,7 +219,8 @@ def profit_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return projection(profits_table(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL over profit_records
+# ---------------------------------------------------------------- the same reports in SQL
+# Plain SQL statements over a view named profit_records, checked against the DataFrames by the tests.
 
 MONTHLY_TOTALS_SQL = """
 SELECT month, category, CAST(sum(profit) AS BIGINT) AS total_profit, count(*) AS lines FROM profit_records

@@ -56,7 +56,7 @@ def series_key_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_totals(readings_table(spark, base_dir))
 
 
-# Reference SQL over table series_readings.
+# The same reports as plain SQL over table series_readings, checked against the DataFrames by the tests.
 BLOCK_SUMS_SQL = """
 WITH r AS (SELECT series_id, reading, row_number() OVER (PARTITION BY series_id ORDER BY seq) AS pos
            FROM series_readings WHERE reading IS NOT NULL),

@@ -294,7 +294,8 @@ def visit_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest(lines_table(spark, base_dir), new_run_dir(spark, "visit_lines_ingest"))
 
 
-# ---------------------------------------------------------------- reference SQL over site_visit_lines
+# ---------------------------------------------------------------- the same reports in SQL
+# Plain SQL statements over a view named site_visit_lines, checked against the DataFrames by the tests.
 
 _FIELDS = """
 WITH d AS (SELECT DISTINCT seq, received_at, sent_at, line FROM site_visit_lines),

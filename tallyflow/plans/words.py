@@ -51,7 +51,7 @@ def prefix_token_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_counts(lines_table(spark, base_dir))
 
 
-# Reference SQL over table text_lines.
+# The same reports as plain SQL over table text_lines, checked against the DataFrames by the tests.
 LINE_COUNTS_SQL = """
 SELECT line, count(*) AS occurrences FROM text_lines WHERE starts_with(line, 'N') GROUP BY line
 """
