@@ -244,8 +244,8 @@ def running(
     ``order`` names the columns that order a key's rows; together they must
     be unique within a key and non-null, and the first must be integral (it
     is bucketed).  ``keys`` may be empty for one running value over the
-    whole input, which is still split into buckets.  Key values must be
-    non-null: callers drop or fill null keys first.
+    whole input, which is still split into buckets.  Rows with a null key
+    are not emitted: callers drop or fill null keys first.
 
     Plan: bucket summaries come from a partial aggregation of the rows
     (map-side combined, so a hot key costs one row per bucket), a small
@@ -260,6 +260,11 @@ def running(
     base_cols = df.columns
 
     rows = df.withColumn(_B, F.expr(f"`{order[0]}` div {int(bucket_width)}"))
+    # The join below implies non-null keys and buckets.  Stating that once, on
+    # the shared input, keeps both branches' plans identical so Spark reuses
+    # the input's exchanges instead of computing the input twice.
+    for c in [*keys, _B]:
+        rows = rows.where(F.col(c).isNotNull())
     for agg in aggs:
         rows = rows.withColumns(agg.row_columns(order))
 
