@@ -289,16 +289,17 @@ def parsed_visit_stream(lines: DataFrame, delay: str = "0 seconds") -> DataFrame
 
 
 def _visit_window_outputs(with_extremes: bool) -> list[TextOutput]:
+    """Text outputs of the window job, in hourly folders of the time the lines were written."""
     order = ("window_start", "website")
     outputs = [
-        TextOutput("site_counts", "count_text", order=order, single_file=False, hourly="window_start"),
+        TextOutput("site_counts", "count_text", order=order, single_file=False, hourly="processed_at"),
         TextOutput("avg_time", "avg_text", where=F.col("timed") > 0, order=order, single_file=False,
-                   hourly="window_start"),
+                   hourly="processed_at"),
     ]
     if with_extremes:
         outputs += [
-            TextOutput("window_max", "count_text", order=order, single_file=False, hourly="window_start"),
-            TextOutput("window_min", "count_text", order=order, single_file=False, hourly="window_start"),
+            TextOutput("window_max", "count_text", order=order, single_file=False, hourly="processed_at"),
+            TextOutput("window_min", "count_text", order=order, single_file=False, hourly="processed_at"),
         ]
     return outputs
 
@@ -323,10 +324,12 @@ def visit_window_job(lines: DataFrame, length: str = visits.CLICK_WINDOW, delay:
 
 
 def _with_visit_texts(counts: DataFrame) -> DataFrame:
+    """Add the text lines and the processing time (the micro-batch time Spark records with the batch)."""
     avg = F.expr("CASE WHEN timed > 0 THEN (time_total - time_total % timed) div timed END")
     return counts.withColumns({
         "count_text": tuple_text("website", "visits"),
         "avg_text": tuple_text("website", avg),
+        "processed_at": F.current_timestamp(),
     })
 
 
@@ -394,14 +397,14 @@ def run_site_visit_stream(
     queries = run_to_end([windows, distinct], out_dir)
     same = outer is None or duration_us(outer) == duration_us(length)
     flush_open_windows(spark, batch_lines, out_dir, queries[:1], length, with_extremes=same)
-    counts = emitted_rows(spark, out_dir, "visit_windows")
+    counts = emitted_rows(spark, out_dir, "visit_windows").drop("processed_at")
     if outer is not None and duration_us(outer) != duration_us(length):
         for largest, name in ((True, "window_max"), (False, "window_min")):
             ext = visits.outer_window_extreme(counts, "window_start", outer, ["website"], "visits", largest, "v")
-            ext = ext.withColumn("text", tuple_text("website", "v"))
+            ext = ext.withColumns({"text": tuple_text("website", "v"), "processed_at": F.current_timestamp()})
             _write_text(ext.withColumnRenamed("outer_start", "window_start"),
                         TextOutput(name, order=("window_start", "website"), single_file=False,
-                                   hourly="window_start"),
+                                   hourly="processed_at"),
                         f"{out_dir}/{name}")
     return counts.select("window_start", "website", "visits")
 
