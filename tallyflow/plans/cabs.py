@@ -14,7 +14,7 @@ sentinel as zero passengers instead, ignoring the flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import (
@@ -37,7 +37,6 @@ from tallyflow.operators.running import (
 )
 from tallyflow.operators.windows import split_late, window_start
 from tallyflow.session import new_run_dir
-from tallyflow.sinks.text import write_lines
 from tallyflow.sources.tables import read_table
 
 TABLE = "cab_trips"
@@ -241,33 +240,41 @@ def _bw(bucket_width: int | None) -> dict:
 
 
 def batch_report(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
-    """The whole batch cab job.
-
-    Reads the trip records once into a typed table of ongoing trips (written
-    below ``out_dir``, which also cuts the lineage), then derives the top
-    destination and the mean passengers per pickup and per driver.  Each
-    report is written to its own folder as one file of ``(key,value)``
-    lines.  Returns the three reports as ``report, group_key, value``.
+    """The whole batch cab job: top destination and mean passengers per pickup and per driver.
+
+    The trip records are read once: every ongoing trip is fanned out to its
+    three report keys and one aggregation (combined map-side) yields all
+    three reports.  The top destination is chosen with a minimum over
+    ``(-total, destination)`` per report, so no report is sorted.  The small
+    result is written once below ``out_dir``; each report then goes to its
+    own folder (``out_dir/reports/report=<name>``) as one file of
+    ``(key,value)`` lines.  Returns ``report, group_key, value``.
     """
-    parsed_path = f"{out_dir}/ongoing_trips"
-    ongoing_trips(trips, "pickup", "destination", "driver").write.mode("overwrite").parquet(parsed_path)
-    ongoing = spark.read.parquet(parsed_path)
-
-    top = top_per_group(
-        passengers_by(ongoing, ["destination"]), [], "passengers", "destination"
-    ).select(F.lit("top_destination").alias("report"), F.col("destination").alias("group_key"),
-             F.col("passengers").cast("double").alias("value"))
-    by_pickup = passengers_by(ongoing, ["pickup"]).select(
-        F.lit("avg_by_pickup").alias("report"), F.col("pickup").alias("group_key"),
-        F.col("avg_passengers").alias("value"))
-    by_driver = passengers_by(ongoing, ["driver"]).select(
-        F.lit("avg_by_driver").alias("report"), F.col("driver").alias("group_key"),
-        F.col("avg_passengers").alias("value"))
-    top_line = tuple_text("group_key", F.col("value").cast("bigint"))
-    write_lines(top, f"{out_dir}/top_destination", top_line, single_file=True)
-    for name, report in (("avg_by_pickup", by_pickup), ("avg_by_driver", by_driver)):
-        write_lines(report, f"{out_dir}/{name}", tuple_text("group_key", "value"), ["group_key"], single_file=True)
-    return top.unionByName(by_pickup).unionByName(by_driver)
+    ongoing = ongoing_trips(trips, "pickup", "destination", "driver")
+    keyed = ongoing.select(
+        F.explode(F.array(
+            F.struct(F.lit("top_destination").alias("report"), F.col("destination").alias("group_key")),
+            F.struct(F.lit("avg_by_pickup").alias("report"), F.col("pickup").alias("group_key")),
+            F.struct(F.lit("avg_by_driver").alias("report"), F.col("driver").alias("group_key")),
+        )).alias("r"),
+        "pax",
+    ).select("r.report", "r.group_key", "pax").where(F.col("group_key").isNotNull())
+    totals = keyed.groupBy("report", "group_key").agg(F.sum("pax").alias("total"), F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct((-F.col("total")).alias("neg"), F.col("group_key").alias("k"))).over(
+        Window.partitionBy("report"))
+    is_top = F.col("report") == "top_destination"
+    chosen = totals.withColumn("__best", best).where(~is_top | (F.col("__best.k") == F.col("group_key")))
+    value = F.when(is_top, F.col("total").cast("double")).otherwise(F.col("total") / F.col("n"))
+    rows_path = f"{out_dir}/report_rows"
+    chosen.select("report", "group_key", value.alias("value"), "total").write.mode("overwrite").parquet(rows_path)
+
+    reports = spark.read.parquet(rows_path)
+    line = F.when(F.col("report") == "top_destination", tuple_text("group_key", "total")).otherwise(
+        tuple_text("group_key", "value"))
+    (reports.select("report", "group_key", line.alias("value"))
+     .repartition("report").sortWithinPartitions("report", "group_key")
+     .select("report", "value").write.mode("overwrite").partitionBy("report").text(f"{out_dir}/reports"))
+    return reports.select("report", "group_key", "value")
 
 
 def ingest(trips: DataFrame, out_dir: str) -> DataFrame:

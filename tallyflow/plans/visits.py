@@ -103,10 +103,16 @@ def window_distinct_users(lines: DataFrame, length=CLICK_WINDOW) -> DataFrame:
     return rows.groupBy("window_start", "website").agg(F.count_distinct("user_id").alias("users"))
 
 
-def window_distinct_users_approx(lines: DataFrame, length=CLICK_WINDOW, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per window and website (HyperLogLog++, fixed-size registers)."""
+def window_distinct_users_approx(lines: DataFrame, length=CLICK_WINDOW, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct users per window and website.
+
+    Each group keeps one HyperLogLog sketch: exact lists while small, at
+    most ``2^lg_k`` registers when large (relative error about
+    ``1.04 / sqrt(2^lg_k)``, 1.6% at the default).  Sketches merge map-side,
+    so a busy site never gathers its users in one place.
+    """
     rows = clicks(lines).withColumn("window_start", window_start("received_at", length))
-    est = F.approx_count_distinct("user_id", rsd)
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
     return rows.groupBy("window_start", "website").agg(F.greatest(est, F.lit(1)).alias("users_estimate"))
 
 

@@ -33,11 +33,11 @@ def test_batch_report_writes_one_file_per_report(spark, tmp_path):
     out = str(tmp_path)
     report = cabs.batch_report(spark, trips, out)
     assert report.count() == 1 + 2 + 2
-    assert _lines(spark, f"{out}/top_destination") == ["(Port,4)"]
-    assert _lines(spark, f"{out}/avg_by_pickup") == ["(North,2.5)", "(South,2.0)"]
-    assert _lines(spark, f"{out}/avg_by_driver") == ["(Ari,4.0)", "(Bo,1.5)"]
+    assert _lines(spark, f"{out}/reports/report=top_destination") == ["(Port,4)"]
+    assert _lines(spark, f"{out}/reports/report=avg_by_pickup") == ["(North,2.5)", "(South,2.0)"]
+    assert _lines(spark, f"{out}/reports/report=avg_by_driver") == ["(Ari,4.0)", "(Bo,1.5)"]
     for name in ("top_destination", "avg_by_pickup", "avg_by_driver"):
-        assert _one_part_file(f"{out}/{name}")
+        assert _one_part_file(f"{out}/reports/report={name}")
 
 
 def test_join_lines_are_unquoted(spark, data_root, tmp_path):
