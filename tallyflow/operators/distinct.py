@@ -30,11 +30,13 @@ def running_distinct(
 ) -> DataFrame:
     """Add the number of distinct non-null ``value`` among the key's rows up to each row."""
     keys = list(keys)
+    # Null values get weight 0 rather than a filter: both branches then read
+    # the same input plan, and Spark computes it once.
     firsts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
+        df.groupBy(*keys, value)
         .agg(F.min(order).alias(order))
-        .select(*keys, order, F.lit(1).alias("__w"), F.lit(0).alias("__row"))
+        .select(*keys, order, F.when(F.col(value).isNull(), 0).otherwise(1).alias("__w"),
+                F.lit(0).alias("__row"))
     )
     rows = df.withColumn("__w", F.lit(0)).withColumn("__row", F.lit(1))
     marks = rows.unionByName(firsts, allowMissingColumns=True)
