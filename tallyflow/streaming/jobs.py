@@ -33,10 +33,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyflow.functions.fields import comma_fields
 from tallyflow.functions.fields import field as nth_field
-from tallyflow.functions.fields import passengers_or_zero, signed_int, tuple_text
+from tallyflow.functions.fields import half_up_2dp, passengers_or_zero, signed_int, tuple_text
 from tallyflow.operators.windows import duration_us, window_start
 from tallyflow.plans import cabs, visits
 from tallyflow.session import new_run_dir
+from tallyflow.sinks.text import delimited_line
 from tallyflow.streaming import stateful
 from tallyflow.streaming.sources import stream_table
 
@@ -84,9 +85,8 @@ def _write_text(df: DataFrame, out: TextOutput, path: str, batch_id: int | None
     lines = lines.select(*parts, *out.order, F.col(out.line).alias("value"))
     if out.single_file:
         lines = lines.repartition(1)
-    elif out.hourly:
-        # One writer per hour folder; large hours roll over to new files.
-        lines = lines.repartition("hour")
+    # Otherwise every task writes its own part files into the folders it
+    # touches, rolling over to a new file after ROLL_RECORDS lines.
     lines = lines.sortWithinPartitions(*parts, *out.order).select(*parts, "value")
     writer = (
         lines.write.mode("overwrite")
@@ -174,6 +174,13 @@ def cab_stream_jobs(trips: DataFrame) -> list[StreamJob]:
     )
     by_pickup = _state(stateful.pickup_step, stateful.CAB_OUTPUT, stateful.PICKUP_STATE)(pickups.groupBy("pickup"))
     by_driver = _state(stateful.driver_step, stateful.CAB_OUTPUT, stateful.DRIVER_STATE)(drivers.groupBy("driver"))
+    value_text = (
+        F.when(F.col("report") == "pickup_peak", F.col("total").cast("string"))
+        .when(F.col("report") == "driver_avg", half_up_2dp("total", "count"))
+        .otherwise(F.col("value").cast("string"))
+    )
+    by_pickup = by_pickup.withColumn("text", F.concat_ws(",", "group_key", value_text))
+    by_driver = by_driver.withColumn("text", F.concat_ws(",", "group_key", value_text))
     return [
         StreamJob("cab_pickups", by_pickup, [
             TextOutput("pickup_peak", where=F.col("report") == "pickup_peak"),
@@ -187,7 +194,8 @@ def run_cab_stream(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataF
     """Run the cab stream job; returns ``report, seq, group_key, value``."""
     jobs = cab_stream_jobs(trips)
     run_to_end(jobs, out_dir)
-    return emitted_rows(spark, out_dir, "cab_pickups").unionByName(emitted_rows(spark, out_dir, "cab_drivers"))
+    rows = emitted_rows(spark, out_dir, "cab_pickups").unionByName(emitted_rows(spark, out_dir, "cab_drivers"))
+    return rows.select("report", "seq", "group_key", "value")
 
 
 # ---------------------------------------------------------------- sales streams
@@ -204,6 +212,7 @@ def sales_rolling_job(sales: DataFrame) -> StreamJob:
     rolled = _state(stateful.sales_step, stateful.SALES_OUTPUT, stateful.SALES_STATE)(
         _used_sales(sales).groupBy("month")
     )
+    rolled = rolled.withColumn("text", tuple_text("month", "category", "product", "profit", "unit"))
     return StreamJob("profit_rolling", rolled, [
         TextOutput(f"running_{r}", where=F.col("report") == r) for r in ("sum", "min", "min_by", "max", "max_by")
     ])
@@ -214,6 +223,8 @@ def sales_reduce_job(sales: DataFrame) -> StreamJob:
     reduced = _state(stateful.reduce_step, stateful.REDUCE_OUTPUT, stateful.REDUCE_STATE)(
         _used_sales(sales).groupBy("month")
     )
+    reduced = reduced.withColumn(
+        "text", delimited_line(["month", "category", "product", "profit_sum", "row_count"], ","))
     return StreamJob("profit_reduce", reduced, [TextOutput("running_reduce")])
 
 
@@ -235,6 +246,7 @@ def name_count_job(people: DataFrame) -> StreamJob:
     """Running first-name counts as ``first_name,count`` lines in one file."""
     named = people.where(F.col("first_name").isNotNull()).select("seq", "first_name")
     counted = _state(stateful.name_step, stateful.NAME_OUTPUT, stateful.NAME_STATE)(named.groupBy("first_name"))
+    counted = counted.withColumn("text", delimited_line(["first_name", "running_count"], ","))
     return StreamJob("name_counts", counted, [TextOutput("running_name_count")])
 
 
@@ -246,7 +258,10 @@ def block_sum_job(readings: DataFrame) -> StreamJob:
     """
     kept = readings.where(F.col("reading").isNotNull()).select("seq", "series_id", "reading")
     blocks = _state(stateful.block_step, stateful.BLOCK_OUTPUT, stateful.BLOCK_STATE)(kept.groupBy("series_id"))
-    blocks = blocks.withColumn("processed_at", F.current_timestamp())
+    blocks = blocks.withColumns({
+        "text": delimited_line(["series_id", "block_no", "block_sum"], ","),
+        "processed_at": F.current_timestamp(),
+    })
     return StreamJob("block_sums", blocks, [
         TextOutput("block_sums", order=("series_id", "block_no"), single_file=False, hourly="processed_at")
     ])
@@ -338,7 +353,7 @@ def visit_distinct_lines_job(lines: DataFrame) -> StreamJob:
     rows = parsed_visit_stream(lines).select("seq", "website", "line")
     counted = _state(stateful.distinct_lines_step, stateful.LINES_OUTPUT, stateful.LINES_STATE)(
         rows.groupBy("website")
-    )
+    ).withColumn("text", tuple_text("website", "distinct_lines"))
     return StreamJob("visit_distinct_lines", counted, [TextOutput("distinct_lines", single_file=False)])
 
 

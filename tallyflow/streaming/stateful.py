@@ -2,8 +2,10 @@
 
 Each step receives the rows of one key from one micro-batch, sorts them by
 ``seq`` and works on whole columns with numpy, then stores a fixed-size
-state row (plus, for distinct lines, the set of lines seen).  The state
-always holds ``last_seq``, the highest seq already processed for the key:
+state row (plus, for distinct lines, the set of lines seen).  The steps do
+only the state arithmetic; text lines are rendered afterwards by Spark
+expressions.  The state always holds ``last_seq``, the highest seq already
+processed for the key:
 first deliveries of a feed arrive in seq order, so a row whose seq is not
 above ``last_seq`` is a redelivered copy and is skipped.  Copies within one
 batch are dropped by seq.
@@ -25,17 +27,11 @@ def _rows(frames: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
     return df.reset_index(drop=True)
 
 
-def half_up_text(total: np.ndarray, count: np.ndarray) -> list[str]:
-    """Exact ``total / count`` rounded half up to two decimals, as text (non-negative totals)."""
-    hundredths = (200 * total.astype(object) + count) // (2 * count)
-    return [f"{h // 100}.{h % 100:02d}" for h in hundredths]
-
-
 # ---------------------------------------------------------------- cab reports
 
 PICKUP_STATE = "last_seq long, total long, count long, peak long"
 DRIVER_STATE = "last_seq long, total long, count long"
-CAB_OUTPUT = "report string, seq long, group_key string, value double, text string"
+CAB_OUTPUT = "report string, seq long, group_key string, value double, total long, count long"
 
 
 def pickup_step(key, frames, state):
@@ -55,11 +51,10 @@ def pickup_step(key, frames, state):
     avg = run / cnt
     yield pd.DataFrame({
         "report": "pickup_peak", "seq": df["seq"], "group_key": zone, "value": pk.astype(float),
-        "text": [f"{zone},{v}" for v in pk],
+        "total": pk, "count": cnt,
     })
     yield pd.DataFrame({
-        "report": "pickup_avg", "seq": df["seq"], "group_key": zone, "value": avg,
-        "text": [f"{zone},{v!r}" for v in avg],
+        "report": "pickup_avg", "seq": df["seq"], "group_key": zone, "value": avg, "total": run, "count": cnt,
     })
 
 
@@ -76,7 +71,7 @@ def driver_step(key, frames, state):
     driver = key[0]
     yield pd.DataFrame({
         "report": "driver_avg", "seq": df["seq"], "group_key": driver, "value": run / cnt,
-        "text": [f"{driver},{t}" for t in half_up_text(run, cnt)],
+        "total": run, "count": cnt,
     })
 
 
@@ -87,8 +82,7 @@ SALES_STATE = (
     "low_category string, low_product string, high_category string, high_product string"
 )
 SALES_OUTPUT = (
-    "report string, seq long, month string, category string, product string, profit long, unit int, "
-    "text string"
+    "report string, seq long, month string, category string, product string, profit long, unit int"
 )
 
 
@@ -149,17 +143,12 @@ def sales_step(key, frames, state):
         yield pd.DataFrame({
             "report": report, "seq": seq, "month": month, "category": cat, "product": prod,
             "profit": val.astype(np.int64), "unit": 1,
-            "text": [f"({month},{_s(c)},{_s(p)},{v},1)" for c, p, v in zip(cat, prod, val)],
         })
 
 
-def _s(v) -> str:
-    return "null" if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
-
-
 REDUCE_STATE = "last_seq long, first_category string, first_product string, total long, count long"
 REDUCE_OUTPUT = (
-    "seq long, month string, category string, product string, profit_sum long, row_count long, text string"
+    "seq long, month string, category string, product string, profit_sum long, row_count long"
 )
 
 
@@ -177,14 +166,14 @@ def reduce_step(key, frames, state):
     state.update((int(df["seq"].iloc[-1]), fcat, fprod, int(run[-1]), int(cnt[-1])))
     yield pd.DataFrame({
         "seq": df["seq"], "month": month, "category": fcat, "product": fprod, "profit_sum": run,
-        "row_count": cnt, "text": [f"{month},{_s(fcat)},{_s(fprod)},{s},{c}" for s, c in zip(run, cnt)],
+        "row_count": cnt,
     })
 
 
 # ---------------------------------------------------------------- people, readings, visits
 
 NAME_STATE = "last_seq long, count long"
-NAME_OUTPUT = "seq long, first_name string, running_count long, text string"
+NAME_OUTPUT = "seq long, first_name string, running_count long"
 
 
 def name_step(key, frames, state):
@@ -196,12 +185,11 @@ def name_step(key, frames, state):
     cnt = count + np.arange(1, len(df) + 1, dtype=np.int64)
     state.update((int(df["seq"].iloc[-1]), int(cnt[-1])))
     name = key[0]
-    yield pd.DataFrame({"seq": df["seq"], "first_name": name, "running_count": cnt,
-                        "text": [f"{name},{c}" for c in cnt]})
+    yield pd.DataFrame({"seq": df["seq"], "first_name": name, "running_count": cnt})
 
 
 BLOCK_STATE = "last_seq long, blocks long, open_sum long, open_count long"
-BLOCK_OUTPUT = "series_id long, block_no long, block_sum long, text string"
+BLOCK_OUTPUT = "series_id long, block_no long, block_sum long"
 
 
 def block_step(key, frames, state, size: int = 10):
@@ -220,12 +208,11 @@ def block_step(key, frames, state, size: int = 10):
     if len(ends):
         series = key[0]
         nos = blocks + np.arange(1, len(ends) + 1, dtype=np.int64)
-        yield pd.DataFrame({"series_id": series, "block_no": nos, "block_sum": sums.astype(np.int64),
-                            "text": [f"{series},{b},{s}" for b, s in zip(nos, sums)]})
+        yield pd.DataFrame({"series_id": series, "block_no": nos, "block_sum": sums.astype(np.int64)})
 
 
 LINES_STATE = "last_seq long, lines array<string>"
-LINES_OUTPUT = "seq long, website string, distinct_lines long, text string"
+LINES_OUTPUT = "seq long, website string, distinct_lines long"
 
 
 def distinct_lines_step(key, frames, state):
@@ -240,5 +227,4 @@ def distinct_lines_step(key, frames, state):
     new_lines = list(seen) + df.loc[fresh, "line"].tolist()
     state.update((int(df["seq"].iloc[-1]), new_lines))
     site = key[0]
-    yield pd.DataFrame({"seq": df["seq"], "website": site, "distinct_lines": counts,
-                        "text": [f"({site},{c})" for c in counts]})
+    yield pd.DataFrame({"seq": df["seq"], "website": site, "distinct_lines": counts})
