@@ -37,16 +37,22 @@ def filled_join(
     key: str,
     how: str = "inner",
     fill_text: str = FILL_TEXT,
+    hint: str | None = None,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``key`` with bag semantics.
 
     ``how`` is ``inner``, ``left``, ``right`` or ``full``.  Output columns are
     the key, then the left columns, then the right columns.  Rows without a
     partner get ``fill_text`` in the other side's (text) columns; the key of
-    an unmatched row is its own key, so it is never null.
+    an unmatched row is its own key, so it is never null.  ``hint`` passes a
+    join strategy hint to Spark.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unsupported join type {how!r}")
+    if hint:
+        # A strategy hint for the inner join (for example "shuffle_hash" or
+        # "merge"); without one Spark and adaptive execution choose.
+        right = right.hint(hint)
     lcols = [c for c in left.columns if c != key]
     rcols = [c for c in right.columns if c != key]
     out_cols = [key, *lcols, *rcols]

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyflow.sources.tables import parse_delimited
+
 
 def stream_feed(
     spark: SparkSession,
@@ -39,3 +43,21 @@ def stream_table(
     if os.path.isdir(path):
         return stream_feed(spark, path, schema, None, max_files_per_trigger)
     return stream_feed(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
+def stream_delimited(
+    spark: SparkSession,
+    folder: str,
+    layout: Sequence[tuple[str, str]],
+    sep: str = ",",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream headerless delimited text files from ``folder``, one record per line, typed by ``layout``.
+
+    The same parsing as the batch reader applies, so a stream and a batch
+    read of the same files give the same rows.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return parse_delimited(reader.load(folder), layout, sep)

@@ -91,3 +91,24 @@ def test_windows_are_never_keyed_by_the_raw_key_alone(spark, data_root):
     windows = [line for line in plan.splitlines() if "Window [" in line and "unboundedpreceding$(), currentrow$()" in line]
     assert windows
     assert all("__bucket" in line for line in windows)
+
+
+def test_delimited_text_round_trip_batch_and_stream(spark, tmp_path):
+    """Lines written as space-delimited text read back to the same typed rows, in batch and as a stream."""
+    from tallyflow.operators.joins import filled_join
+    from tallyflow.sinks.text import delimited_line, write_lines
+    from tallyflow.sources.tables import PERSON_LAYOUT, read_delimited
+    from tallyflow.streaming.sources import stream_delimited
+
+    names = spark.createDataFrame([(1, "Ari"), (2, "Bo"), (3, "Cy Dee")], "person_id long, name string")
+    write_lines(names, str(tmp_path / "names"), delimited_line(["person_id", "name"], ","), ["person_id"])
+    batch = read_delimited(spark, str(tmp_path / "names"), PERSON_LAYOUT)
+    assert sorted(batch.collect()) == sorted(names.collect())
+    stream = stream_delimited(spark, str(tmp_path / "names"), PERSON_LAYOUT)
+    q = stream.writeStream.format("memory").queryName("names_round_trip").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(spark.table("names_round_trip").collect()) == sorted(names.collect())
+    places = spark.createDataFrame([(1, "Oslo"), (4, "Lima")], "person_id long, place string")
+    hinted = filled_join(batch, places, "person_id", "full", hint="shuffle_hash")
+    assert hinted.count() == 4
+    assert "ShuffledHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
