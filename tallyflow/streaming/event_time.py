@@ -1,0 +1,147 @@
+"""Event-time window streams with an exact per-record lateness rule.
+
+A record is late when its event time is more than the allowed lateness
+before the largest event time of any record earlier in the feed.  Spark's
+watermark moves once per micro-batch, so it cannot apply that rule to the
+records inside one batch; this job applies it exactly with ``foreachBatch``:
+
+1. records whose ``seq`` is not above the highest seq of earlier batches are
+   redelivered copies and are dropped (first deliveries arrive in seq order);
+2. the batch's high-water mark before each record is the bucketed running
+   maximum of the batch combined with the mark carried from earlier batches,
+   so the check is spread over many tasks;
+3. late records go to the side output ``<out>/late/batch=<id>``; on-time
+   records land in ``<out>/_on_time``, partitioned by the day of their window;
+4. a window is complete once the mark minus the lateness has passed its end
+   (no later record can still fall into it); newly completed windows are
+   aggregated from the on-time table, reading only their partitions, and
+   written to ``<out>/windows/batch=<id>``;
+5. the carried values (highest seq, mark) are saved per batch id in
+   ``<out>/_marks``, so a replayed batch sees exactly what it saw before.
+
+When the input ends, ``flush`` emits the windows that are still open.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyflow.operators.running import RunningMax, running
+from tallyflow.operators.windows import duration_us, window_start
+
+
+@dataclass
+class EventTimeWindows:
+    """What to window: event time column, lateness, window length, row selection and aggregates."""
+
+    ts: str
+    lateness: str
+    length: str
+    keys: Sequence[str]
+    used: Callable[[DataFrame], DataFrame]  # on-time rows -> rows that count, with the key columns
+    aggregates: Callable[[], list[Column]]  # aggregate expressions per window and key
+    side_columns: Sequence[str] = ("seq",)
+
+
+def _marks(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[int | None, int | None, int | None]:
+    """Highest seq, high-water mark (us) and emitted-up-to threshold carried into ``batch_id``."""
+    try:
+        marks = spark.read.parquet(f"{out_dir}/_marks")
+    except AnalysisException:
+        return None, None, None
+    row = marks.where(F.col("batch") < batch_id).orderBy(F.desc("batch")).limit(1).collect()
+    if not row:
+        return None, None, None
+    return row[0]["max_seq"], row[0]["high_us"], row[0]["emitted_to_us"]
+
+
+def batch_step(spec: EventTimeWindows, out_dir: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function applying the lateness rule and emitting completed windows."""
+    allowed = duration_us(spec.lateness)
+    width = duration_us(spec.length)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        max_seq, high, emitted_to = _marks(spark, out_dir, batch_id)
+        rows = batch.distinct()
+        if max_seq is not None:
+            rows = rows.where(F.col("seq") > F.lit(max_seq))
+        staged = f"{out_dir}/_staged/batch={batch_id}"
+        ts_us = F.unix_micros(F.col(spec.ts))
+        scanned = running(rows, [], "seq", [RunningMax("__before", ts_us, exclusive=True)])
+        before = F.greatest(F.col("__before"), F.lit(high)) if high is not None else F.col("__before")
+        scanned.withColumn("__mark", before).write.mode("overwrite").parquet(staged)
+        marked = spark.read.parquet(staged)
+
+        timed = marked.where(F.col(spec.ts).isNotNull())
+        is_late = F.coalesce(F.unix_micros(F.col(spec.ts)) < F.col("__mark") - F.lit(allowed), F.lit(False))
+        (timed.where(is_late).select(*spec.side_columns).write.mode("overwrite")
+         .parquet(f"{out_dir}/late/batch={batch_id}"))
+        on_time = spec.used(timed.where(~is_late)).withColumn("window_start", window_start(spec.ts, spec.length))
+        (on_time.withColumns({"day": F.to_date("window_start"), "batch": F.lit(batch_id)}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch")
+         .parquet(f"{out_dir}/_on_time"))
+
+        stats = marked.agg(F.max("seq").alias("s"), F.max(ts_us).alias("h")).collect()[0]
+        new_seq = _max(max_seq, stats["s"])
+        new_high = _max(high, stats["h"])
+        threshold = None if new_high is None else new_high - allowed
+        if threshold is not None:
+            _emit(spark, spec, out_dir, batch_id, emitted_to, threshold, width)
+        done_to = threshold if threshold is not None else emitted_to
+        spark.createDataFrame(
+            [(new_seq, new_high, done_to)], "max_seq long, high_us long, emitted_to_us long"
+        ).write.mode("overwrite").parquet(f"{out_dir}/_marks/batch={batch_id}")
+
+    return step
+
+
+def _max(*values):
+    present = [v for v in values if v is not None]
+    return max(present) if present else None
+
+
+def _emit(spark, spec: EventTimeWindows, out_dir: str, batch_id, emitted_to, threshold, width) -> None:
+    """Aggregate and write windows ending in (emitted_to, threshold]; ``threshold`` None means all."""
+    try:
+        landed = spark.read.parquet(f"{out_dir}/_on_time")
+    except AnalysisException:
+        return
+    start_us = F.unix_micros("window_start")
+    cond = F.lit(True)
+    if emitted_to is not None:
+        # Only days holding windows that end after emitted_to are read.
+        first_day = F.to_date(F.timestamp_micros(F.lit(emitted_to - width)))
+        cond = (F.col("day") >= first_day) & (start_us + F.lit(width) > F.lit(emitted_to))
+    if threshold is not None:
+        cond = cond & (start_us + F.lit(width) <= F.lit(threshold))
+    windows = landed.where(cond).groupBy("window_start", *spec.keys).agg(*spec.aggregates())
+    windows.write.mode("overwrite").parquet(f"{out_dir}/windows/batch={batch_id}")
+
+
+def flush(spark: SparkSession, spec: EventTimeWindows, out_dir: str) -> None:
+    """At end of input, emit every window not emitted yet."""
+    marks = spark.read.parquet(f"{out_dir}/_marks")
+    last = marks.orderBy(F.desc("batch")).limit(1).collect()[0]
+    _emit(spark, spec, out_dir, last["batch"] + 1, last["emitted_to_us"], None, duration_us(spec.length))
+
+
+def run(spark: SparkSession, feed: DataFrame, spec: EventTimeWindows, out_dir: str, flush_at_end: bool = True):
+    """Run to the end of the available input; returns (windows, late rows)."""
+    query = (
+        feed.writeStream.foreachBatch(batch_step(spec, out_dir))
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/event_time")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if flush_at_end:
+        flush(spark, spec, out_dir)
+    windows = spark.read.parquet(f"{out_dir}/windows").drop("batch")
+    late = spark.read.parquet(f"{out_dir}/late").drop("batch")
+    return windows, late

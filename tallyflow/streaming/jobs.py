@@ -38,7 +38,7 @@ from tallyflow.operators.windows import duration_us, window_start
 from tallyflow.plans import cabs, visits
 from tallyflow.session import new_run_dir
 from tallyflow.sinks.text import delimited_line
-from tallyflow.streaming import stateful
+from tallyflow.streaming import event_time, stateful
 from tallyflow.streaming.sources import stream_table
 
 # The state steps need only numpy and pandas on the workers; shipping them by
@@ -450,6 +450,39 @@ def wall_clock_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.groupBy("window_start", "website").agg(F.sum("visits").alias("visits"))
 
 
+# ---------------------------------------------------------------- event-time windows with late side output
+
+
+def hourly_pickup_spec(lateness: str = "2 hours") -> event_time.EventTimeWindows:
+    """Hourly trips and passengers per pickup by report time; late reports go to the side output."""
+
+    def used(rows: DataFrame) -> DataFrame:
+        kept = rows.where(F.col("pickup").isNotNull() & ~F.col("pickup").contains("null"))
+        kept = kept.withColumn("pax", passengers_or_zero("passengers")).where(F.col("pax").isNotNull())
+        return kept.select("seq", "reported_at", "pickup", "pax")
+
+    return event_time.EventTimeWindows(
+        ts="reported_at", lateness=lateness, length="1 hour", keys=["pickup"], used=used,
+        aggregates=lambda: [F.count(F.lit(1)).alias("trips"), F.sum("pax").alias("passengers")],
+        side_columns=("seq", "reported_at", "cab_id", "pickup", "passengers"),
+    )
+
+
+def client_minute_spec(lateness: str = "1 hour") -> event_time.EventTimeWindows:
+    """Non-US visits per website in one-minute windows of client time; late lines go to the side output."""
+
+    def used(rows: DataFrame) -> DataFrame:
+        parts = comma_fields("line")
+        kept = rows.where((F.size(parts) >= 5) & (nth_field(parts, 4) != visits.EXCLUDED_COUNTRY))
+        return kept.select("seq", "sent_at", nth_field(parts, 5).alias("website"))
+
+    return event_time.EventTimeWindows(
+        ts="sent_at", lateness=lateness, length="1 minute", keys=["website"], used=used,
+        aggregates=lambda: [F.count(F.lit(1)).alias("visits")],
+        side_columns=("seq", "sent_at", "line"),
+    )
+
+
 # ---------------------------------------------------------------- entry points (spark, base_dir)
 
 
@@ -508,8 +541,14 @@ def visits_wall_clock_window_counts(spark: SparkSession, base_dir: str) -> DataF
 
 
 def trips_event_time_window_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cabs.trips_event_time_window_passengers(spark, base_dir)
+    out = new_run_dir(spark, "trips_event_time_window_passengers")
+    feed = stream_table(spark, base_dir, "cab_trips").select("seq", "reported_at", "cab_id", "pickup", "passengers")
+    windows, _late = event_time.run(spark, feed, hourly_pickup_spec(), out)
+    return windows.select("window_start", "pickup", "trips", "passengers")
 
 
 def visits_event_time_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return visits.visits_event_time_window_counts(spark, base_dir)
+    out = new_run_dir(spark, "visits_event_time_window_counts")
+    feed = stream_table(spark, base_dir, "site_visit_lines").select("seq", "sent_at", "line")
+    windows, _late = event_time.run(spark, feed, client_minute_spec(), out)
+    return windows.select("window_start", "website", "visits")

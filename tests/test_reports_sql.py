@@ -31,6 +31,7 @@ CASES = [
     (cabs.trips_running_distinct_pickups_by_driver, cabs.RUNNING_DISTINCT_PICKUPS_SQL),
     (cabs.trips_event_time_window_passengers, cabs.HOURLY_PICKUP_PASSENGERS_SQL),
     (jobs.cab_stream_report, cabs.STREAM_REPORT_SQL),
+    (jobs.trips_event_time_window_passengers, cabs.HOURLY_PICKUP_PASSENGERS_SQL),
     (persons.person_place_inner_join, persons.INNER_JOIN_SQL),
     (persons.person_place_left_join, persons.LEFT_JOIN_SQL),
     (persons.person_place_right_join, persons.RIGHT_JOIN_SQL),
@@ -81,6 +82,7 @@ CASES = [
     (visits.visits_event_time_window_counts, visits.EVENT_TIME_COUNTS_SQL),
     (visits.visit_lines_ingest, visits.TYPED_VISITS_SQL),
     (jobs.site_visit_stream_report, visits.PER_SITE_WINDOW_SQL),
+    (jobs.visits_event_time_window_counts, visits.EVENT_TIME_COUNTS_SQL),
 ]
 
 

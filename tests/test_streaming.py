@@ -119,3 +119,38 @@ def test_visit_windows_emit_every_window_once(spark, data_root, tmp_path, length
     distinct = jobs.emitted_rows(spark, out, "visit_distinct_lines")
     cols = ["seq", "website", "distinct_lines"]
     assert _bag(distinct, cols) == _bag(visits.running_distinct_lines(batch_lines), cols)
+
+
+@pytest.mark.parametrize("table", ["cab_trips", "site_visit_lines"])
+def test_event_time_windows_and_late_rows_across_restart(spark, data_root, table, tmp_path):
+    from tallyflow.streaming import event_time
+
+    src = data_root / "sf0.001" / f"{table}.parquet"
+    schema, chunks = _parts(src)
+    feed, out = tmp_path / "feed", str(tmp_path / "out")
+    spark_schema = spark.read.parquet(str(src)).schema
+    if table == "cab_trips":
+        spec, cols = jobs.hourly_pickup_spec(), ["seq", "reported_at", "cab_id", "pickup", "passengers"]
+        keys = ["window_start", "pickup", "trips", "passengers"]
+    else:
+        spec, cols = jobs.client_minute_spec(), ["seq", "sent_at", "line"]
+        keys = ["window_start", "website", "visits"]
+    for i in range(2):
+        _deliver(feed, schema, chunks[i], i)
+
+    def feed_stream():
+        return stream_feed(spark, str(feed), spark_schema, max_files_per_trigger=1).select(*cols)
+
+    event_time.run(spark, feed_stream(), spec, out, flush_at_end=False)
+    _deliver(feed, schema, chunks[2], 2)
+    windows, late = event_time.run(spark, feed_stream(), spec, out)
+
+    whole = spark.read.parquet(str(src))
+    if table == "cab_trips":
+        want_windows, want_late = cabs.hourly_pickup_passengers(whole)
+    else:
+        want_windows, want_late = visits.event_time_counts(whole)
+    assert windows.groupBy(*keys[:2]).count().where("count > 1").count() == 0
+    assert _bag(windows, keys) == _bag(want_windows, keys)
+    assert _bag(late, ["seq"]) == _bag(want_late, ["seq"])
+    assert late.count() > 0
