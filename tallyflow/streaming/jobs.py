@@ -353,8 +353,9 @@ def visit_distinct_lines_job(lines: DataFrame) -> StreamJob:
     rows = parsed_visit_stream(lines).select("seq", "website", "line")
     counted = _state(stateful.distinct_lines_step, stateful.LINES_OUTPUT, stateful.LINES_STATE)(
         rows.groupBy("website")
-    ).withColumn("text", tuple_text("website", "distinct_lines"))
-    return StreamJob("visit_distinct_lines", counted, [TextOutput("distinct_lines", single_file=False)])
+    ).withColumns({"text": tuple_text("website", "distinct_lines"), "processed_at": F.current_timestamp()})
+    return StreamJob("visit_distinct_lines", counted,
+                     [TextOutput("distinct_lines", single_file=False, hourly="processed_at")])
 
 
 def flush_open_windows(
