@@ -349,10 +349,18 @@ def _with_visit_texts(counts: DataFrame) -> DataFrame:
 
 
 def visit_distinct_lines_job(lines: DataFrame) -> StreamJob:
-    """Per non-US visit, distinct whole lines its website has received so far."""
+    """Per non-US visit, distinct whole lines its website has received so far.
+
+    Spark's streaming de-duplication on ``(website, line)`` remembers every
+    line seen (per-entry state, incremental checkpoints) and marks the lines
+    new in each micro-batch; the per-site Python step then only orders the
+    batch's rows and keeps a running count.
+    """
     rows = parsed_visit_stream(lines).select("seq", "website", "line")
+    fresh = rows.dropDuplicates(["website", "line"]).withColumn("fresh", F.lit(True))
+    marked = rows.withColumn("fresh", F.lit(False)).unionByName(fresh)
     counted = _state(stateful.distinct_lines_step, stateful.LINES_OUTPUT, stateful.LINES_STATE)(
-        rows.groupBy("website")
+        marked.groupBy("website")
     ).withColumns({"text": tuple_text("website", "distinct_lines"), "processed_at": F.current_timestamp()})
     return StreamJob("visit_distinct_lines", counted,
                      [TextOutput("distinct_lines", single_file=False, hourly="processed_at")])

@@ -2,8 +2,7 @@
 
 Each step receives the rows of one key from one micro-batch, sorts them by
 ``seq`` and works on whole columns with numpy, then stores a fixed-size
-state row (plus, for distinct lines, the set of lines seen).  The steps do
-only the state arithmetic; text lines are rendered afterwards by Spark
+state row.  The steps do only the state arithmetic; text lines are rendered afterwards by Spark
 expressions.  The state always holds ``last_seq``, the highest seq already
 processed for the key:
 first deliveries of a feed arrive in seq order, so a row whose seq is not
@@ -211,20 +210,26 @@ def block_step(key, frames, state, size: int = 10):
         yield pd.DataFrame({"series_id": series, "block_no": nos, "block_sum": sums.astype(np.int64)})
 
 
-LINES_STATE = "last_seq long, lines array<string>"
+LINES_STATE = "last_seq long, count long"
 LINES_OUTPUT = "seq long, website string, distinct_lines long"
 
 
 def distinct_lines_step(key, frames, state):
-    """Running number of distinct whole lines received by one website (state keeps every line)."""
-    last, lines = state.get if state.exists else (None, [])
-    df = _rows(frames, last)
-    if df.empty:
+    """Running number of distinct whole lines received by one website.
+
+    The input holds the website's rows (``fresh`` false) and one marker per
+    line that the stream's de-duplication state saw for the first time in
+    this micro-batch (``fresh`` true).  Within the batch, the lowest-seq row
+    of each fresh line adds one.  The set of lines seen lives in Spark's
+    state store, so this state is just ``(last_seq, count)``.
+    """
+    last, count = state.get if state.exists else (None, 0)
+    df = pd.concat(list(frames), ignore_index=True)
+    fresh = set(df.loc[df["fresh"], "line"])
+    rows = _rows([df[~df["fresh"]]], last)
+    if rows.empty:
         return
-    seen = set(lines or [])
-    fresh = ~df["line"].isin(seen) & ~df["line"].duplicated()
-    counts = len(seen) + np.cumsum(fresh.to_numpy(dtype=np.int64))
-    new_lines = list(seen) + df.loc[fresh, "line"].tolist()
-    state.update((int(df["seq"].iloc[-1]), new_lines))
-    site = key[0]
-    yield pd.DataFrame({"seq": df["seq"], "website": site, "distinct_lines": counts})
+    first = rows["line"].isin(fresh) & ~rows["line"].duplicated()
+    counts = count + np.cumsum(first.to_numpy(dtype=np.int64))
+    state.update((int(rows["seq"].iloc[-1]), int(counts[-1])))
+    yield pd.DataFrame({"seq": rows["seq"], "website": key[0], "distinct_lines": counts})
