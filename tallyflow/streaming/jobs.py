@@ -156,46 +156,41 @@ def _state(fn, output: str, state: str):
 
 
 def cab_stream_jobs(trips: DataFrame) -> list[StreamJob]:
-    """Per-record pickup peaks and means (keyed by pickup) and driver means (keyed by driver).
+    """Per-record pickup peaks and means and driver means, from one read of the feed.
 
-    Two stateful queries read the same feed because the reports key the
-    rows differently.
+    Each report record is fanned out to a ``(kind, key)`` pair: its pickup
+    (when the pickup is a real zone) and its driver (when it carried
+    passengers).  One stateful step keyed by the pair serves all three
+    reports.
     """
     pax = passengers_or_zero("passengers")
-    pickups = (
-        trips.where(F.col("pickup").isNotNull() & ~F.col("pickup").contains("null"))
-        .select("seq", "pickup", pax.alias("pax"))
-        .where(F.col("pax").isNotNull())
-    )
-    drivers = (
-        trips.where(F.col("driver").isNotNull())
-        .select("seq", "driver", pax.alias("pax"))
-        .where(F.col("pax") > 0)
-    )
-    by_pickup = _state(stateful.pickup_step, stateful.CAB_OUTPUT, stateful.PICKUP_STATE)(pickups.groupBy("pickup"))
-    by_driver = _state(stateful.driver_step, stateful.CAB_OUTPUT, stateful.DRIVER_STATE)(drivers.groupBy("driver"))
+    fanned = trips.select(
+        "seq",
+        pax.alias("pax"),
+        F.explode(F.array(
+            F.struct(F.lit("pickup").alias("kind"), F.col("pickup").alias("group_key")),
+            F.struct(F.lit("driver").alias("kind"), F.col("driver").alias("group_key")),
+        )).alias("k"),
+    ).select("seq", "pax", "k.kind", "k.group_key")
+    is_pickup = (F.col("kind") == "pickup") & ~F.col("group_key").contains("null")
+    is_driver = (F.col("kind") == "driver") & (F.col("pax") > 0)
+    used = fanned.where(F.col("pax").isNotNull() & F.col("group_key").isNotNull() & (is_pickup | is_driver))
+    reports = _state(stateful.cab_step, stateful.CAB_OUTPUT, stateful.CAB_STATE)(used.groupBy("kind", "group_key"))
     value_text = (
         F.when(F.col("report") == "pickup_peak", F.col("total").cast("string"))
         .when(F.col("report") == "driver_avg", half_up_2dp("total", "count"))
         .otherwise(F.col("value").cast("string"))
     )
-    by_pickup = by_pickup.withColumn("text", F.concat_ws(",", "group_key", value_text))
-    by_driver = by_driver.withColumn("text", F.concat_ws(",", "group_key", value_text))
-    return [
-        StreamJob("cab_pickups", by_pickup, [
-            TextOutput("pickup_peak", where=F.col("report") == "pickup_peak"),
-            TextOutput("pickup_avg", where=F.col("report") == "pickup_avg"),
-        ]),
-        StreamJob("cab_drivers", by_driver, [TextOutput("driver_avg")]),
-    ]
+    reports = reports.withColumn("text", F.concat_ws(",", "group_key", value_text))
+    return [StreamJob("cab_reports", reports, [
+        TextOutput(name, where=F.col("report") == name) for name in ("pickup_peak", "pickup_avg", "driver_avg")
+    ])]
 
 
 def run_cab_stream(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
     """Run the cab stream job; returns ``report, seq, group_key, value``."""
-    jobs = cab_stream_jobs(trips)
-    run_to_end(jobs, out_dir)
-    rows = emitted_rows(spark, out_dir, "cab_pickups").unionByName(emitted_rows(spark, out_dir, "cab_drivers"))
-    return rows.select("report", "seq", "group_key", "value")
+    run_to_end(cab_stream_jobs(trips), out_dir)
+    return emitted_rows(spark, out_dir, "cab_reports").select("report", "seq", "group_key", "value")
 
 
 # ---------------------------------------------------------------- sales streams

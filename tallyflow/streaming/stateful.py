@@ -28,13 +28,18 @@ def _rows(frames: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
 
 # ---------------------------------------------------------------- cab reports
 
-PICKUP_STATE = "last_seq long, total long, count long, peak long"
-DRIVER_STATE = "last_seq long, total long, count long"
+CAB_STATE = "last_seq long, total long, count long, peak long"
 CAB_OUTPUT = "report string, seq long, group_key string, value double, total long, count long"
 
 
-def pickup_step(key, frames, state):
-    """Running peak total and running mean passengers of one pickup zone."""
+def cab_step(key, frames, state):
+    """Per-record cab reports of one pickup zone or one driver.
+
+    The key is ``(kind, group_key)``.  A pickup emits its running peak total
+    and its running mean passengers; a driver emits its running mean over
+    trips carrying passengers.
+    """
+    kind, group_key = key
     last, total, count, peak = state.get if state.exists else (None, 0, 0, None)
     df = _rows(frames, last)
     if df.empty:
@@ -46,32 +51,15 @@ def pickup_step(key, frames, state):
     if peak is not None:
         pk = np.maximum(pk, peak)
     state.update((int(df["seq"].iloc[-1]), int(run[-1]), int(cnt[-1]), int(pk[-1])))
-    zone = key[0]
-    avg = run / cnt
-    yield pd.DataFrame({
-        "report": "pickup_peak", "seq": df["seq"], "group_key": zone, "value": pk.astype(float),
-        "total": pk, "count": cnt,
-    })
-    yield pd.DataFrame({
-        "report": "pickup_avg", "seq": df["seq"], "group_key": zone, "value": avg, "total": run, "count": cnt,
-    })
-
-
-def driver_step(key, frames, state):
-    """Running mean passengers of one driver over trips carrying passengers."""
-    last, total, count = state.get if state.exists else (None, 0, 0)
-    df = _rows(frames, last)
-    if df.empty:
-        return
-    pax = df["pax"].to_numpy(dtype=np.int64)
-    run = total + np.cumsum(pax)
-    cnt = count + np.arange(1, len(pax) + 1, dtype=np.int64)
-    state.update((int(df["seq"].iloc[-1]), int(run[-1]), int(cnt[-1])))
-    driver = key[0]
-    yield pd.DataFrame({
-        "report": "driver_avg", "seq": df["seq"], "group_key": driver, "value": run / cnt,
-        "total": run, "count": cnt,
-    })
+    seq = df["seq"].to_numpy()
+    if kind == "pickup":
+        yield pd.DataFrame({"report": "pickup_peak", "seq": seq, "group_key": group_key,
+                            "value": pk.astype(float), "total": pk, "count": cnt})
+        yield pd.DataFrame({"report": "pickup_avg", "seq": seq, "group_key": group_key,
+                            "value": run / cnt, "total": run, "count": cnt})
+    else:
+        yield pd.DataFrame({"report": "driver_avg", "seq": seq, "group_key": group_key,
+                            "value": run / cnt, "total": run, "count": cnt})
 
 
 # ---------------------------------------------------------------- sales reports

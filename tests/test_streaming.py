@@ -74,7 +74,7 @@ def test_sales_streams_resume_without_loss_or_repeats(spark, data_root, tmp_path
 
 def test_cab_stream_drops_redelivered_reports(spark, data_root, tmp_path):
     out = _run_in_two_goes(spark, data_root, "cab_trips", jobs.cab_stream_jobs, tmp_path)
-    got = jobs.emitted_rows(spark, out, "cab_pickups").unionByName(jobs.emitted_rows(spark, out, "cab_drivers"))
+    got = jobs.emitted_rows(spark, out, "cab_reports")
     trips = spark.read.parquet(str(data_root / "sf0.001" / "cab_trips.parquet"))
     peak = cabs.running_peak_by_pickup(trips).select(F.lit("pickup_peak").alias("report"), "seq",
                                                      F.col("peak_total").cast("double").alias("value"))
