@@ -276,16 +276,10 @@ def parity_job(numbers: DataFrame) -> StreamJob:
 # ---------------------------------------------------------------- site visits
 
 
-def parsed_visit_stream(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Stream of non-US visit lines with at least five fields, each seq once.
-
-    A watermark on ``received_at`` (which rises with seq) bounds the
-    de-duplication state: a redelivered line carries its first arrival time,
-    so when it comes again it is behind the watermark and is dropped.
-    """
-    deduped = lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
+def visit_fields(lines: DataFrame) -> DataFrame:
+    """Non-US visit lines with at least five fields, parsed; no de-duplication."""
     parts = comma_fields("line")
-    rows = deduped.select(
+    rows = lines.select(
         "seq",
         "received_at",
         "line",
@@ -298,6 +292,17 @@ def parsed_visit_stream(lines: DataFrame, delay: str = "0 seconds") -> DataFrame
     return rows.where((F.col("n_fields") >= 5) & (F.col("country") != visits.EXCLUDED_COUNTRY))
 
 
+def parsed_visit_stream(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Stream of non-US visit lines with at least five fields, each seq once.
+
+    A watermark on ``received_at`` (which rises with seq) bounds the
+    de-duplication state: a redelivered line carries its first arrival time,
+    so when it comes again it is behind the watermark and is dropped.
+    """
+    deduped = lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
+    return visit_fields(deduped)
+
+
 def _visit_window_outputs(with_extremes: bool) -> list[TextOutput]:
     """Text outputs of the window job, in hourly folders of the time the lines were written."""
     order = ("window_start", "website")
@@ -351,7 +356,9 @@ def visit_distinct_lines_job(lines: DataFrame) -> StreamJob:
     new in each micro-batch; the per-site Python step then only orders the
     batch's rows and keeps a running count.
     """
-    rows = parsed_visit_stream(lines).select("seq", "website", "line")
+    # Redelivered copies need no separate de-duplication here: a copy's line
+    # is never fresh, and the step skips seqs it has already counted.
+    rows = visit_fields(lines).select("seq", "website", "line")
     fresh = rows.dropDuplicates(["website", "line"]).withColumn("fresh", F.lit(True))
     marked = rows.withColumn("fresh", F.lit(False)).unionByName(fresh)
     counted = _state(stateful.distinct_lines_step, stateful.LINES_OUTPUT, stateful.LINES_STATE)(
