@@ -132,13 +132,19 @@ def start(job: StreamJob, out_dir: str, trigger: dict | None = None) -> Streamin
 
 
 def run_to_end(jobs: Sequence[StreamJob], out_dir: str) -> list[StreamingQuery]:
-    """Run jobs side by side until the available input is consumed."""
+    """Run jobs side by side until the available input is consumed.
+
+    If one query fails, the others are stopped and the failure is raised;
+    running again with the same ``out_dir`` resumes from the checkpoints.
+    """
     queries = [start(job, out_dir) for job in jobs]
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.name} failed") from None
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
     return queries
 
 
