@@ -128,6 +128,21 @@ def idle_share(trips: DataFrame) -> DataFrame:
     return out.withColumn("idle_share", F.col("idle_reports") / F.col("reports"))
 
 
+def normalized_pickup_totals(trips: DataFrame) -> DataFrame:
+    """Ongoing trips and passengers per pickup zone after trimming spaces and folding case.
+
+    ``Zone 5``, ``zone 5`` and ``Zone 5 `` become one zone; ``spellings``
+    counts the raw variants merged into it, which shows how much traffic
+    the dirty spellings split off in the exact-key reports.
+    """
+    rows = ongoing_trips(trips, "pickup").where(F.col("pickup").isNotNull())
+    return rows.groupBy(F.lower(F.trim(F.col("pickup"))).alias("zone")).agg(
+        F.count_distinct("pickup").alias("spellings"),
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("pax").alias("passengers"),
+    )
+
+
 def typed_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate raw reports into (typed trips, quarantined records with a reason).
 
@@ -324,6 +339,10 @@ def cab_idle_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return idle_share(trips_table(spark, base_dir))
 
 
+def pickup_zone_normalized_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized_pickup_totals(trips_table(spark, base_dir))
+
+
 def trip_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest(trips_table(spark, base_dir), new_run_dir(spark, "trip_lines_ingest"))
 
@@ -516,3 +535,9 @@ UNION ALL
 SELECT 'driver_avg', seq, driver, sum(pax) OVER w / count(*) OVER w FROM u
 WHERE pax > 0 AND driver IS NOT NULL WINDOW w AS (PARTITION BY driver ORDER BY seq {_RUN})
 """
+
+NORMALIZED_PICKUP_TOTALS_SQL = _ONGOING + """
+SELECT lower(trim(pickup)) AS zone, count(DISTINCT pickup) AS spellings, count(*) AS trips,
+       CAST(sum(pax) AS BIGINT) AS passengers
+FROM o WHERE pax IS NOT NULL AND pickup IS NOT NULL GROUP BY 1
+"""
