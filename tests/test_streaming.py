@@ -154,3 +154,20 @@ def test_event_time_windows_and_late_rows_across_restart(spark, data_root, table
     assert _bag(windows, keys) == _bag(want_windows, keys)
     assert _bag(late, ["seq"]) == _bag(want_late, ["seq"])
     assert late.count() > 0
+
+
+def test_wall_clock_windows_count_every_line_once(spark, data_root, tmp_path):
+    schema, chunks = _parts(data_root / "sf0.001" / "site_visit_lines.parquet")
+    feed, out = tmp_path / "feed", str(tmp_path / "out")
+    for i, chunk in enumerate(chunks):
+        _deliver(feed, schema, chunk, i)
+    spark_schema = spark.read.parquet(str(data_root / "sf0.001" / "site_visit_lines.parquet")).schema
+    lines = stream_feed(spark, str(feed), spark_schema, max_files_per_trigger=1)
+    jobs.run_to_end([jobs.wall_clock_job(lines, "10 seconds")], out)
+    counts = jobs.wall_clock_counts(spark, out)
+    batch_lines = spark.read.parquet(str(data_root / "sf0.001" / "site_visit_lines.parquet"))
+    want = {r.website: r.visits for r in visits.clicks(batch_lines).groupBy("website").count()
+            .withColumnRenamed("count", "visits").collect()}
+    got = {r.website: r.visits for r in counts.groupBy("website").agg(F.sum("visits").alias("visits")).collect()}
+    assert got == want
+    assert all(r.window_start.timestamp() % 10 == 0 for r in counts.select("window_start").distinct().collect())
