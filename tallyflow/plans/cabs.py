@@ -143,6 +143,19 @@ def normalized_pickup_totals(trips: DataFrame) -> DataFrame:
     )
 
 
+def normalized_cab_type_share(trips: DataFrame) -> DataFrame:
+    """Passengers per cab type after trimming spaces and folding case, with each type's share.
+
+    ``Estate`` and ``ESTATE`` count as one type; ``spellings`` is the number of
+    raw variants merged.  Shares add up to 1 (null when no passengers).
+    """
+    rows = ongoing_trips(trips, "cab_type").where(F.col("cab_type").isNotNull())
+    totals = rows.groupBy(F.lower(F.trim(F.col("cab_type"))).alias("cab_type_key")).agg(
+        F.count_distinct("cab_type").alias("spellings"), F.sum("pax").alias("passengers")
+    )
+    return share_of_total(totals, "passengers", "share")
+
+
 def typed_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate raw reports into (typed trips, quarantined records with a reason).
 
@@ -343,6 +356,10 @@ def pickup_zone_normalized_totals(spark: SparkSession, base_dir: str) -> DataFra
     return normalized_pickup_totals(trips_table(spark, base_dir))
 
 
+def cab_type_normalized_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalized_cab_type_share(trips_table(spark, base_dir))
+
+
 def trip_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest(trips_table(spark, base_dir), new_run_dir(spark, "trip_lines_ingest"))
 
@@ -541,3 +558,12 @@ SELECT lower(trim(pickup)) AS zone, count(DISTINCT pickup) AS spellings, count(*
        CAST(sum(pax) AS BIGINT) AS passengers
 FROM o WHERE pax IS NOT NULL AND pickup IS NOT NULL GROUP BY 1
 """
+
+NORMALIZED_CAB_TYPE_SHARE_SQL = _ONGOING + """,
+g AS (SELECT lower(trim(cab_type)) AS cab_type_key, count(DISTINCT cab_type) AS spellings,
+             CAST(sum(pax) AS BIGINT) AS passengers
+      FROM o WHERE pax IS NOT NULL AND cab_type IS NOT NULL GROUP BY 1)
+SELECT cab_type_key, spellings, passengers,
+       CASE WHEN sum(passengers) OVER () <> 0 THEN passengers / sum(passengers) OVER () END AS share
+FROM g
+"""

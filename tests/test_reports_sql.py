@@ -24,6 +24,7 @@ CASES = [
     (cabs.driver_trip_summary, cabs.DRIVER_SUMMARY_SQL),
     (cabs.cab_idle_share, cabs.IDLE_SHARE_SQL),
     (cabs.pickup_zone_normalized_totals, cabs.NORMALIZED_PICKUP_TOTALS_SQL),
+    (cabs.cab_type_normalized_share, cabs.NORMALIZED_CAB_TYPE_SHARE_SQL),
     (cabs.trip_lines_ingest, cabs.TYPED_TRIPS_SQL),
     (cabs.trips_running_peak_by_pickup, cabs.RUNNING_PEAK_BY_PICKUP_SQL),
     (cabs.trips_running_avg_by_pickup, cabs.RUNNING_AVG_BY_PICKUP_SQL),
