@@ -10,7 +10,6 @@ country filter drops only ``US`` and keeps ``us``, `` US`` and ``USA``.
 
 from __future__ import annotations
 
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
