@@ -1,4 +1,4 @@
-"""Text line outputs: delimited lines, tuple text and hourly rolling folders.
+"""Text line outputs: delimited lines written to a folder, optionally as one file.
 
 Values are rendered with Spark's own casts; a null field prints as
 ``null``, as a record's text form would.  ``single_file`` asks for one part
@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.fields import tuple_text
-
 
 def _text(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -27,11 +25,6 @@ def delimited_line(cols: Sequence[Column | str], sep: str) -> Column:
     return F.concat_ws(sep, *[_text(c) for c in cols])
 
 
-def tuple_line(cols: Sequence[Column | str]) -> Column:
-    """Fields as ``(a,b,c)``."""
-    return tuple_text(*cols)
-
-
 def write_lines(
     df: DataFrame,
     path: str,
@@ -47,13 +40,3 @@ def write_lines(
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.select("value").write.mode(mode).text(path)
-
-
-def write_hourly(
-    df: DataFrame, path: str, ts: str, line: Column, order_by: Sequence[str] = (), mode: str = "append"
-) -> None:
-    """Write lines into hourly folders ``hour=yyyy-MM-dd--HH`` of ``ts`` (UTC)."""
-    out = df.select(*order_by, F.date_format(F.col(ts), "yyyy-MM-dd--HH").alias("hour"), line.alias("value"))
-    # Each task writes its rows' hours; sorting by hour keeps one open file per task.
-    out = out.sortWithinPartitions("hour", *order_by)
-    out.select("hour", "value").write.mode(mode).partitionBy("hour").text(path)
