@@ -2,9 +2,9 @@
 
 Values are rendered with Spark's own casts; a null field prints as
 ``null``, as a record's text form would.  ``single_file`` asks for one part
-file per output folder: the rows are sorted in parallel and one task writes
-them, which is meant for report-sized outputs.  Without it every partition
-writes its own part file.
+file per output folder: one task sorts and writes all rows, which is meant
+for report-sized outputs.  Without it every partition writes its own part
+file.
 """
 
 from __future__ import annotations
