@@ -374,6 +374,21 @@ def visit_distinct_lines_job(lines: DataFrame) -> StreamJob:
                      [TextOutput("distinct_lines", single_file=False, hourly="processed_at")])
 
 
+def visit_users_estimate_job(lines: DataFrame) -> StreamJob:
+    """Per non-US visit, an estimate of the distinct users its website has seen so far.
+
+    The state per website is a fixed 4 KiB HyperLogLog register array plus
+    the last seq, however many users the site has; redelivered copies are
+    skipped by seq and would not move the registers anyway.
+    """
+    rows = visit_fields(lines).select("seq", "website", "user_id")
+    estimates = _state(stateful.users_estimate_step, stateful.USERS_OUTPUT, stateful.USERS_STATE)(
+        rows.groupBy("website")
+    ).withColumns({"text": tuple_text("website", "users_estimate"), "processed_at": F.current_timestamp()})
+    return StreamJob("visit_users_estimate", estimates,
+                     [TextOutput("users_estimate", single_file=False, hourly="processed_at")])
+
+
 def flush_open_windows(
     spark: SparkSession, batch_lines: DataFrame, out_dir: str, queries: Sequence[StreamingQuery],
     length: str = visits.CLICK_WINDOW, with_extremes: bool = True,

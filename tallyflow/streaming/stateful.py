@@ -221,3 +221,61 @@ def distinct_lines_step(key, frames, state):
     counts = count + np.cumsum(first.to_numpy(dtype=np.int64))
     state.update((int(rows["seq"].iloc[-1]), int(counts[-1])))
     yield pd.DataFrame({"seq": rows["seq"], "website": key[0], "distinct_lines": counts})
+
+
+# ---------------------------------------------------------------- distinct-user estimates
+
+SKETCH_LG_K = 12  # 4096 registers: about 1.6% relative error, 4 KiB of state per key
+USERS_STATE = "last_seq long, registers binary"
+USERS_OUTPUT = "seq long, website string, users_estimate long"
+
+
+def _hll_alpha(m: int) -> float:
+    return 0.7213 / (1 + 1.079 / m)
+
+
+def _ranks(suffix: np.ndarray, bits: int) -> np.ndarray:
+    """1 + the number of leading zeros in the top ``bits`` bits of each value (``bits + 1`` if all zero)."""
+    rank = np.full(len(suffix), bits + 1, dtype=np.uint8)
+    for zeros in range(bits - 1, -1, -1):
+        set_here = ((suffix >> np.uint64(63 - zeros)) & np.uint64(1)) == np.uint64(1)
+        rank[set_here] = zeros + 1
+    return rank
+
+
+def users_estimate_step(key, frames, state, lg_k: int = SKETCH_LG_K):
+    """Running distinct-user estimate of one website from a fixed-size HyperLogLog.
+
+    Each user id is hashed to 64 bits; the top ``lg_k`` bits pick a register
+    and the rank of the first set bit in the rest is kept as its maximum.
+    Per record, the register values after the record follow from a running
+    maximum per register, the harmonic sum changes only where a register
+    rises, and small counts use linear counting.  The state is the register
+    array, whatever the number of users.
+    """
+    m = 1 << lg_k
+    if state.exists:
+        last, raw = state.get
+        registers = np.frombuffer(raw, dtype=np.uint8).copy()
+    else:
+        last, registers = None, np.zeros(m, dtype=np.uint8)
+    df = _rows(frames, last)
+    if df.empty:
+        return
+    hashes = pd.util.hash_pandas_object(df["user_id"].fillna(""), index=False).to_numpy(dtype=np.uint64)
+    index = (hashes >> np.uint64(64 - lg_k)).astype(np.int64)
+    rank = _ranks(hashes << np.uint64(lg_k), 64 - lg_k)
+    start = registers[index]
+    after = np.maximum(pd.Series(rank).groupby(index).cummax().to_numpy(dtype=np.uint8), start)
+    before = pd.Series(after).groupby(index).shift(1).to_numpy()
+    before = np.where(np.isnan(before), start, before).astype(np.uint8)
+    delta = np.exp2(-after.astype(float)) - np.exp2(-before.astype(float))
+    harmonic = np.exp2(-registers.astype(float)).sum() + np.cumsum(delta)
+    zeros = int((registers == 0).sum()) - np.cumsum((before == 0) & (after > 0))
+    raw_est = _hll_alpha(m) * m * m / harmonic
+    linear = np.where(zeros > 0, m * np.log(m / np.maximum(zeros, 1)), raw_est)
+    estimate = np.where((raw_est <= 2.5 * m) & (zeros > 0), linear, raw_est)
+    np.maximum.at(registers, index, rank)
+    state.update((int(df["seq"].iloc[-1]), registers.tobytes()))
+    yield pd.DataFrame({"seq": df["seq"], "website": key[0],
+                        "users_estimate": np.maximum(np.rint(estimate), 1).astype(np.int64)})

@@ -1,0 +1,67 @@
+"""State steps of the streaming jobs, driven directly with pandas frames (made-up ids)."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from tallyflow.streaming import stateful
+
+
+class FakeState:
+    """Minimal stand-in for Spark's GroupState."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _run(step, key, frame, batches):
+    state, outs = FakeState(), []
+    bounds = np.linspace(0, len(frame), batches + 1).astype(int)
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        outs += list(step(key, iter([frame.iloc[lo:hi]]), state))
+    return pd.concat(outs, ignore_index=True), state
+
+
+def test_user_estimates_in_both_counting_ranges():
+    rng = np.random.default_rng(7)
+    n = 120_000
+    users = rng.integers(0, 40_000, n)  # about 38k distinct: past the linear-counting range
+    frame = pd.DataFrame({"seq": np.arange(n, dtype=np.int64), "user_id": [f"u{u}" for u in users]})
+    out, state = _run(stateful.users_estimate_step, ("site",), frame, 6)
+    seen, exact = set(), np.empty(n, dtype=np.int64)
+    for i, u in enumerate(frame["user_id"]):
+        seen.add(u)
+        exact[i] = len(seen)
+    est = out["users_estimate"].to_numpy()
+    err = np.abs(est - exact)
+    assert np.mean(err <= np.maximum(1, 0.05 * exact)) >= 0.95
+    assert np.all(err <= np.maximum(2, 0.15 * exact))
+    assert len(state.get[1]) == 1 << stateful.SKETCH_LG_K
+
+
+def test_redelivered_rows_are_skipped():
+    frame = pd.DataFrame({"seq": [1, 2, 3, 2, 4], "user_id": ["a", "b", "a", "b", "c"]})
+    state = FakeState()
+    first = pd.concat(list(stateful.users_estimate_step(("s",), iter([frame.iloc[:3]]), state)))
+    second = pd.concat(list(stateful.users_estimate_step(("s",), iter([frame.iloc[3:]]), state)))
+    assert list(first["users_estimate"]) == [1, 2, 2]
+    assert list(second["seq"]) == [4] and list(second["users_estimate"]) == [3]
+
+
+def test_block_step_carries_open_blocks():
+    frame = pd.DataFrame({"seq": np.arange(25), "reading": np.arange(1, 26)})
+    out, state = _run(stateful.block_step, (1,), frame, 4)
+    assert list(out["block_no"]) == [1, 2] and list(out["block_sum"]) == [55, 155]
+    assert state.get[2:] == (sum(range(21, 26)), 5)

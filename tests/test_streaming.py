@@ -171,3 +171,15 @@ def test_wall_clock_windows_count_every_line_once(spark, data_root, tmp_path):
     got = {r.website: r.visits for r in counts.groupBy("website").agg(F.sum("visits").alias("visits")).collect()}
     assert got == want
     assert all(r.window_start.timestamp() % 10 == 0 for r in counts.select("window_start").distinct().collect())
+
+
+def test_user_estimate_stream_stays_within_bounds(spark, data_root, tmp_path):
+    out = _run_in_two_goes(spark, data_root, "site_visit_lines", lambda s: [jobs.visit_users_estimate_job(s)],
+                           tmp_path)
+    lines = spark.read.parquet(str(data_root / "sf0.001" / "site_visit_lines.parquet"))
+    exact = {r.seq: r.distinct_users for r in visits.running_distinct_users(lines).collect()}
+    got = {r.seq: r.users_estimate for r in jobs.emitted_rows(spark, out, "visit_users_estimate").collect()}
+    assert set(got) == set(exact)
+    close = sum(abs(got[k] - v) <= max(1, 0.05 * v) for k, v in exact.items())
+    assert close >= 0.95 * len(exact)
+    assert all(abs(got[k] - v) <= max(2, 0.15 * v) for k, v in exact.items())
