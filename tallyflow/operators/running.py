@@ -18,15 +18,19 @@ This module computes the same values as a two-level (segmented) scan:
 
 Only one full shuffle moves the rows (on ``keys, bucket``); the summaries
 are partially aggregated before they move, one row per populated
-``(key, bucket)``.  Every
-aggregate used is a monoid (sum, count, min, max, arg-min/max as ordered
-structs, first row, peak of the running sum), which is what lets earlier
-buckets collapse into one prefix value.
+``(key, bucket)``.  Every aggregate used is a monoid (sum, count, min, max,
+arg-min/max as ordered structs, first row, peak of the running sum), which
+is what lets earlier buckets collapse into one prefix value.  Two costs
+remain: struct-valued summaries (arg-min/max, first row) aggregate with a
+sort-based partial aggregate, and the peak of a running sum needs its
+in-bucket window once more on a narrow copy (key, bucket, order, value)
+to summarise a bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
