@@ -34,13 +34,14 @@ def lines_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "site_visit_lines")
 
 
-def parsed(lines: DataFrame) -> DataFrame:
+def parsed(lines: DataFrame, times: tuple[str, ...] = ("received_at",)) -> DataFrame:
     """One row per seq with the line's fields and their number ``n_fields``.
 
     ``time_spent`` is field 6 read as an integer (optional minus, digits
-    only), null when missing or unreadable.
+    only), null when missing or unreadable.  ``times`` names the clock
+    columns to keep; only those travel through the de-duplicating shuffle.
     """
-    rows = once_per_seq(lines, ["received_at", "sent_at", "line"])
+    rows = once_per_seq(lines, [*times, "line"])
     parts = comma_fields("line")
     cols = {name: field(parts, i + 1) for i, name in enumerate(FIELD_NAMES[:5])}
     cols["time_spent"] = signed_int(field(parts, 6), "int")
@@ -121,7 +122,7 @@ def event_time_counts(lines: DataFrame, lateness="1 hour", length="1 minute", bu
     A line is late when its ``sent_at`` is more than ``lateness`` before the
     latest ``sent_at`` of any earlier line.
     """
-    rows = once_per_seq(lines, ["received_at", "sent_at", "line"])
+    rows = once_per_seq(lines, ["sent_at", "line"])
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
     on_time, late = split_late(rows, "seq", "sent_at", lateness, **kw)
     parts = comma_fields("line")
@@ -211,7 +212,7 @@ def running_distinct_users_approx(lines: DataFrame, lg_k: int = 12, bucket_width
 
 def typed_visits(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate lines into (typed visits, quarantined lines with fewer than five fields)."""
-    rows = parsed(lines)
+    rows = parsed(lines, ("received_at", "sent_at"))
     typed = rows.where(F.col("n_fields") >= 5).select("seq", "received_at", "sent_at", *FIELD_NAMES)
     bad = rows.where(F.col("n_fields") < 5).select(
         "seq", "received_at", "sent_at", "line", F.lit("fewer than five fields").alias("reason")
