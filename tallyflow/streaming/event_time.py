@@ -125,8 +125,11 @@ def _emit(spark, spec: EventTimeWindows, out_dir: str, batch_id, emitted_to, thr
 
 
 def flush(spark: SparkSession, spec: EventTimeWindows, out_dir: str) -> None:
-    """At end of input, emit every window not emitted yet."""
-    marks = spark.read.parquet(f"{out_dir}/_marks")
+    """At end of input, emit every window not emitted yet (nothing when no batch ran)."""
+    try:
+        marks = spark.read.parquet(f"{out_dir}/_marks")
+    except AnalysisException:
+        return
     last = marks.orderBy(F.desc("batch")).limit(1).collect()[0]
     _emit(spark, spec, out_dir, last["batch"] + 1, last["emitted_to_us"], None, duration_us(spec.length))
 
