@@ -8,6 +8,7 @@ text lines the same layout says which field holds what and how to type it.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def parse_delimited(lines: DataFrame, layout: Sequence[tuple[str, str]], sep: st
     read as null.  Numeric fields use the ANSI cast, so a bad number in a
     field that is read fails the job, as a malformed record should.
     """
-    parts = F.split(F.col(text_col), sep if sep != "|" else "\\|", -1)
+    parts = F.split(F.col(text_col), re.escape(sep), -1)
     cols = [field(parts, i + 1).cast(t).alias(n) for i, (n, t) in enumerate(layout)]
     keep = [c for c in lines.columns if c != text_col]
     return lines.select(*keep, *cols)

@@ -112,3 +112,12 @@ def test_delimited_text_round_trip_batch_and_stream(spark, tmp_path):
     hinted = filled_join(batch, places, "person_id", "full", hint="shuffle_hash")
     assert hinted.count() == 4
     assert "ShuffledHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sep", [",", " ", "|", "."])
+def test_parse_delimited_takes_the_separator_literally(spark, sep):
+    from tallyflow.sources.tables import PLACE_LAYOUT, parse_delimited
+
+    lines = spark.createDataFrame([(f"7{sep}Oslo{sep}extra",), ("8",)], "value string")
+    got = sorted(tuple(r) for r in parse_delimited(lines, PLACE_LAYOUT, sep).collect())
+    assert got == [(7, "Oslo"), (8, None)]
