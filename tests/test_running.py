@@ -148,3 +148,30 @@ def test_one_shuffle_of_the_rows(spark, data_root):
                      and "__bucket" in line]
     assert len(row_exchanges) == 2  # the rows and the small prefix table, on the same keys
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_empty_input_keeps_the_schema(spark):
+    empty = spark.createDataFrame([], "seq long, k string, v int")
+    out = running(empty, ["k"], "seq", [RunningSum("s", "v"), RunningArgMin("m", "v", [])])
+    assert out.count() == 0
+    assert out.columns == ["seq", "k", "v", "s", "m"]
+
+
+def test_negative_and_sparse_order_values(spark):
+    seqs = [-9_000_000_000, -5, -1, 0, 3, 10**12, 10**15 + 7]
+    df = spark.createDataFrame([(s, "a", i + 1) for i, s in enumerate(seqs)], "seq long, k string, v int")
+    got = [r.s for r in running(df, ["k"], "seq", [RunningSum("s", "v")], bucket_width=4).orderBy("seq").collect()]
+    assert got == [1, 3, 6, 10, 15, 21, 28]
+
+
+def test_one_key_over_many_buckets(spark):
+    n = 5000
+    df = spark.range(n).select(F.col("id").alias("seq"), F.lit("hot").alias("k"), (F.col("id") % 7 - 3).alias("v"))
+    out = running(df, ["k"], "seq", [RunningSum("s", "v"), RunningPeakSum("p", "v"), RunningCount("n")],
+                  bucket_width=37)
+    rows = out.orderBy("seq").collect()
+    total = peak = 0
+    for i, r in enumerate(rows):
+        total += (i % 7) - 3
+        peak = total if i == 0 else max(peak, total)
+        assert (r.s, r.p, r.n) == (total, peak, i + 1)
