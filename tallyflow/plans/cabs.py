@@ -14,7 +14,7 @@ sentinel as zero passengers instead, ignoring the flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import (
@@ -37,6 +37,7 @@ from tallyflow.operators.running import (
 )
 from tallyflow.operators.windows import split_late, window_start
 from tallyflow.session import new_run_dir
+from tallyflow.sinks.validated import read_typed, write_validated
 from tallyflow.sources.tables import read_table
 
 TABLE = "cab_trips"
@@ -156,14 +157,14 @@ def normalized_cab_type_share(trips: DataFrame) -> DataFrame:
     return share_of_total(totals, "passengers", "share")
 
 
-def typed_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate raw reports into (typed trips, quarantined records with a reason).
+TYPED_TRIP_COLUMNS = [
+    "seq", "reported_at", "cab_id", "plate", "cab_type", "driver", "ongoing", "pickup", "destination", "passengers",
+]
+RAW_TRIP_FIELDS = ["ongoing", "pickup", "destination", "passengers"]
 
-    passengers: digits after trimming spaces, or null for the ``'null'``
-    sentinel (any case) and real nulls; any other text sends the record to
-    quarantine.  ``ongoing`` becomes a boolean (null when neither yes nor
-    no); zone sentinels become null.
-    """
+
+def _trip_validation(trips: DataFrame) -> tuple[DataFrame, list, Column]:
+    """De-duplicated reports, their typed columns, and the readability test."""
     rows = once_per_seq(trips, [c for c in trips.columns if c != "seq"])
     text = F.trim(F.col("passengers"))
     is_sentinel = F.col("passengers").isNull() | (F.lower(text) == "'null'")
@@ -173,14 +174,26 @@ def typed_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     def zone(c: str):
         return F.when(F.lower(F.col(c)) == "'null'", F.lit(None).cast("string")).otherwise(F.col(c))
 
-    typed = rows.where(readable).select(
-        "seq", "reported_at", "cab_id", "plate", "cab_type", "driver",
+    typed = [
+        F.col("seq"), F.col("reported_at"), F.col("cab_id"), F.col("plate"), F.col("cab_type"), F.col("driver"),
         yes_flag("ongoing").alias("ongoing"), zone("pickup").alias("pickup"),
         zone("destination").alias("destination"),
         F.when(is_sentinel, F.lit(None).cast("int")).otherwise(pax).alias("passengers"),
-    )
+    ]
+    return rows, typed, readable
+
+
+def typed_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate raw reports into (typed trips, quarantined records with a reason).
+
+    passengers: digits after trimming spaces, or null for the ``'null'``
+    sentinel (any case) and real nulls; any other text sends the record to
+    quarantine.  ``ongoing`` becomes a boolean (null when neither yes nor
+    no); zone sentinels become null.
+    """
+    rows, typed, readable = _trip_validation(trips)
     bad = rows.where(~readable).withColumn("reason", F.lit("unreadable passengers"))
-    return typed, bad
+    return rows.where(readable).select(*typed), bad
 
 
 # ---------------------------------------------------------------- per-record reports
@@ -306,15 +319,17 @@ def batch_report(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFra
 
 
 def ingest(trips: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed trips table and the quarantine below ``out_dir``; return the typed table.
+    """Write typed trips and quarantined records in one pass below ``out_dir``; return the typed rows.
 
-    Output folders are replaced as a whole, so a re-run or a restart after
-    a failure writes every seq exactly once.
+    ``out_dir/records`` is one table partitioned by ``status``: ``typed`` rows
+    with the typed columns, ``quarantined`` rows with their raw fields and a
+    reason.  It is replaced as a whole, so a re-run or a restart after a
+    failure writes every seq exactly once.
     """
-    typed, bad = typed_trips(trips)
-    typed.write.mode("overwrite").parquet(f"{out_dir}/trips")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return typed.sparkSession.read.parquet(f"{out_dir}/trips")
+    rows, typed, readable = _trip_validation(trips)
+    path = f"{out_dir}/records"
+    write_validated(rows, typed, RAW_TRIP_FIELDS, readable, "unreadable passengers", path)
+    return read_typed(trips.sparkSession, path, TYPED_TRIP_COLUMNS)
 
 
 # ---------------------------------------------------------------- entry points (spark, base_dir)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.aggregates import top_per_group
@@ -25,6 +25,7 @@ from tallyflow.operators.running import (
     running,
 )
 from tallyflow.session import new_run_dir
+from tallyflow.sinks.validated import read_typed, write_validated
 from tallyflow.sources.tables import read_table
 
 SALE_DATE_PATTERN = "^[0-9]{2}-[0-9]{2}-[0-9]{4}\\z"
@@ -53,29 +54,36 @@ def month_leaders(sales: DataFrame) -> DataFrame:
     return top_per_group(sums, ["month"], "total_profit", "product").select("month", "product", "total_profit")
 
 
+TYPED_SALES_COLUMNS = ["seq", "sale_date", "month", "category", "product", "profit"]
+
+
+def _sale_date() -> Column:
+    text = F.col("sale_date")
+    return F.when(text.rlike(SALE_DATE_PATTERN), F.try_to_date(text, "dd-MM-yyyy"))
+
+
 def typed_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate lines into (typed sales with a real date, quarantined lines without profit)."""
-    text = F.col("sale_date")
-    date = F.when(text.rlike(SALE_DATE_PATTERN), F.try_to_date(text, "dd-MM-yyyy"))
     typed = sales.where(F.col("profit").isNotNull()).select(
-        "seq", date.alias("sale_date"), "month", "category", "product", "profit"
+        "seq", _sale_date().alias("sale_date"), "month", "category", "product", "profit"
     )
     bad = sales.where(F.col("profit").isNull()).withColumn("reason", F.lit("missing profit"))
     return typed, bad
 
 
 def ingest(sales: DataFrame, out_dir: str) -> DataFrame:
-    """Write the typed sales and the quarantine below ``out_dir``; return the typed table.
+    """Write typed sales and quarantined lines in one pass below ``out_dir``; return the typed rows.
 
-    The count of lines whose date did not read is written next to them as
-    ``date_failures``.  Folders are replaced whole, so a re-run writes every
-    seq once.
+    ``out_dir/records`` is partitioned by ``status``; lines without a profit
+    are quarantined with their raw date text and a reason.  The number of
+    typed lines whose date did not read is written as ``date_failures``.
+    Everything is replaced on every run, so each seq is written once.
     """
-    typed, bad = typed_sales(sales)
-    typed.write.mode("overwrite").parquet(f"{out_dir}/sales")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    spark = sales.sparkSession
-    written = spark.read.parquet(f"{out_dir}/sales")
+    typed = [F.col("seq"), _sale_date().alias("sale_date"), F.col("month"), F.col("category"),
+             F.col("product"), F.col("profit")]
+    path = f"{out_dir}/records"
+    write_validated(sales, typed, ["sale_date"], F.col("profit").isNotNull(), "missing profit", path)
+    written = read_typed(sales.sparkSession, path, TYPED_SALES_COLUMNS)
     written.where(F.col("sale_date").isNull()).agg(F.count(F.lit(1)).alias("date_failures")).write.mode(
         "overwrite"
     ).json(f"{out_dir}/date_failures")

@@ -21,6 +21,7 @@ from tallyflow.operators.distinct import running_distinct
 from tallyflow.operators.running import RunningAgg, running
 from tallyflow.operators.windows import outer_window_extreme, split_late, window_start
 from tallyflow.session import new_run_dir
+from tallyflow.sinks.validated import read_typed, write_validated
 from tallyflow.sources.tables import read_table
 
 # Window length the click job uses, and the default outer window for the
@@ -221,11 +222,16 @@ def typed_visits(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write typed visits and quarantined lines below ``out_dir`` (replaced whole); return the typed table."""
-    typed, bad = typed_visits(lines)
-    typed.write.mode("overwrite").parquet(f"{out_dir}/visits")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return lines.sparkSession.read.parquet(f"{out_dir}/visits")
+    """Write typed visits and quarantined lines in one pass below ``out_dir``; return the typed rows.
+
+    ``out_dir/records`` is partitioned by ``status``; quarantined lines keep
+    their raw text and the reason.  Replaced as a whole on every run.
+    """
+    rows = parsed(lines, ("received_at", "sent_at"))
+    typed = [F.col(c) for c in ("seq", "received_at", "sent_at", *FIELD_NAMES)]
+    path = f"{out_dir}/records"
+    write_validated(rows, typed, ["line"], F.col("n_fields") >= 5, "fewer than five fields", path)
+    return read_typed(lines.sparkSession, path, ["seq", "received_at", "sent_at", *FIELD_NAMES])
 
 
 # ---------------------------------------------------------------- entry points (spark, base_dir)

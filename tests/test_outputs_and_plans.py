@@ -121,3 +121,23 @@ def test_parse_delimited_takes_the_separator_literally(spark, sep):
     lines = spark.createDataFrame([(f"7{sep}Oslo{sep}extra",), ("8",)], "value string")
     got = sorted(tuple(r) for r in parse_delimited(lines, PLACE_LAYOUT, sep).collect())
     assert got == [(7, "Oslo"), (8, None)]
+
+
+def test_ingest_writes_typed_and_quarantined_rows_in_one_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tallyflow.sinks.validated import read_quarantine
+
+    # Made-up reports: one unreadable passenger count, one redelivered copy.
+    rows = [
+        (1, "c1,P1,Mini,Ari,yes,North,Port,4"),
+        (2, "c2,P2,SUV,Bo,YES,North,Park,two"),
+        (3, "c3,P3,Mini,Cy,no,'null','null','NULL'"),
+        (1, "c1,P1,Mini,Ari,yes,North,Port,4"),
+    ]
+    trips = parse_delimited(spark.createDataFrame(rows, "seq long, value string"), TRIP_LAYOUT)
+    trips = trips.withColumn("reported_at", F.lit(None).cast("timestamp"))
+    typed = cabs.ingest(trips, str(tmp_path))
+    assert sorted((r.seq, r.passengers, r.pickup) for r in typed.collect()) == [(1, 4, "North"), (3, None, None)]
+    bad = read_quarantine(spark, f"{tmp_path}/records", ["seq"], cabs.RAW_TRIP_FIELDS).collect()
+    assert [(r.seq, r.passengers, r.reason) for r in bad] == [(2, "two", "unreadable passengers")]
