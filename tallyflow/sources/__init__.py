@@ -1,0 +1 @@
+"""Readers for the feeds: Parquet tables, fixed record layouts and delimited text."""
