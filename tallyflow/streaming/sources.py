@@ -37,7 +37,13 @@ def stream_feed(
 def stream_table(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the table ``<base_dir>/<name>.parquet`` (a file or a folder of files)."""
+    """Stream the table ``<base_dir>/<name>.parquet``.
+
+    A single file is streamed through a file-name filter on ``base_dir``; a
+    folder of part files (checked on the local file system) is streamed as
+    the folder.  For feeds on remote storage, call ``stream_feed`` with the
+    feed's folder.
+    """
     path = os.path.join(base_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     if os.path.isdir(path):
