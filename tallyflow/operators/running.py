@@ -306,6 +306,21 @@ def running(
     return joined.select(*[F.col(c) for c in base_cols], *[agg.result().alias(agg.name) for agg in aggs])
 
 
+def auto_bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKET_WIDTH) -> int:
+    """A bucket width giving about ``rows_per_bucket`` rows per bucket for this order column.
+
+    The default width assumes dense arrival positions.  For sparse order
+    values (gaps, random ids) this helper measures the span and row count
+    with one aggregate, which reads only the order column, and scales the
+    width so buckets stay well filled.
+    """
+    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    if not stats or not stats["n"]:
+        return rows_per_bucket
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    return max(1, span * rows_per_bucket // int(stats["n"]))
+
+
 def _apply_stages(df: DataFrame, aggs: Sequence[RunningAgg], stages_of) -> DataFrame:
     """Add the columns of each aggregate's window stages, one stage at a time."""
     per_agg = [stages_of(agg) for agg in aggs]

@@ -175,3 +175,14 @@ def test_one_key_over_many_buckets(spark):
         total += (i % 7) - 3
         peak = total if i == 0 else max(peak, total)
         assert (r.s, r.p, r.n) == (total, peak, i + 1)
+
+
+def test_auto_bucket_width_follows_the_density_of_the_order_column(spark):
+    from tallyflow.operators.running import auto_bucket_width
+
+    dense = spark.range(1000).withColumnRenamed("id", "seq")
+    sparse = spark.range(1000).select((F.col("id") * 1000).alias("seq"))
+    assert auto_bucket_width(dense, "seq", 100) == 100
+    assert auto_bucket_width(sparse, "seq", 100) == (999 * 1000 + 1) * 100 // 1000
+    empty = spark.createDataFrame([], "seq long")
+    assert auto_bucket_width(empty, "seq", 100) == 100
