@@ -37,7 +37,39 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     may overlap, and never cross from one text to the next.  A null text is
     empty.  Ids must be unique; rows with a null id come back uncut.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = _texts(docs, id_col, text_col)
+    return (texts.join(_covered(texts), "id", "left")
+            .mapInArrow(_cut, "id bigint, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary")
+            .withColumnRenamed("id", id_col))
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The same rows and columns with repeated passages cut out of the text, as :func:`repeated_passages` finds them.
+
+    Characters that a cut would leave half are dropped as well.
+    """
+    covered = _covered(_texts(docs, id_col, text_col)).select(F.col("id").alias("__id"), F.col("runs").alias("__runs"))
+    joined = docs.join(covered, F.col(id_col) == F.col("__id"), "left").select(*docs.columns, "__runs")
+
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches, text_col):
+            texts = rows.column(text_col).to_pylist()
+            for i, runs in enumerate(rows.column("__runs").to_pylist()):
+                if runs:
+                    text = data[offsets[i]: offsets[i + 1]]
+                    texts[i] = "".join(text[a:b].tobytes().decode("utf-8", "ignore") for a, b in zip(*_runs(~_gone(len(text), runs))))
+            at = rows.schema.get_field_index(text_col)
+            yield rows.set_column(at, text_col, pa.array(texts, rows.schema.field(at).type)).drop_columns(["__runs"])
+
+    return joined.mapInArrow(shorten, docs.schema)
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+
+
+def _covered(texts: DataFrame) -> DataFrame:
+    """Per id, the runs (``start, n``) of passages that start elsewhere too."""
     blocks = texts.filter(f"octet_length(text) >= {LENGTH} and id is not null").mapInArrow(
         _blocks, "anchor bigint, block bigint, id bigint, start int, n int")
     own = blocks.filter("anchor is null").select("id", "start", "n")
@@ -58,11 +90,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .mapInArrow(_passages, "passage bigint, id bigint, start int"))
     again = single.groupBy("passage").agg(F.count("*").alias("copies")).filter("copies > 1").select("passage")
     many = single.join(again, "passage").select("id", "start", F.lit(1).alias("n"))
-    covered = (own.union(whole).union(few).union(many).groupBy("id")
-               .agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    return (texts.join(covered, "id", "left")
-            .mapInArrow(_cut, "id bigint, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary")
-            .withColumnRenamed("id", id_col))
+    return (own.union(whole).union(few).union(many).groupBy("id")
+            .agg(F.collect_list(F.struct("start", "n")).alias("runs")))
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -193,18 +222,22 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans, kept = [], []
         for i, runs in enumerate(rows.column("runs").to_pylist()):
             text = data[offsets[i]: offsets[i + 1]]
-            depth = np.zeros(len(text) + 1, np.int32)
-            if runs:
-                start, n = np.array([(r["start"], r["n"]) for r in runs]).T
-                np.add.at(depth, start, 1)
-                np.add.at(depth, start + n + LENGTH - 1, -1)
-            gone = np.cumsum(depth[:-1]) > 0 if runs else np.zeros(len(text), bool)
+            gone = _gone(len(text), runs or [])
             spans.append([{"start": int(a), "end": int(b)} for a, b in zip(*_runs(gone))] if runs else [])
             kept.append(text[~gone].tobytes() if runs else text.tobytes())
         yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.diff(offsets)), pa.array(spans, pa.list_(span)),
                                           pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
 
+def _gone(size: int, runs: list[dict]) -> np.ndarray:
+    """Which bytes of a text the passages of the runs cover."""
+    depth = np.zeros(size + 1, np.int32)
+    for run in runs:
+        depth[run["start"]] += 1
+        depth[run["start"] + run["n"] + LENGTH - 1] -= 1
+    return np.cumsum(depth[:-1]) > 0
+
+
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of what is left without it."""
     cut = repeated_passages(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
