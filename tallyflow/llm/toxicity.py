@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import text_slices
+from tallyflow.llm.logistic import fit_logistic, sigmoid
 from tallyflow.session import ensure_checkpoint_dir
 from tallyflow.sources.tables import read_table
 
@@ -73,7 +74,7 @@ class ToxicityModel:
         """Probability of toxicity; 0 for a model that has not seen both classes."""
         if self.weights is None:
             return np.zeros(len(features))
-        return _sigmoid(_inputs(features, self.scale) @ self.weights)
+        return sigmoid(_inputs(features, self.scale) @ self.weights)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -95,7 +96,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if rows["toxic"].nunique() == 2:
         inputs = rows[[c.split()[0] for c in FEATURES.split(", ")]].to_numpy(float)
         model.scale = np.maximum(np.abs(_inputs(inputs, None)).max(0), 1e-9)
-        model.weights = _logistic_fit(_inputs(inputs, model.scale), rows["toxic"].to_numpy(float))
+        model.weights = fit_logistic(_inputs(inputs, model.scale), rows["toxic"].to_numpy(float))
     return model
 
 
@@ -189,23 +190,6 @@ def _inputs(features: np.ndarray, scale: np.ndarray | None) -> np.ndarray:
     return columns if scale is None else columns / scale
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
-def _logistic_fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 50) -> np.ndarray:
-    """Logistic regression by Newton's method with a small ridge penalty."""
-    weights = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = _sigmoid(x @ weights)
-        slope = x.T @ (y - p) - penalty * weights
-        change = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(x.shape[1]), slope)
-        weights += change * min(1.0, 5 / max(np.abs(change).max(), 1e-9))
-        if np.abs(change).max() < 1e-6:
-            break
-    return weights
-
-
 def held_out(doc_id: Column) -> Column:
     """The third of all ids that no model learns from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
