@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import string_bytes, text_slices, whole_groups
 from tallyflow.llm.text_hashes import prefix_sums, span_hash
+from tallyflow.session import new_run_dir
 from tallyflow.sources.tables import read_table
 
 LENGTH = 200
@@ -35,11 +36,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     removed runs as ``start, end`` byte offsets) and ``kept`` (the remaining
     bytes).  Texts are judged as UTF-8 bytes on the input as given; passages
     may overlap, and never cross from one text to the next.  A null text is
-    empty.  Ids must be unique; rows with a null id come back uncut.
+    empty.  Different texts must have different ids; rows with a null id come
+    back uncut.
     """
-    texts = _texts(docs, id_col, text_col)
-    return (texts.join(_covered(texts), "id", "left")
-            .mapInArrow(_cut, "id bigint, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    return (_with_runs(texts).mapInArrow(_cut, "id bigint, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary")
             .withColumnRenamed("id", id_col))
 
 
@@ -48,50 +49,44 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Characters that a cut would leave half are dropped as well.
     """
-    covered = _covered(_texts(docs, id_col, text_col)).select(F.col("id").alias("__id"), F.col("runs").alias("__runs"))
-    joined = docs.join(covered, F.col(id_col) == F.col("__id"), "left").select(*docs.columns, "__runs")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"),
+                       F.struct(*[F.col(c) for c in docs.columns if c != text_col]).alias("rest"))
+    cut = _with_runs(rows).mapInArrow(_shorten, rows.schema)
+    return cut.select(*[F.col("text").alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns])
 
-    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, text_col):
-            texts = rows.column(text_col).to_pylist()
-            for i, runs in enumerate(rows.column("__runs").to_pylist()):
-                if runs:
-                    text = data[offsets[i]: offsets[i + 1]]
-                    texts[i] = "".join(text[a:b].tobytes().decode("utf-8", "ignore") for a, b in zip(*_runs(~_gone(len(text), runs))))
-            at = rows.schema.get_field_index(text_col)
-            yield rows.set_column(at, text_col, pa.array(texts, rows.schema.field(at).type)).drop_columns(["__runs"])
 
-    return joined.mapInArrow(shorten, docs.schema)
+def _with_runs(texts: DataFrame) -> DataFrame:
+    """The rows with ``runs``, their passages that start elsewhere too as ``start, n``.
 
-
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-
-
-def _covered(texts: DataFrame) -> DataFrame:
-    """Per id, the runs (``start, n``) of passages that start elsewhere too."""
-    blocks = texts.filter(f"octet_length(text) >= {LENGTH} and id is not null").mapInArrow(
-        _blocks, "anchor bigint, block bigint, id bigint, start int, n int")
+    ``texts`` has the columns ``id`` and ``text`` first.  Blocks are written to
+    the shared checkpoint folder, as several steps read them.  Texts are
+    shuffled by id once, for fetching blocks and for the result alike.
+    """
+    spark, folder = texts.sparkSession, new_run_dir(texts.sparkSession, "repeats")
+    known = texts.filter("id is not null")
+    (known.select("id", "text").filter(f"octet_length(text) >= {LENGTH}")
+     .mapInArrow(_blocks, "anchor bigint, block bigint, id bigint, start int, n int").write.parquet(f"{folder}/blocks"))
+    blocks = spark.read.parquet(f"{folder}/blocks")
     own = blocks.filter("anchor is null").select("id", "start", "n")
-    blocks = blocks.filter("anchor is not null")
-    kinds = blocks.groupBy("anchor", "block").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("at"))
-    recurring = kinds.filter("copies > 1").select("anchor", "block")
-    whole = blocks.join(recurring, ["anchor", "block"]).select("id", "start", "n")
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    passages = (kinds.join(shared, "anchor")
-                .select("at.id", F.struct("anchor", "at.start", "at.n", (F.col("copies") == 1).alias("open"),
-                                          (F.col("kinds") > ANCHOR_BLOCKS).alias("common")).alias("block"))
-                .groupBy("id").agg(F.collect_list("block").alias("blocks"))
-                .join(texts, "id"))
-    few = (passages.withColumn("blocks", F.filter("blocks", lambda b: ~b["common"])).filter("size(blocks) > 0")
-           .mapInArrow(_pieces, "anchor bigint, id bigint, start int, open boolean, piece binary")
+    again = blocks.filter("anchor is not null").groupBy("anchor").agg(F.count("*").alias("seen")).filter("seen > 1").select("anchor")
+    blocks.join(again, "anchor").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    kinds = shared.groupBy("anchor", "block").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("at"))
+    whole = shared.join(kinds.filter("copies > 1").select("anchor", "block"), ["anchor", "block"]).select("id", "start", "n")
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    wanted = (kinds.join(several, "anchor")
+              .select("at.id", F.struct("anchor", "at.start", "at.n", (F.col("copies") == 1).alias("open"),
+                                        (F.col("kinds") > ANCHOR_BLOCKS).alias("common")).alias("block"))
+              .groupBy("id").agg(F.collect_list("block").alias("blocks")))
+    pieces = known.join(wanted, "id").mapInArrow(_pieces, "anchor bigint, passage bigint, id bigint, start int, open boolean, piece binary")
+    few = (pieces.filter("piece is not null").select("anchor", "id", "start", "open", "piece")
            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_matches, "id bigint, start int, n int"))
-    single = (passages.withColumn("blocks", F.filter("blocks", lambda b: b["common"])).filter("size(blocks) > 0")
-              .mapInArrow(_passages, "passage bigint, id bigint, start int"))
-    again = single.groupBy("passage").agg(F.count("*").alias("copies")).filter("copies > 1").select("passage")
-    many = single.join(again, "passage").select("id", "start", F.lit(1).alias("n"))
-    return (own.union(whole).union(few).union(many).groupBy("id")
-            .agg(F.collect_list(F.struct("start", "n")).alias("runs")))
+    single = pieces.filter("piece is null").select("passage", "id", "start")
+    common = single.groupBy("passage").agg(F.count("*").alias("copies")).filter("copies > 1").select("passage")
+    many = single.join(common, "passage").select("id", "start", F.lit(1).alias("n"))
+    covered = own.union(whole).union(few).union(many).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    uncut = texts.filter("id is null").withColumn("runs", F.lit(None).cast(covered.schema["runs"].dataType))
+    return known.join(covered, "id", "left").union(uncut)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -169,12 +164,20 @@ def _requests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes, d
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each requested block."""
-    names = ["anchor", "id", "start", "open", "piece"]
+    """The bytes of each requested block, or the hash of each of its passages if its anchor is very common."""
+    schema = pa.schema([("anchor", pa.int64()), ("passage", pa.int64()), ("id", pa.int64()), ("start", pa.int32()),
+                        ("open", pa.bool_()), ("piece", pa.binary())])
     for batch in batches:
-        rows = [(b["anchor"], doc, b["start"], b["open"], piece.tobytes()) for doc, piece, b in _requests([batch])]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        rows = []
+        for doc, piece, block in _requests([batch]):
+            if block["common"]:
+                at = np.arange(block["n"])
+                hashes = span_hash(prefix_sums(piece), at, at + LENGTH).view(np.int64).tolist()
+                rows += [(None, h, doc, block["start"] + i, None, None) for i, h in enumerate(hashes)]
+            else:
+                rows.append((block["anchor"], None, doc, block["start"], block["open"], piece.tobytes()))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
 def _matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,13 +209,15 @@ def _parts(table: pa.Table, rows: int = 4 * ANCHOR_BLOCKS) -> Iterator[pa.Table]
         start = end
 
 
-def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each passage of the blocks of very common anchors, by its hash."""
-    for doc, piece, block in _requests(batches):
-        at = np.arange(block["n"])
-        hashes = span_hash(prefix_sums(piece), at, at + LENGTH).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(at), doc)),
-                                          pa.array((at + block["start"]).astype(np.int32))], ["passage", "id", "start"])
+def _shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without their covered runs, other columns as they are."""
+    for rows, data, offsets in text_slices(batches, "text"):
+        texts = rows.column("text").to_pylist()
+        for i, runs in enumerate(rows.column("runs").to_pylist()):
+            if runs:
+                text = data[offsets[i]: offsets[i + 1]]
+                texts[i] = "".join(text[a:b].tobytes().decode("utf-8", "ignore") for a, b in zip(*_runs(~_gone(len(text), runs))))
+        yield rows.set_column(1, "text", pa.array(texts, rows.schema.field("text").type)).drop_columns(["runs"])
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
