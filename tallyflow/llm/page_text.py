@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import text_slices
+from tallyflow.session import new_run_dir
 from tallyflow.sources.tables import read_table
 
 # A subtree belongs to the template if so many different pages of its host, and so large a share of them, have it.
@@ -143,10 +144,15 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     White space within a block is one space.  A page without html has an empty
     text.  Pages whose url has no host count as one site.  Ids must be unique.
+    The parsed blocks are written to the shared checkpoint folder, so that
+    counting templates doesn't parse every page again.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"))
     kind = rows.schema["id"].dataType.simpleString()
-    parsed = rows.mapInArrow(_parse, f"id {kind}, url string, blocks array<struct<text:string,within:array<bigint>>>")
+    folder = new_run_dir(pages.sparkSession, "pages")
+    (rows.mapInArrow(_parse, f"id {kind}, url string, blocks array<struct<text:string,within:array<bigint>>>")
+     .write.parquet(folder))
+    parsed = pages.sparkSession.read.parquet(folder)
     enclosed = F.exists("blocks", lambda b: F.size(b["within"]) > 0)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
     # Copies of a page say nothing about the template, so they count once.
