@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.session import ensure_checkpoint_dir
 
+ROWS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Return ``node, component`` for every node that has a link to another node.
@@ -24,12 +26,15 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     before = None
     while (now := _state(links)) != before:
         before = now
+        # A small table in many partitions would cost more files than rows.
+        tasks = 1 + now[0] // ROWS_PER_TASK
+        links = links.coalesce(tasks)
         both = links.union(links.select("v", "u"))
-        large = _towards_smallest(both).filter("v > u").select(F.col("m").alias("u"), "v")
+        large = _towards_smallest(both).filter("v > u").select(F.col("m").alias("u"), "v").coalesce(tasks)
         down = large.filter("u < v").distinct().select(F.col("v").alias("u"), F.col("u").alias("v"))
         small = _towards_smallest(down).select(F.col("m").alias("u"), "v")
         tops = down.groupBy("u").agg(F.min("v").alias("m")).select(F.col("m").alias("u"), F.col("u").alias("v"))
-        links = small.union(tops).filter("u < v").distinct().checkpoint()
+        links = small.union(tops).filter("u < v").coalesce(tasks).distinct().coalesce(tasks).checkpoint()
     members = links.select(F.col("v").alias("node"), F.col("u").alias("component"))
     roots = links.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     return members.union(roots)
