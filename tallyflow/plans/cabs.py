@@ -37,8 +37,9 @@ from tallyflow.operators.running import (
 )
 from tallyflow.operators.windows import split_late, window_start
 from tallyflow.session import new_run_dir
+from tallyflow.sinks.text import write_lines
 from tallyflow.sinks.validated import read_typed, write_validated
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import TRIP_LAYOUT, read_table
 
 TABLE = "cab_trips"
 
@@ -228,6 +229,33 @@ def running_avg_by_driver(trips: DataFrame, bucket_width: int | None = None) ->
     return out.select("seq", "driver", half_up_2dp("s", "n").alias("running_avg"))
 
 
+def current_status(trips: DataFrame) -> DataFrame:
+    """The latest report of every cab by report time, then by ``seq``; reports without a time are left out."""
+    columns = ["cab_id", "seq", "reported_at", *[name for name, _ in TRIP_LAYOUT if name != "cab_id"]]
+    newest = F.max_by(F.struct(*columns), F.struct("reported_at", "seq")).alias("r")
+    return trips.where(F.col("reported_at").isNotNull()).groupBy("cab_id").agg(newest).select(*[F.col(f"r.{c}").alias(c) for c in columns])
+
+
+def running_reports(trips: DataFrame, bucket_width: int | None = None) -> DataFrame:
+    """Pickup peaks, pickup means and driver means after each report, from one scan.
+
+    Every report counts for its pickup, if that is a real zone, and for its
+    driver, if it carried passengers.  Returns ``report, seq, group_key,
+    value`` with the running ``total`` and ``count`` behind it.
+    """
+    rows = once_per_seq(trips, ["pickup", "driver", "passengers"]).withColumn("pax", passengers_or_zero("passengers"))
+    keys = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("group_key")) for k in ("pickup", "driver")])
+    rows = rows.where(F.col("pax").isNotNull()).select("seq", "pax", F.inline(keys))
+    rows = rows.where(((F.col("kind") == "pickup") & ~F.col("group_key").contains("null")) | ((F.col("kind") == "driver") & (F.col("pax") > 0)))
+    aggs = [RunningSum("sum", "pax"), RunningCount("count"), RunningPeakSum("peak", "pax")]
+    out = running(rows.where(F.col("group_key").isNotNull()), ["kind", "group_key"], "seq", aggs, **_bw(bucket_width))
+    report = lambda name, total, value: F.struct(F.lit(name).alias("report"), F.col(total).alias("total"), value.cast("double").alias("value"))
+    mean = F.col("sum") / F.col("count")
+    reports = F.when(F.col("kind") == "pickup", F.array(report("pickup_peak", "peak", F.col("peak")), report("pickup_avg", "sum", mean)))
+    return (out.select("seq", "group_key", "count", F.inline(reports.otherwise(F.array(report("driver_avg", "sum", mean)))))
+            .select("report", "seq", "group_key", "value", "total", "count"))
+
+
 def running_top_destination(trips: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """After each report, the destination leading in passengers so far and its total.
 
@@ -335,8 +363,13 @@ def ingest(trips: DataFrame, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- entry points (spark, base_dir)
 
 
-def trips_top_destination(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_destination(trips_table(spark, base_dir))
+def trips_top_destination(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The top destination, also written as one ``(destination,passengers)`` line in one file of ``out_dir``."""
+    out_dir = out_dir or new_run_dir(spark, "trips_top_destination")
+    top_destination(trips_table(spark, base_dir)).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    write_lines(rows, f"{out_dir}/top_destination", tuple_text("destination", "passengers"), single_file=True)
+    return rows
 
 
 def trips_avg_by_pickup(spark: SparkSession, base_dir: str) -> DataFrame:

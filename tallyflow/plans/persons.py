@@ -38,7 +38,8 @@ def join_job(spark: SparkSession, base_dir: str, how: str, out_dir: str) -> Data
     Lines hold id, name and place separated by the job's separator, without
     quoting.  Returns the joined rows.
     """
-    joined = person_places(names_table(spark, base_dir), places_table(spark, base_dir), how)
+    person_places(names_table(spark, base_dir), places_table(spark, base_dir), how).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    joined = spark.read.parquet(f"{out_dir}/rows")
     write_lines(joined, f"{out_dir}/{how}_join", delimited_line(["person_id", "name", "place"], JOIN_SEPARATORS[how]))
     return joined
 

@@ -73,6 +73,14 @@ def site_window_extreme(lines: DataFrame, largest: bool, length=CLICK_WINDOW, ou
     return outer_window_extreme(inner, "window_start", outer or length, ["website"], "visits", largest, name)
 
 
+def busiest_inner_window(lines: DataFrame, length="1 hour", outer="1 day") -> DataFrame:
+    """Per outer window and website, the visits of its busiest inner window and when that began, the earliest on ties."""
+    inner = per_site_window(lines, length).withColumn("outer_start", window_start("window_start", outer))
+    best = F.min(F.struct((-F.col("visits")).alias("less"), "window_start")).alias("best")
+    return inner.groupBy("outer_start", "website").agg(best).select(
+        "outer_start", "website", (-F.col("best.less")).alias("max_visits"), F.col("best.window_start").alias("busiest_start"))
+
+
 def window_leader(lines: DataFrame, largest: bool, length=CLICK_WINDOW) -> DataFrame:
     """Per window, the most (or least) visited website; ties go to the smallest name."""
     counts = per_site_window(lines, length)
@@ -253,6 +261,10 @@ def visits_site_window_min(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_window_extreme(lines_table(spark, base_dir), largest=False)
 
 
+def visits_site_window_max_outer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return busiest_inner_window(lines_table(spark, base_dir))
+
+
 def visits_top_site_window(spark: SparkSession, base_dir: str) -> DataFrame:
     return window_leader(lines_table(spark, base_dir), largest=True)
 

@@ -38,7 +38,8 @@ def token_counts(lines: DataFrame, prefix: str = PREFIX) -> DataFrame:
 
 def line_count_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Count prefixed lines and write ``text count`` lines separated by one space."""
-    counts = line_counts(lines)
+    line_counts(lines).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    counts = spark.read.parquet(f"{out_dir}/rows")
     write_lines(counts, f"{out_dir}/line_counts", delimited_line(["line", "occurrences"], " "))
     return counts
 

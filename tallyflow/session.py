@@ -66,3 +66,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return os.path.join(checkpoint_root(spark), "tallyflow-runs", f"{job}-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that its URI names."""
+    return _file_system(spark, path, lambda fs, p: fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the file system that its URI names."""
+    return _file_system(spark, path, lambda fs, p: fs.getFileStatus(p).isDirectory())
+
+
+def _file_system(spark: SparkSession, path: str, ask):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return ask(location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location)

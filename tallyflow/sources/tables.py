@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyflow.functions.fields import field
 
@@ -76,8 +75,3 @@ def parse_delimited(lines: DataFrame, layout: Sequence[tuple[str, str]], sep: st
 def read_delimited(spark: SparkSession, path: str, layout: Sequence[tuple[str, str]], sep: str = ",") -> DataFrame:
     """Read a headerless delimited text file, one record per line, with a fixed layout."""
     return parse_delimited(spark.read.text(path), layout, sep)
-
-
-def layout_schema(layout: Sequence[tuple[str, str]]) -> StructType:
-    """The layout as a Spark schema."""
-    return StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in layout))

@@ -1,50 +1,37 @@
-"""Structured Streaming jobs.
-
-Every job reads a feed folder as a stream, keeps its per-key state in the
-checkpointed state store, and writes each micro-batch through
-``foreachBatch``:
-
-* the batch's result rows go to ``<out>/_rows/<query>/batch=<id>`` (Parquet),
-* each text output goes to ``<out>/<output>/batch=<id>`` (or, for hourly
-  outputs, ``<out>/<output>/hour=<yyyy-MM-dd--HH>/batch=<id>``), one file
-  per folder for outputs read as a single file.
-
-Both are overwritten per batch id, and a batch id is only reused when
-Spark replays an unfinished batch after a stop, so a restart neither loses
-nor repeats rows.  Checkpoints live in ``<out>/_checkpoints/<query>``; run a
-job again with the same ``out_dir`` and it resumes where it stopped.
-
-The ``(spark, base_dir)`` entry points run a job to the end of the input
-(``availableNow``) in a fresh folder below ``spark.checkpoint.dir`` and return
-the rows it emitted.
+"""Structured Streaming jobs: feeds are landed as they arrive, reports follow from all that has landed.
+
+Every job has two parts.  A stream appends the feed's new files to
+``<out>/landed`` through Spark's file sink, which commits each micro-batch
+exactly once, also when it is replayed after a stop.  Once the available input
+is consumed, the job's report is computed from the landed records and replaces
+the one before:
+
+* its rows are in ``<out>/rows``;
+* its text outputs are in ``<out>/<output>``, hourly ones in folders named
+  ``hour=<yyyy-MM-dd--HH>``.
+
+Records are told apart by their exact ``seq``, and running values follow the
+order of ``seq``.  So files may arrive in any order, or more than once, without
+a record being lost, counted twice or taken for late.  Run a job again with the
+same ``out_dir`` and it resumes where it stopped.  The reports are the batch
+plans: they scan long keys in buckets and never gather a key in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tallyflow.functions.fields import comma_fields
-from tallyflow.functions.fields import field as nth_field
-from tallyflow.functions.fields import half_up_2dp, passengers_or_zero, signed_int, tuple_text
-from tallyflow.operators.windows import duration_us, window_start
-from tallyflow.plans import visits
-from tallyflow.session import new_run_dir
+
+from tallyflow.functions.fields import half_up_2dp, tuple_text
+from tallyflow.operators.windows import window_start
+from tallyflow.plans import cabs, numbers, people, profits, series, visits
+from tallyflow.session import new_run_dir, path_exists
 from tallyflow.sinks.text import delimited_line
-from tallyflow.streaming import event_time, stateful
 from tallyflow.streaming.sources import stream_table
 
-# The state steps need only numpy and pandas on the workers; shipping them by
-# value means executors do not need this package installed.
-cloudpickle.register_pickle_by_value(stateful)
-
 # Text files roll over to a new part file after this many lines.
 ROLL_RECORDS = 1_000_000
 
@@ -54,533 +41,200 @@ class TextOutput:
     """One text output of a job: which rows, which line, how files are laid out."""
 
     name: str
-    line: str = "text"
+    line: Column
     where: Column | None = None
     order: Sequence[str] = ("seq",)
-    single_file: bool = True
+    single_file: bool = False
     hourly: str | None = None  # timestamp column whose hour names the folder
 
 
-@dataclass
-class StreamJob:
-    """A streaming DataFrame plus its outputs."""
+def land(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Append what the feed has to offer to ``<out_dir>/landed``; returns all records landed so far.
 
-    name: str
-    frame: DataFrame
-    outputs: list[TextOutput] = field(default_factory=list)
-    # Applied to each micro-batch before writing (batch-local aggregation).
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    ``landed_at`` is the processing time of the micro-batch that brought the record.
+    """
+    rows, path = feed.withColumn("landed_at", F.current_timestamp()), f"{out_dir}/landed"
+    query = (rows.writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", f"{out_dir}/_checkpoints/landed").trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    spark = feed.sparkSession
+    if not path_exists(spark, f"{path}/_spark_metadata/0"):
+        return spark.createDataFrame([], rows.schema)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def _write_text(df: DataFrame, out: TextOutput, path: str, batch_id: int | None = None) -> None:
-    """Write one text output; with a batch id, only that batch's folders are replaced."""
-    lines = df.where(out.where) if out.where is not None else df
-    parts = []
+def write_text(rows: DataFrame, out: TextOutput, path: str) -> None:
+    """Write one text output, in the order of its rows within each file."""
+    lines = rows.where(out.where) if out.where is not None else rows
+    parts = ["hour"] if out.hourly else []
     if out.hourly:
         lines = lines.withColumn("hour", F.date_format(F.col(out.hourly), "yyyy-MM-dd--HH"))
-        parts.append("hour")
-    if batch_id is not None:
-        lines = lines.withColumn("batch", F.lit(batch_id))
-        parts.append("batch")
-    lines = lines.select(*parts, *out.order, F.col(out.line).alias("value"))
+    lines = lines.select(*parts, *out.order, out.line.alias("value"))
     if out.single_file:
         lines = lines.repartition(1)
-    # Otherwise every task writes its own part files into the folders it
-    # touches, rolling over to a new file after ROLL_RECORDS lines.
     lines = lines.sortWithinPartitions(*parts, *out.order).select(*parts, "value")
-    writer = (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", ROLL_RECORDS)
-    )
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.text(path)
-
-
-def batch_writer(
-    out_dir: str, query: str, outputs: Sequence[TextOutput],
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing rows and text outputs idempotently per batch id.
-
-    Rows go to their own ``batch=<id>`` folder; text outputs replace only the
-    ``batch=<id>`` partitions they produce (dynamic partition overwrite), so
-    replaying a batch rewrites the same files and leaves other batches alone.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows_path = f"{out_dir}/_rows/{query}/batch={batch_id}"
-        if prepare is not None:
-            batch = prepare(batch)
-        batch.write.mode("overwrite").parquet(rows_path)
-        written = batch.sparkSession.read.parquet(rows_path)
-        for out in outputs:
-            _write_text(written, out, f"{out_dir}/{out.name}", batch_id)
-
-    return write
-
-
-def start(job: StreamJob, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start one job; ``trigger`` defaults to processing everything available, then stopping."""
-    writer = (
-        job.frame.writeStream.foreachBatch(batch_writer(out_dir, job.name, job.outputs, job.prepare))
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/{job.name}")
-        .queryName(f"{job.name}-{datetime.now().strftime('%H%M%S%f')}")
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = lines.write.mode("overwrite").option("maxRecordsPerFile", ROLL_RECORDS)
+    (writer.partitionBy(*parts) if parts else writer).text(path)
 
 
-def run_to_end(jobs: Sequence[StreamJob], out_dir: str) -> list[StreamingQuery]:
-    """Run jobs side by side until the available input is consumed.
+def run_job(feed: DataFrame, report: Callable[[DataFrame], DataFrame], outputs: Sequence[TextOutput], out_dir: str) -> DataFrame:
+    """Land the available input, then write the report of all landed records; returns its rows."""
+    report(land(feed, out_dir)).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows = feed.sparkSession.read.parquet(f"{out_dir}/rows")
+    for out in outputs:
+        write_text(rows, out, f"{out_dir}/{out.name}")
+    return rows
 
-    If one query fails, the others are stopped and the failure is raised;
-    running again with the same ``out_dir`` resumes from the checkpoints.
-    """
-    queries = [start(job, out_dir) for job in jobs]
-    try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-    return queries
 
+# ---------------------------------------------------------------- jobs: (feed, out_dir) -> rows
 
-def emitted_rows(spark: SparkSession, out_dir: str, query: str) -> DataFrame:
-    """All rows a job has emitted so far, without the batch and text columns."""
-    rows = spark.read.parquet(f"{out_dir}/_rows/{query}")
-    return rows.drop("batch", "text")
 
+def cab_reports(trips: DataFrame, out_dir: str) -> DataFrame:
+    """Per report record: pickup peak totals, pickup means and driver means, each as ``key,value`` lines in one file."""
+    value = (F.when(F.col("report") == "pickup_peak", F.col("total").cast("string"))
+             .when(F.col("report") == "driver_avg", half_up_2dp("total", "count")).otherwise(F.col("value").cast("string")))
+    line = F.concat_ws(",", "group_key", value)
+    outputs = [TextOutput(name, line, F.col("report") == name, single_file=True) for name in ("pickup_peak", "pickup_avg", "driver_avg")]
+    return run_job(trips, cabs.running_reports, outputs, out_dir).select("report", "seq", "group_key", "value")
 
-def _state(fn, output: str, state: str):
-    return lambda grouped: grouped.applyInPandasWithState(fn, output, state, "append", GroupStateTimeout.NoTimeout)
 
+def cab_status(trips: DataFrame, out_dir: str) -> DataFrame:
+    """One row per cab, its latest report, whatever order reports arrive in."""
+    return run_job(trips, cabs.current_status, [], out_dir)
 
-# ---------------------------------------------------------------- cab stream
 
+def sales_rolling(sales: DataFrame, out_dir: str) -> DataFrame:
+    """Five running reports per month, one file each of ``(month,category,product,profit,1)`` lines."""
+    line = tuple_text("month", "category", "product", "profit", "unit")
+    outputs = [TextOutput(f"running_{r}", line, F.col("report") == r, single_file=True) for r in profits.ROLLING_REPORTS]
+    return run_job(sales, profits.rolling_report, outputs, out_dir)
 
-def cab_stream_jobs(trips: DataFrame) -> list[StreamJob]:
-    """Per-record pickup peaks and means and driver means, from one read of the feed.
 
-    Each report record is fanned out to a ``(kind, key)`` pair: its pickup
-    (when the pickup is a real zone) and its driver (when it carried
-    passengers).  One stateful step keyed by the pair serves all three
-    reports.
-    """
-    pax = passengers_or_zero("passengers")
-    fanned = trips.select(
-        "seq",
-        pax.alias("pax"),
-        F.explode(F.array(
-            F.struct(F.lit("pickup").alias("kind"), F.col("pickup").alias("group_key")),
-            F.struct(F.lit("driver").alias("kind"), F.col("driver").alias("group_key")),
-        )).alias("k"),
-    ).select("seq", "pax", "k.kind", "k.group_key")
-    is_pickup = (F.col("kind") == "pickup") & ~F.col("group_key").contains("null")
-    is_driver = (F.col("kind") == "driver") & (F.col("pax") > 0)
-    used = fanned.where(F.col("pax").isNotNull() & F.col("group_key").isNotNull() & (is_pickup | is_driver))
-    reports = _state(stateful.cab_step, stateful.CAB_OUTPUT, stateful.CAB_STATE)(used.groupBy("kind", "group_key"))
-    value_text = (
-        F.when(F.col("report") == "pickup_peak", F.col("total").cast("string"))
-        .when(F.col("report") == "driver_avg", half_up_2dp("total", "count"))
-        .otherwise(F.col("value").cast("string"))
-    )
-    reports = reports.withColumn("text", F.concat_ws(",", "group_key", value_text))
-    return [StreamJob("cab_reports", reports, [
-        TextOutput(name, where=F.col("report") == name) for name in ("pickup_peak", "pickup_avg", "driver_avg")
-    ])]
-
-
-def run_cab_stream(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
-    """Run the cab stream job; returns ``report, seq, group_key, value``."""
-    run_to_end(cab_stream_jobs(trips), out_dir)
-    return emitted_rows(spark, out_dir, "cab_reports").select("report", "seq", "group_key", "value")
-
-
-# ---------------------------------------------------------------- sales streams
-
-
-def _used_sales(sales: DataFrame) -> DataFrame:
-    return sales.where(F.col("month").isNotNull() & F.col("profit").isNotNull()).select(
-        "seq", "month", "category", "product", "profit"
-    )
-
-
-def sales_rolling_job(sales: DataFrame) -> StreamJob:
-    """Five running reports per month, one text folder each of ``(month,category,product,profit,1)``."""
-    rolled = _state(stateful.sales_step, stateful.SALES_OUTPUT, stateful.SALES_STATE)(
-        _used_sales(sales).groupBy("month")
-    )
-    rolled = rolled.withColumn("text", tuple_text("month", "category", "product", "profit", "unit"))
-    return StreamJob("profit_rolling", rolled, [
-        TextOutput(f"running_{r}", where=F.col("report") == r) for r in ("sum", "min", "min_by", "max", "max_by")
-    ])
-
-
-def sales_reduce_job(sales: DataFrame) -> StreamJob:
+def sales_reduce(sales: DataFrame, out_dir: str) -> DataFrame:
     """Running profit sum and line count per month, as comma-delimited lines."""
-    reduced = _state(stateful.reduce_step, stateful.REDUCE_OUTPUT, stateful.REDUCE_STATE)(
-        _used_sales(sales).groupBy("month")
-    )
-    reduced = reduced.withColumn(
-        "text", delimited_line(["month", "category", "product", "profit_sum", "row_count"], ","))
-    return StreamJob("profit_reduce", reduced, [TextOutput("running_reduce")])
-
+    line = delimited_line(["month", "category", "product", "profit_sum", "row_count"], ",")
+    return run_job(sales, profits.running_reduce, [TextOutput("running_reduce", line)], out_dir)
 
-def sales_projection_job(sales: DataFrame) -> StreamJob:
-    """Every sales line with a profit as ``month,category,product,profit,1``; stateless."""
-    rows = sales.where(F.col("profit").isNotNull()).select(
-        "seq", "month", "category", "product", "profit", F.lit(1).alias("unit")
-    )
-    text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
-                              for c in ("month", "category", "product", "profit", "unit")])
-    return StreamJob("profit_projection", rows.withColumn("text", text),
-                     [TextOutput("projection", single_file=False)])
 
+def sales_projection(sales: DataFrame, out_dir: str) -> DataFrame:
+    """Every sales line with a profit as ``month,category,product,profit,1``."""
+    line = delimited_line(["month", "category", "product", "profit", "unit"], ",")
+    return run_job(sales, profits.projection, [TextOutput("projection", line)], out_dir)
 
-# ---------------------------------------------------------------- people, readings, numbers
 
-
-def name_count_job(people: DataFrame) -> StreamJob:
+def name_counts(roster: DataFrame, out_dir: str) -> DataFrame:
     """Running first-name counts as ``first_name,count`` lines in one file."""
-    named = people.where(F.col("first_name").isNotNull()).select("seq", "first_name")
-    counted = _state(stateful.name_step, stateful.NAME_OUTPUT, stateful.NAME_STATE)(named.groupBy("first_name"))
-    counted = counted.withColumn("text", delimited_line(["first_name", "running_count"], ","))
-    return StreamJob("name_counts", counted, [TextOutput("running_name_count")])
-
-
-def block_sum_job(readings: DataFrame) -> StreamJob:
-    """Ten-reading block sums per series, written into hourly folders of rolling files.
-
-    The hour is the micro-batch's processing time, which Spark records with
-    the batch, so a replayed batch lands in the same folder.
-    """
-    kept = readings.where(F.col("reading").isNotNull()).select("seq", "series_id", "reading")
-    blocks = _state(stateful.block_step, stateful.BLOCK_OUTPUT, stateful.BLOCK_STATE)(kept.groupBy("series_id"))
-    blocks = blocks.withColumns({
-        "text": delimited_line(["series_id", "block_no", "block_sum"], ","),
-        "processed_at": F.current_timestamp(),
-    })
-    return StreamJob("block_sums", blocks, [
-        TextOutput("block_sums", order=("series_id", "block_no"), single_file=False, hourly="processed_at")
-    ])
-
-
-def parity_job(numbers: DataFrame) -> StreamJob:
-    """Route integers to ``even`` and ``odd`` folders as ``(tag,n)`` lines; stateless."""
-    kept = numbers.where(F.col("n").isNotNull())
-    tag = F.when(F.col("n") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
-    rows = kept.select("seq", tag.alias("tag"), "n").withColumn("text", tuple_text("tag", "n"))
-    return StreamJob("parity", rows, [
-        TextOutput("even", where=F.col("tag") == "even", single_file=False),
-        TextOutput("odd", where=F.col("tag") == "odd", single_file=False),
-    ])
-
-
-# ---------------------------------------------------------------- site visits
-
-
-def visit_fields(lines: DataFrame) -> DataFrame:
-    """Non-US visit lines with at least five fields, parsed; no de-duplication."""
-    parts = comma_fields("line")
-    rows = lines.select(
-        "seq",
-        "received_at",
-        "line",
-        nth_field(parts, 1).alias("user_id"),
-        nth_field(parts, 4).alias("country"),
-        nth_field(parts, 5).alias("website"),
-        F.when(F.size(parts) >= 6, signed_int(nth_field(parts, 6), "int")).alias("time_spent"),
-        F.size(parts).alias("n_fields"),
-    )
-    return rows.where((F.col("n_fields") >= 5) & (F.col("country") != visits.EXCLUDED_COUNTRY))
-
-
-def parsed_visit_stream(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Stream of non-US visit lines with at least five fields, each seq once.
-
-    A watermark on ``received_at`` (which rises with seq) bounds the
-    de-duplication state: a redelivered line carries its first arrival time,
-    so when it comes again it is behind the watermark and is dropped.
-    """
-    deduped = lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
-    return visit_fields(deduped)
-
-
-def _visit_window_outputs(with_extremes: bool) -> list[TextOutput]:
-    """Text outputs of the window job, in hourly folders of the time the lines were written."""
-    order = ("window_start", "website")
-    outputs = [
-        TextOutput("site_counts", "count_text", order=order, single_file=False, hourly="processed_at"),
-        TextOutput("avg_time", "avg_text", where=F.col("timed") > 0, order=order, single_file=False,
-                   hourly="processed_at"),
-    ]
-    if with_extremes:
-        outputs += [
-            TextOutput("window_max", "count_text", order=order, single_file=False, hourly="processed_at"),
-            TextOutput("window_min", "count_text", order=order, single_file=False, hourly="processed_at"),
-        ]
-    return outputs
-
-
-def visit_window_job(lines: DataFrame, length: str = visits.CLICK_WINDOW, delay: str = "0 seconds",
-                     outer: str | None = None) -> StreamJob:
-    """Per window of arrival time and website: visits and readable time, emitted once the window closes.
-
-    When the outer window equals the window, its maxima and minima are the
-    counts themselves and are written with them.
-    """
-    rows = parsed_visit_stream(lines, delay)
-    counts = (
-        rows.groupBy(F.window("received_at", length).alias("w"), "website")
-        .agg(F.count(F.lit(1)).alias("visits"),
-             F.sum(F.col("time_spent").cast("bigint")).alias("time_total"),
-             F.count("time_spent").alias("timed"))
-        .select(F.col("w.start").alias("window_start"), "website", "visits", "time_total", "timed")
-    )
-    same = outer is None or duration_us(outer) == duration_us(length)
-    return StreamJob("visit_windows", _with_visit_texts(counts), _visit_window_outputs(same))
-
-
-def _with_visit_texts(counts: DataFrame) -> DataFrame:
-    """Add the text lines and the processing time (the micro-batch time Spark records with the batch)."""
-    avg = F.expr("CASE WHEN timed > 0 THEN (time_total - time_total % timed) div timed END")
-    return counts.withColumns({
-        "count_text": tuple_text("website", "visits"),
-        "avg_text": tuple_text("website", avg),
-        "processed_at": F.current_timestamp(),
-    })
-
-
-def visit_distinct_lines_job(lines: DataFrame) -> StreamJob:
-    """Per non-US visit, distinct whole lines its website has received so far.
-
-    Spark's streaming de-duplication on ``(website, line)`` remembers every
-    line seen (per-entry state, incremental checkpoints) and marks the lines
-    new in each micro-batch; the per-site Python step then only orders the
-    batch's rows and keeps a running count.
-    """
-    # Redelivered copies need no separate de-duplication here: a copy's line
-    # is never fresh, and the step skips seqs it has already counted.
-    rows = visit_fields(lines).select("seq", "website", "line")
-    fresh = rows.dropDuplicates(["website", "line"]).withColumn("fresh", F.lit(True))
-    marked = rows.withColumn("fresh", F.lit(False)).unionByName(fresh)
-    counted = _state(stateful.distinct_lines_step, stateful.LINES_OUTPUT, stateful.LINES_STATE)(
-        marked.groupBy("website")
-    ).withColumns({"text": tuple_text("website", "distinct_lines"), "processed_at": F.current_timestamp()})
-    return StreamJob("visit_distinct_lines", counted,
-                     [TextOutput("distinct_lines", single_file=False, hourly="processed_at")])
-
-
-def visit_users_estimate_job(lines: DataFrame) -> StreamJob:
-    """Per non-US visit, an estimate of the distinct users its website has seen so far.
-
-    The state per website is a fixed 4 KiB HyperLogLog register array plus
-    the last seq, however many users the site has; redelivered copies are
-    skipped by seq and would not move the registers anyway.
-    """
-    rows = visit_fields(lines).select("seq", "website", "user_id")
-    estimates = _state(stateful.users_estimate_step, stateful.USERS_OUTPUT, stateful.USERS_STATE)(
-        rows.groupBy("website")
-    ).withColumns({"text": tuple_text("website", "users_estimate"), "processed_at": F.current_timestamp()})
-    return StreamJob("visit_users_estimate", estimates,
-                     [TextOutput("users_estimate", single_file=False, hourly="processed_at")])
-
-
-def flush_open_windows(
-    spark: SparkSession, batch_lines: DataFrame, out_dir: str, queries: Sequence[StreamingQuery],
-    length: str = visits.CLICK_WINDOW, with_extremes: bool = True,
-) -> None:
-    """At end of input, emit the windows the watermark had not closed yet.
-
-    Windows that end at or before the last watermark were emitted by the
-    stream.  The rest are computed from the input rows at or after
-    ``watermark - length`` and written as one final batch, skipping any
-    window already emitted, so every window appears exactly once.
-    """
-    marks = []
-    for q in queries:
-        for progress in q.recentProgress:
-            wm = (progress.get("eventTime") or {}).get("watermark")
-            if wm:
-                marks.append(wm)
-    since = max(marks) if marks else "1970-01-01T00:00:00.000Z"
-    start_us = F.unix_micros(F.to_timestamp(F.lit(since))) - F.lit(duration_us(length))
-    tail = batch_lines.where(F.unix_micros("received_at") >= start_us)
-    kept = visits.clicks(tail)
-    counts = (
-        kept.withColumn("window_start", window_start("received_at", length))
-        .groupBy("window_start", "website")
-        .agg(F.count(F.lit(1)).alias("visits"),
-             F.sum(F.col("time_spent").cast("bigint")).alias("time_total"),
-             F.count("time_spent").alias("timed"))
-    )
-    emitted = spark.read.parquet(f"{out_dir}/_rows/visit_windows").select("window_start", "website")
-    fresh = counts.join(emitted, ["window_start", "website"], "left_anti")
-    outputs = _visit_window_outputs(with_extremes)
-    batch_writer(out_dir, "visit_windows", outputs)(_with_visit_texts(fresh), _next_batch_id(queries))
-
-
-def _next_batch_id(queries: Sequence[StreamingQuery]) -> int:
-    ids = [p["batchId"] for q in queries for p in q.recentProgress]
-    return (max(ids) + 1) if ids else 0
-
-
-def run_site_visit_stream(
-    spark: SparkSession, lines: DataFrame, batch_lines: DataFrame, out_dir: str,
-    length: str = visits.CLICK_WINDOW, outer: str | None = None,
-) -> DataFrame:
-    """Run the click stream job (windowed counts, extremes, mean time, running distinct lines).
-
-    ``lines`` is the streaming feed and ``batch_lines`` the same feed read as
-    a table, used only for the end-of-input flush.  When the outer window
-    is longer than the window, maxima and minima are derived from the
-    emitted window counts once the stream ends.  Returns the window counts.
-    """
-    windows = visit_window_job(lines, length, outer=outer)
-    distinct = visit_distinct_lines_job(lines)
-    queries = run_to_end([windows, distinct], out_dir)
-    same = outer is None or duration_us(outer) == duration_us(length)
-    flush_open_windows(spark, batch_lines, out_dir, queries[:1], length, with_extremes=same)
-    counts = emitted_rows(spark, out_dir, "visit_windows").drop("processed_at")
-    if outer is not None and duration_us(outer) != duration_us(length):
-        for largest, name in ((True, "window_max"), (False, "window_min")):
-            ext = visits.outer_window_extreme(counts, "window_start", outer, ["website"], "visits", largest, "v")
-            ext = ext.withColumns({"text": tuple_text("website", "v"), "processed_at": F.current_timestamp()})
-            _write_text(ext.withColumnRenamed("outer_start", "window_start"),
-                        TextOutput(name, order=("window_start", "website"), single_file=False,
-                                   hourly="processed_at"),
-                        f"{out_dir}/{name}")
-    return counts.select("window_start", "website", "visits")
-
-
-def wall_clock_job(lines: DataFrame, length: str = "10 seconds") -> StreamJob:
-    """Non-US visits per website in tumbling windows of the machine clock.
-
-    Each row takes the window of its micro-batch's processing time (Spark
-    records that time with the batch, so a replay gets the same window).
-    Counting happens per micro-batch; a window spanning several batches has
-    one row per batch, which ``wall_clock_counts`` adds up.
-    """
-    rows = parsed_visit_stream(lines).select(
-        window_start(F.current_timestamp(), length).alias("window_start"), "website"
-    )
-
-    def count(batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("window_start", "website").agg(F.count(F.lit(1)).alias("visits"))
-        return counts.withColumn("text", tuple_text("website", "visits"))
-
-    return StreamJob("wall_clock", rows, [TextOutput("wall_clock_counts", order=("website",), single_file=False)],
-                     prepare=count)
-
+    output = TextOutput("running_name_count", delimited_line(["first_name", "running_count"], ","), single_file=True)
+    return run_job(roster, lambda rows: people.running_name_counts(rows).drop("received_at"), [output], out_dir)
 
-def wall_clock_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Total visits per processing-time window and website emitted by ``wall_clock_job``."""
-    rows = emitted_rows(spark, out_dir, "wall_clock")
-    return rows.groupBy("window_start", "website").agg(F.sum("visits").alias("visits"))
 
+def block_sums(readings: DataFrame, out_dir: str) -> DataFrame:
+    """Ten-reading block sums per series, in hourly folders of the time they were computed."""
+    report = lambda rows: series.series_blocks(rows).withColumn("processed_at", F.current_timestamp())
+    output = TextOutput("block_sums", delimited_line(["series_id", "block_no", "block_sum"], ","),
+                        order=("series_id", "block_no"), hourly="processed_at")
+    return run_job(readings, report, [output], out_dir).drop("processed_at")
 
-# ---------------------------------------------------------------- event-time windows with late side output
 
+def parity(values: DataFrame, out_dir: str) -> DataFrame:
+    """Route integers to ``even`` and ``odd`` folders as ``(tag,n)`` lines."""
+    outputs = [TextOutput(tag, tuple_text("tag", "n"), F.col("tag") == tag) for tag in ("even", "odd")]
+    return run_job(values, numbers.tag_parity, outputs, out_dir)
 
-def hourly_pickup_spec(lateness: str = "2 hours") -> event_time.EventTimeWindows:
-    """Hourly trips and passengers per pickup by report time; late reports go to the side output."""
 
-    def used(rows: DataFrame) -> DataFrame:
-        kept = rows.where(F.col("pickup").isNotNull() & ~F.col("pickup").contains("null"))
-        kept = kept.withColumn("pax", passengers_or_zero("passengers")).where(F.col("pax").isNotNull())
-        return kept.select("seq", "reported_at", "pickup", "pax")
+def site_visits(lines: DataFrame, out_dir: str, length: str = visits.CLICK_WINDOW, outer: str | None = None) -> DataFrame:
+    """Window counts per website, their maxima and minima, mean times and running distinct lines, one text output each.
 
-    return event_time.EventTimeWindows(
-        ts="reported_at", lateness=lateness, length="1 hour", keys=["pickup"], used=used,
-        aggregates=lambda: [F.count(F.lit(1)).alias("trips"), F.sum("pax").alias("passengers")],
-        side_columns=("seq", "reported_at", "cab_id", "pickup", "passengers"),
-    )
-
-
-def client_minute_spec(lateness: str = "1 hour") -> event_time.EventTimeWindows:
-    """Non-US visits per website in one-minute windows of client time; late lines go to the side output."""
+    Lines are ``(website,value)`` in hourly folders of the window or arrival.  Returns the window counts.
+    """
+    landed = land(lines, out_dir)
+    counts = visits.per_site_window(landed, length)
+    counts.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    counts = lines.sparkSession.read.parquet(f"{out_dir}/rows")
+    reports = {"site_counts": counts, "avg_time": visits.avg_time_window(landed, length),
+               "window_max": visits.site_window_extreme(landed, True, length, outer),
+               "window_min": visits.site_window_extreme(landed, False, length, outer)}
+    for name, rows in reports.items():
+        start, value = rows.columns[0], rows.columns[-1]
+        write_text(rows, TextOutput(name, tuple_text("website", value), order=(start, "website"), hourly=start), f"{out_dir}/{name}")
+    distinct = visits.running_distinct_lines(landed)
+    write_text(distinct, TextOutput("distinct_lines", tuple_text("website", "distinct_lines")), f"{out_dir}/distinct_lines")
+    return counts
+
+
+def wall_clock_visits(lines: DataFrame, out_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Non-US visits per website in tumbling windows of the machine clock at which they were first processed."""
+    def report(landed: DataFrame) -> DataFrame:
+        first = landed.groupBy("seq").agg(F.min("landed_at").alias("landed_at"))
+        rows = visits.clicks(landed).select("seq", "website").join(first, "seq")
+        return rows.groupBy(window_start("landed_at", length).alias("window_start"), "website").agg(F.count(F.lit(1)).alias("visits"))
+
+    output = TextOutput("wall_clock_counts", tuple_text("website", "visits"), order=("window_start", "website"))
+    return run_job(lines, report, [output], out_dir)
+
+
+def event_time_windows(feed: DataFrame, report: Callable[[DataFrame], tuple[DataFrame, DataFrame]], out_dir: str) -> DataFrame:
+    """Windows of event time in ``<out_dir>/rows``, and the records beyond the allowed delay in ``<out_dir>/late``."""
+    windows, late = report(land(feed, out_dir))
+    late.write.mode("overwrite").parquet(f"{out_dir}/late")
+    windows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    return feed.sparkSession.read.parquet(f"{out_dir}/rows")
 
-    def used(rows: DataFrame) -> DataFrame:
-        parts = comma_fields("line")
-        kept = rows.where((F.size(parts) >= 5) & (nth_field(parts, 4) != visits.EXCLUDED_COUNTRY))
-        return kept.select("seq", "sent_at", nth_field(parts, 5).alias("website"))
 
-    return event_time.EventTimeWindows(
-        ts="sent_at", lateness=lateness, length="1 minute", keys=["website"], used=used,
-        aggregates=lambda: [F.count(F.lit(1)).alias("visits")],
-        side_columns=("seq", "sent_at", "line"),
-    )
+# ---------------------------------------------------------------- entry points (spark, base_dir)
+# Each runs to the end of the table's feed, in ``out_dir`` if given, which resumes an earlier run there.
 
 
-# ---------------------------------------------------------------- entry points (spark, base_dir)
+def cab_stream_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    feed = stream_table(spark, base_dir, "cab_trips").select("seq", "pickup", "driver", "passengers")
+    return cab_reports(feed, out_dir or new_run_dir(spark, "cab_stream_report"))
 
 
-def cab_stream_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "cab_stream_report")
-    return run_cab_stream(spark, stream_table(spark, base_dir, "cab_trips"), out)
+def cab_current_status(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return cab_status(stream_table(spark, base_dir, "cab_trips"), out_dir or new_run_dir(spark, "cab_current_status"))
 
 
-def profit_rolling_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "profit_rolling_report")
-    run_to_end([sales_rolling_job(stream_table(spark, base_dir, "profit_records"))], out)
-    return emitted_rows(spark, out, "profit_rolling")
+def profit_rolling_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return sales_rolling(stream_table(spark, base_dir, "profit_records"), out_dir or new_run_dir(spark, "profit_rolling_report"))
 
 
-def profit_running_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "profit_running_reduce")
-    run_to_end([sales_reduce_job(stream_table(spark, base_dir, "profit_records"))], out)
-    return emitted_rows(spark, out, "profit_reduce")
+def profit_running_reduce(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return sales_reduce(stream_table(spark, base_dir, "profit_records"), out_dir or new_run_dir(spark, "profit_running_reduce"))
 
 
-def profit_projection(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "profit_projection")
-    run_to_end([sales_projection_job(stream_table(spark, base_dir, "profit_records"))], out)
-    return emitted_rows(spark, out, "profit_projection")
+def profit_projection(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return sales_projection(stream_table(spark, base_dir, "profit_records"), out_dir or new_run_dir(spark, "profit_projection"))
 
 
-def people_running_name_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "people_running_name_count")
-    run_to_end([name_count_job(stream_table(spark, base_dir, "people_roster"))], out)
-    return emitted_rows(spark, out, "name_counts")
+def people_running_name_count(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return name_counts(stream_table(spark, base_dir, "people_roster"), out_dir or new_run_dir(spark, "people_running_name_count"))
 
 
-def series_block_sum_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "series_block_sum_stream")
-    run_to_end([block_sum_job(stream_table(spark, base_dir, "series_readings"))], out)
-    return emitted_rows(spark, out, "block_sums").drop("processed_at")
+def series_block_sum_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return block_sums(stream_table(spark, base_dir, "series_readings"), out_dir or new_run_dir(spark, "series_block_sum_stream"))
 
 
-def number_parity_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "number_parity_split")
-    run_to_end([parity_job(stream_table(spark, base_dir, "signed_numbers"))], out)
-    return emitted_rows(spark, out, "parity")
+def number_parity_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return parity(stream_table(spark, base_dir, "signed_numbers"), out_dir or new_run_dir(spark, "number_parity_split"))
 
 
-def site_visit_stream_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "site_visit_stream_report")
-    return run_site_visit_stream(
-        spark, stream_table(spark, base_dir, "site_visit_lines"), visits.lines_table(spark, base_dir), out
-    )
+def site_visit_stream_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return site_visits(stream_table(spark, base_dir, "site_visit_lines"), out_dir or new_run_dir(spark, "site_visit_stream_report"))
 
 
-def visits_wall_clock_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "visits_wall_clock_window_counts")
-    run_to_end([wall_clock_job(stream_table(spark, base_dir, "site_visit_lines"))], out)
-    return wall_clock_counts(spark, out)
+def visits_wall_clock_window_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    feed = stream_table(spark, base_dir, "site_visit_lines")
+    return wall_clock_visits(feed, out_dir or new_run_dir(spark, "visits_wall_clock_window_counts"))
 
 
-def trips_event_time_window_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "trips_event_time_window_passengers")
-    feed = stream_table(spark, base_dir, "cab_trips").select("seq", "reported_at", "cab_id", "pickup", "passengers")
-    windows, _late = event_time.run(spark, feed, hourly_pickup_spec(), out)
-    return windows.select("window_start", "pickup", "trips", "passengers")
+def trips_event_time_window_passengers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    feed = stream_table(spark, base_dir, "cab_trips").select("seq", "reported_at", "pickup", "passengers")
+    return event_time_windows(feed, cabs.hourly_pickup_passengers, out_dir or new_run_dir(spark, "trips_event_time_window_passengers"))
 
 
-def visits_event_time_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "visits_event_time_window_counts")
+def visits_event_time_window_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     feed = stream_table(spark, base_dir, "site_visit_lines").select("seq", "sent_at", "line")
-    windows, _late = event_time.run(spark, feed, client_minute_spec(), out)
-    return windows.select("window_start", "website", "visits")
+    return event_time_windows(feed, visits.event_time_counts, out_dir or new_run_dir(spark, "visits_event_time_window_counts"))

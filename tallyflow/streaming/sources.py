@@ -2,19 +2,18 @@
 
 A feed is a folder that receives Parquet files over time.  The file source
 reads files in arrival order; ``max_files_per_trigger`` bounds how much one
-micro-batch takes, which bounds how many rows of one key a stateful step
-sees at once.
+micro-batch takes.
 """
 
 from __future__ import annotations
 
 import os
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyflow.session import is_folder
 from tallyflow.sources.tables import parse_delimited
 
 
@@ -40,13 +39,11 @@ def stream_table(
     """Stream the table ``<base_dir>/<name>.parquet``.
 
     A single file is streamed through a file-name filter on ``base_dir``; a
-    folder of part files (checked on the local file system) is streamed as
-    the folder.  For feeds on remote storage, call ``stream_feed`` with the
-    feed's folder.
+    folder of part files is streamed as the folder, on any file system.
     """
     path = os.path.join(base_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return stream_feed(spark, path, schema, None, max_files_per_trigger)
     return stream_feed(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
 

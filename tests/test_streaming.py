@@ -1,185 +1,97 @@
-"""Stream jobs equal their batch forms, across a stop and restart, with redelivered copies.
+"""Stream jobs equal their batch forms, whatever order files arrive in.
 
-A feed table is cut into three files by seq range.  The job first runs over
-two files, one micro-batch per file, and stops; then the third file arrives
-(repeating every seventh record of the first file, as a redelivery would)
-and the job resumes from its checkpoint.
+A feed is cut into three files that arrive last part first.  The job runs over
+two of them and stops; then the third arrives, together with copies of records
+delivered before, and the job resumes.
 """
 
 from __future__ import annotations
 
-import time
 from pathlib import Path
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.plans import cabs, people, profits, series, visits
+from tallyflow.plans import cabs, numbers, people, profits, series, visits
 from tallyflow.streaming import jobs
-from tallyflow.streaming.sources import stream_feed
-
-
-def _parts(src: Path, parts: int = 3, redeliver: bool = True) -> tuple[pa.Schema, list[pd.DataFrame]]:
-    table = pq.read_table(src)
-    df = table.to_pandas().sort_values("seq", kind="stable").drop_duplicates("seq").reset_index(drop=True)
-    bounds = [round(i * len(df) / parts) for i in range(parts + 1)]
-    chunks = [df.iloc[bounds[i]:bounds[i + 1]] for i in range(parts)]
-    if redeliver:
-        copies = chunks[0][chunks[0]["seq"] % 7 == 0]
-        chunks[-1] = pd.concat([chunks[-1], copies])
-    return table.schema, chunks
-
-
-def _deliver(folder: Path, schema: pa.Schema, chunk: pd.DataFrame, i: int) -> None:
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pandas(chunk, schema=schema, preserve_index=False), folder / f"part-{i}.parquet")
-    time.sleep(0.05)
-
-
-def _run_in_two_goes(spark, data_root, table, make_jobs, tmp_path):
-    """Deliver two files, run to the end, deliver the last file, run again; return the out folder."""
-    schema, chunks = _parts(data_root / "sf0.001" / f"{table}.parquet")
-    feed, out = tmp_path / "feed", str(tmp_path / "out")
-    spark_schema = spark.read.parquet(str(data_root / "sf0.001" / f"{table}.parquet")).schema
-    for i in range(2):
-        _deliver(feed, schema, chunks[i], i)
-    jobs.run_to_end(make_jobs(stream_feed(spark, str(feed), spark_schema, max_files_per_trigger=1)), out)
-    _deliver(feed, schema, chunks[2], 2)
-    jobs.run_to_end(make_jobs(stream_feed(spark, str(feed), spark_schema, max_files_per_trigger=1)), out)
-    return out
-
-
-def _bag(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
-
-
-def test_sales_streams_resume_without_loss_or_repeats(spark, data_root, tmp_path):
-    out = _run_in_two_goes(
-        spark, data_root, "profit_records",
-        lambda s: [jobs.sales_rolling_job(s), jobs.sales_reduce_job(s)], tmp_path,
-    )
-    batch_input = spark.read.parquet(str(data_root / "sf0.001" / "profit_records.parquet"))
-    cols = ["report", "seq", "month", "category", "product", "profit", "unit"]
-    got = jobs.emitted_rows(spark, out, "profit_rolling")
-    assert got.groupBy("report", "seq").count().where("count > 1").count() == 0
-    assert _bag(got, cols) == _bag(profits.rolling_report(batch_input), cols)
-    cols = ["seq", "month", "category", "product", "profit_sum", "row_count"]
-    assert _bag(jobs.emitted_rows(spark, out, "profit_reduce"), cols) == _bag(profits.running_reduce(batch_input), cols)
-    texts = spark.read.text(f"{out}/running_max_by").count()
-    assert texts == batch_input.where("month is not null and profit is not null").count()
-
-
-def test_cab_stream_drops_redelivered_reports(spark, data_root, tmp_path):
-    out = _run_in_two_goes(spark, data_root, "cab_trips", jobs.cab_stream_jobs, tmp_path)
-    got = jobs.emitted_rows(spark, out, "cab_reports")
-    trips = spark.read.parquet(str(data_root / "sf0.001" / "cab_trips.parquet"))
-    peak = cabs.running_peak_by_pickup(trips).select(F.lit("pickup_peak").alias("report"), "seq",
-                                                     F.col("peak_total").cast("double").alias("value"))
-    avg = cabs.running_avg_by_pickup(trips).select(F.lit("pickup_avg").alias("report"), "seq",
-                                                   F.col("running_avg").alias("value"))
-    cols = ["report", "seq", "value"]
-    assert _bag(got.where("report <> 'driver_avg'"), cols) == _bag(peak.unionByName(avg), cols)
-    drivers = {r.seq: r.running_avg for r in cabs.running_avg_by_driver(trips).collect()}
-    lines = spark.read.text(f"{out}/driver_avg").collect()
-    assert len(lines) == len(drivers)
-    assert sorted(line.value.rsplit(",", 1)[1] for line in lines) == sorted(drivers.values())
-
-
-def test_block_sums_keep_state_across_batches(spark, data_root, tmp_path):
-    out = _run_in_two_goes(spark, data_root, "series_readings", lambda s: [jobs.block_sum_job(s)], tmp_path)
-    readings = spark.read.parquet(str(data_root / "sf0.001" / "series_readings.parquet"))
-    cols = ["series_id", "block_no", "block_sum"]
-    assert _bag(jobs.emitted_rows(spark, out, "block_sums"), cols) == _bag(series.series_blocks(readings), cols)
-    assert list(Path(out, "block_sums").glob("hour=*"))
-
-
-def test_name_count_stream(spark, data_root, tmp_path):
-    out = _run_in_two_goes(spark, data_root, "people_roster", lambda s: [jobs.name_count_job(s)], tmp_path)
-    roster = spark.read.parquet(str(data_root / "sf0.001" / "people_roster.parquet"))
-    cols = ["seq", "first_name", "running_count"]
-    assert _bag(jobs.emitted_rows(spark, out, "name_counts"), cols) == _bag(people.running_name_counts(roster), cols)
-
-
-@pytest.mark.parametrize("length", ["5 milliseconds", "1 hour"])
-def test_visit_windows_emit_every_window_once(spark, data_root, tmp_path, length):
-    schema, chunks = _parts(data_root / "sf0.001" / "site_visit_lines.parquet")
-    feed, out = tmp_path / "feed", str(tmp_path / "out")
-    for i, chunk in enumerate(chunks):
-        _deliver(feed, schema, chunk, i)
-    spark_schema = spark.read.parquet(str(data_root / "sf0.001" / "site_visit_lines.parquet")).schema
-    lines = stream_feed(spark, str(feed), spark_schema, max_files_per_trigger=1)
-    batch_lines = spark.read.parquet(str(data_root / "sf0.001" / "site_visit_lines.parquet"))
-    got = jobs.run_site_visit_stream(spark, lines, batch_lines, out, length=length)
-    cols = ["window_start", "website", "visits"]
-    assert got.groupBy("window_start", "website").count().where("count > 1").count() == 0
-    assert _bag(got, cols) == _bag(visits.per_site_window(batch_lines, length), cols)
-    distinct = jobs.emitted_rows(spark, out, "visit_distinct_lines")
-    cols = ["seq", "website", "distinct_lines"]
-    assert _bag(distinct, cols) == _bag(visits.running_distinct_lines(batch_lines), cols)
-
-
-@pytest.mark.parametrize("table", ["cab_trips", "site_visit_lines"])
-def test_event_time_windows_and_late_rows_across_restart(spark, data_root, table, tmp_path):
-    from tallyflow.streaming import event_time
-
-    src = data_root / "sf0.001" / f"{table}.parquet"
-    schema, chunks = _parts(src)
-    feed, out = tmp_path / "feed", str(tmp_path / "out")
-    spark_schema = spark.read.parquet(str(src)).schema
-    if table == "cab_trips":
-        spec, cols = jobs.hourly_pickup_spec(), ["seq", "reported_at", "cab_id", "pickup", "passengers"]
-        keys = ["window_start", "pickup", "trips", "passengers"]
-    else:
-        spec, cols = jobs.client_minute_spec(), ["seq", "sent_at", "line"]
-        keys = ["window_start", "website", "visits"]
-    for i in range(2):
-        _deliver(feed, schema, chunks[i], i)
-
-    def feed_stream():
-        return stream_feed(spark, str(feed), spark_schema, max_files_per_trigger=1).select(*cols)
-
-    event_time.run(spark, feed_stream(), spec, out, flush_at_end=False)
-    _deliver(feed, schema, chunks[2], 2)
-    windows, late = event_time.run(spark, feed_stream(), spec, out)
-
-    whole = spark.read.parquet(str(src))
-    if table == "cab_trips":
-        want_windows, want_late = cabs.hourly_pickup_passengers(whole)
-    else:
-        want_windows, want_late = visits.event_time_counts(whole)
-    assert windows.groupBy(*keys[:2]).count().where("count > 1").count() == 0
-    assert _bag(windows, keys) == _bag(want_windows, keys)
-    assert _bag(late, ["seq"]) == _bag(want_late, ["seq"])
-    assert late.count() > 0
-
-
-def test_wall_clock_windows_count_every_line_once(spark, data_root, tmp_path):
-    schema, chunks = _parts(data_root / "sf0.001" / "site_visit_lines.parquet")
-    feed, out = tmp_path / "feed", str(tmp_path / "out")
-    for i, chunk in enumerate(chunks):
-        _deliver(feed, schema, chunk, i)
-    spark_schema = spark.read.parquet(str(data_root / "sf0.001" / "site_visit_lines.parquet")).schema
-    lines = stream_feed(spark, str(feed), spark_schema, max_files_per_trigger=1)
-    jobs.run_to_end([jobs.wall_clock_job(lines, "10 seconds")], out)
-    counts = jobs.wall_clock_counts(spark, out)
-    batch_lines = spark.read.parquet(str(data_root / "sf0.001" / "site_visit_lines.parquet"))
-    want = {r.website: r.visits for r in visits.clicks(batch_lines).groupBy("website").count()
-            .withColumnRenamed("count", "visits").collect()}
-    got = {r.website: r.visits for r in counts.groupBy("website").agg(F.sum("visits").alias("visits")).collect()}
-    assert got == want
-    assert all(r.window_start.timestamp() % 10 == 0 for r in counts.select("window_start").distinct().collect())
-
-
-def test_user_estimate_stream_stays_within_bounds(spark, data_root, tmp_path):
-    out = _run_in_two_goes(spark, data_root, "site_visit_lines", lambda s: [jobs.visit_users_estimate_job(s)],
-                           tmp_path)
-    lines = spark.read.parquet(str(data_root / "sf0.001" / "site_visit_lines.parquet"))
-    exact = {r.seq: r.distinct_users for r in visits.running_distinct_users(lines).collect()}
-    got = {r.seq: r.users_estimate for r in jobs.emitted_rows(spark, out, "visit_users_estimate").collect()}
-    assert set(got) == set(exact)
-    close = sum(abs(got[k] - v) <= max(1, 0.05 * v) for k, v in exact.items())
-    assert close >= 0.95 * len(exact)
-    assert all(abs(got[k] - v) <= max(2, 0.15 * v) for k, v in exact.items())
+from tallyflow.streaming.sources import stream_feed, stream_table
+
+
+def _deliver(feed: Path, name: str, table: pa.Table) -> None:
+    feed.mkdir(exist_ok=True)
+    pq.write_table(table, feed / f"{name}.parquet")
+
+
+JOBS = [
+    ("cab_trips", jobs.cab_reports, lambda t: cabs.running_reports(t).select("report", "seq", "group_key", "value"), ["pickup_peak", "pickup_avg", "driver_avg"]),
+    ("profit_records", jobs.sales_rolling, profits.rolling_report, ["running_sum", "running_min", "running_min_by", "running_max", "running_max_by"]),
+    ("profit_records", jobs.sales_reduce, profits.running_reduce, ["running_reduce"]),
+    ("people_roster", jobs.name_counts, lambda t: people.running_name_counts(t).drop("received_at"), ["running_name_count"]),
+    ("series_readings", jobs.block_sums, series.series_blocks, ["block_sums"]),
+    ("signed_numbers", jobs.parity, numbers.tag_parity, ["even", "odd"]),
+    ("site_visit_lines", jobs.site_visits, visits.per_site_window, ["site_counts"]),
+]
+
+
+@pytest.mark.parametrize("table, job, batch, outputs", JOBS, ids=[j[1].__name__ for j in JOBS])
+def test_files_in_any_order_across_a_restart(spark, data_root, tmp_path, table, job, batch, outputs):
+    source = pq.read_table(data_root / "sf0.001" / f"{table}.parquet").slice(0, 1500)
+    whole, feed, out = tmp_path / "whole.parquet", tmp_path / "feed", str(tmp_path / "out")
+    pq.write_table(source, whole)
+    expected = batch(spark.read.parquet(str(whole)))
+    copies = table in ("cab_trips", "site_visit_lines")
+    _deliver(feed, "a", source.slice(1000))
+    _deliver(feed, "b", source.slice(500, 500))
+    stream = stream_feed(spark, str(feed), spark.read.parquet(str(whole)).schema, max_files_per_trigger=1)
+    job(stream, out)
+    _deliver(feed, "c", pa.concat_tables([source.slice(0, 500), source.slice(900, 200)]) if copies else source.slice(0, 500))
+    rows = job(stream, out)
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(map(tuple, expected.select(*rows.columns).collect()), key=str)
+    assert sum(spark.read.text(f"{out}/{name}").count() for name in outputs) == rows.count()
+
+
+def test_visits_at_one_instant_are_all_counted(spark, tmp_path):
+    # Click lines made up for the test; four of five arrive at the same instant, in files of their own.
+    lines = spark.createDataFrame([(i, f"2026-05-01 00:00:0{i // 4}", f"u{i},n,1.1.1.1,DE,a.example,5") for i in range(5)], "seq bigint, at string, line string")
+    lines = lines.select("seq", F.to_timestamp("at").alias("received_at"), "line")
+    for i in range(5):
+        lines.where(F.col("seq") == i).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+    feed = stream_feed(spark, f"{tmp_path}/feed", lines.schema, max_files_per_trigger=1)
+    assert sum(r.visits for r in jobs.site_visits(feed, f"{tmp_path}/windows", "1 second").collect()) == 5
+    assert sum(r.visits for r in jobs.wall_clock_visits(feed, f"{tmp_path}/clock").collect()) == 5
+
+
+def test_tables_as_folders_by_uri_and_empty_feeds(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 4), (2, 5), (3, None)], "seq bigint, n int")
+    rows.repartition(2).write.parquet(f"{tmp_path}/full/signed_numbers.parquet")
+    rows.limit(0).write.parquet(f"{tmp_path}/empty/signed_numbers.parquet")
+    assert jobs.number_parity_split(spark, f"file://{tmp_path}/full").count() == 2
+    assert jobs.parity(stream_table(spark, f"file://{tmp_path}/empty", "signed_numbers"), f"{tmp_path}/out").count() == 0
+
+
+def test_registered_jobs_resume(spark, tmp_path):
+    folder = f"{tmp_path}/feeds/signed_numbers.parquet"
+    for n in (1, 2):
+        spark.createDataFrame([(n, n)], "seq bigint, n int").write.mode("append").parquet(folder)
+        assert jobs.number_parity_split(spark, f"{tmp_path}/feeds", f"{tmp_path}/out").count() == n
+
+
+def test_top_destination_is_one_line(spark, tmp_path):
+    trip = ("id_1", "p", "Saloon", "Ann", "yes", "Zone 1", "Zone 2", "3")
+    names = ["cab_id", "plate", "cab_type", "driver", "ongoing", "pickup", "destination", "passengers"]
+    spark.createDataFrame([(1, None, *trip), (2, None, *trip)], "seq bigint, reported_at timestamp, " + ", ".join(f"{n} string" for n in names)).write.parquet(f"{tmp_path}/cab_trips.parquet")
+    cabs.trips_top_destination(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [r.value for r in spark.read.text(f"{tmp_path}/out/top_destination").collect()] == ["(Zone 2,6)"]
+
+
+def test_latest_report_per_cab_and_busiest_hour(spark, data_root):
+    trips = [("a", 1, 5, "x"), ("a", 2, 3, "late"), ("a", 3, 5, None), ("b", 4, None, "y")]
+    rows = spark.createDataFrame(trips, "cab_id string, seq bigint, t int, plate string").withColumn("reported_at", F.timestamp_seconds("t"))
+    rows = rows.withColumns({c: F.lit("v") for c in ("cab_type", "driver", "ongoing", "pickup", "destination", "passengers")})
+    assert [(r.cab_id, r.seq, r.plate) for r in cabs.current_status(rows).collect()] == [("a", 3, None)]
+    # Click lines made up for the test: one visit at 1:00, two at 2:00, two at 5:00.
+    lines = spark.createDataFrame([(i, h * 3600 + i, "u,n,i,DE,a.example,1") for i, h in enumerate([1, 2, 2, 5, 5])], "seq bigint, t int, line string")
+    best = visits.busiest_inner_window(lines.select("seq", F.timestamp_seconds("t").alias("received_at"), "line")).collect()
+    assert [(r.max_visits, r.busiest_start.hour, r.outer_start.hour) for r in best] == [(2, 2, 0)]
