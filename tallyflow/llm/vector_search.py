@@ -4,7 +4,9 @@ Both halves of a vector are quantised on their own, so a few centroids per
 half make a fine grid of cells.  A query visits cells in the order of its
 summed products with the two centroids, which a heap yields one at a time,
 until they hold the share of all vectors that the wanted recall takes; the
-vectors found there are ranked by their exact products.
+vectors found there are ranked by their exact products.  The sample that the
+index was fitted on gives each query a floor, the last place among sampled
+vectors in the cells it visits, and no cell returns vectors below that.
 """
 
 from __future__ import annotations
@@ -30,17 +32,32 @@ RECALL = 0.98
 
 @dataclass
 class MultiIndex:
-    """Centroids of both halves, and the share of all vectors that a query must visit."""
+    """Centroids of both halves, the share of all vectors that a query must visit, and the sample with its ids."""
 
     first: np.ndarray
     second: np.ndarray
     share: float
+    sample: np.ndarray
+    sample_ids: np.ndarray
+    sample_cells: np.ndarray
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector: its nearest centroid in either half."""
         half = self.first.shape[1]
         return _nearest(vectors[:, :half], self.first) * len(self.second) + _nearest(vectors[:, half:], self.second)
 
+    def floors(self, ids: np.ndarray, queries: np.ndarray, visits: list[list[int]], count: int) -> np.ndarray:
+        """A score that ``count`` vectors in the visited cells are known to reach, less a margin for rounding."""
+        if len(self.sample) < count:
+            return np.full(len(ids), -np.inf)
+        seen = np.zeros((len(ids), len(self.first) * len(self.second)), bool)
+        for row, cells in zip(seen, visits):
+            row[cells] = True
+        scores = queries @ self.sample.T
+        scores[(ids[:, None] == self.sample_ids) | ~seen[:, self.sample_cells]] = -np.inf
+        last = np.partition(scores, -count, 1)[:, -count]
+        return last - 1e-9 * (1 + np.abs(last))
+
     def visits(self, query: np.ndarray, sizes: np.ndarray, wanted: float) -> list[int]:
         """Cells by falling summed product until they hold ``wanted`` vectors."""
         half = self.first.shape[1]
@@ -83,8 +100,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, id_col
         return spark.createDataFrame([], result)
     rows = rows.filter(F.size("vector") == lengths["size"])
     total = lengths["count"]
-    sample = rows.select("vector", F.xxhash64("id").alias("h")).orderBy("h").limit(SAMPLE_VECTORS).select("vector").toArrow()
-    index = spark.sparkContext.broadcast(fit_index(_matrix(sample.column(0).combine_chunks()), total, count, recall))
+    sample = rows.select("id", "vector", F.xxhash64("id").alias("h")).orderBy("h").limit(SAMPLE_VECTORS).select("id", "vector").toArrow()
+    index = spark.sparkContext.broadcast(fit_index(sample.column("id").to_numpy(), _matrix(sample.column("vector").combine_chunks()), total, count, recall))
     celled = rows.select("id", "vector").mapInArrow(lambda b: _with_cells(b, index.value), "id bigint, vector array<double>, cell int")
     cells = len(index.value.first) * len(index.value.second)
     sizes = np.zeros(cells, np.int64)
@@ -94,29 +111,29 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, id_col
     # Both sides of a cell are cut into blocks of bounded size, and every pair of blocks meets in one group.
     query_blocks = -(-asked.count() // BLOCK_ROWS)
     dealt = np.maximum(-(-sizes // BLOCK_ROWS), 1)
-    visits = asked.mapInArrow(lambda b: _with_visits(b, index.value, sizes, dealt, count), "id bigint, vector array<double>, cell int, block int")
-    visits = visits.select("cell", "block", F.pmod(F.xxhash64("id"), F.lit(max(query_blocks, 1))).cast("int").alias("part"), "id", "vector", F.lit(True).alias("asks"))
+    visits = asked.mapInArrow(lambda b: _with_visits(b, index.value, sizes, dealt, count), "id bigint, vector array<double>, floor double, cell int, block int")
+    visits = visits.select("cell", "block", F.pmod(F.xxhash64("id"), F.lit(max(query_blocks, 1))).cast("int").alias("part"), "id", "vector", "floor")
     table = spark.createDataFrame(list(enumerate(dealt.tolist())), "cell int, blocks int")
     celled, blocks = celled.join(F.broadcast(table), "cell"), F.col("blocks")
     stored = celled.select("cell", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
-                           F.explode(F.sequence(F.lit(0), F.lit(max(query_blocks, 1) - 1))).alias("part"), "id", "vector", F.lit(False).alias("asks"))
+                           F.explode(F.sequence(F.lit(0), F.lit(max(query_blocks, 1) - 1))).alias("part"), "id", "vector", F.lit(None).cast("double").alias("floor"))
     group = F.xxhash64("cell", "block", "part")
-    met = visits.union(stored).select(group.alias("grp"), "id", "vector", "asks").repartition("grp").sortWithinPartitions("grp")
+    met = visits.union(stored).select(group.alias("grp"), "id", "vector", "floor").repartition("grp").sortWithinPartitions("grp")
     found = met.mapInArrow(lambda b: _ranked(b, count), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def fit_index(sample: np.ndarray, total: int, count: int, recall: float) -> MultiIndex:
+def fit_index(ids: np.ndarray, sample: np.ndarray, total: int, count: int, recall: float) -> MultiIndex:
     """Centroids of a sample, and the share to visit at which sample queries find their neighbours in the sample.
 
     Neighbours in the whole table are nearer than those in a sample, so the share errs on the safe side.
     """
     half, rng = sample.shape[1] // 2, np.random.default_rng(5)
     number = int(np.clip(round((total / CELL_VECTORS) ** 0.5), 1, min(MOST_CENTROIDS, len(sample))))
-    index = MultiIndex(_centroids(sample[:, :half], number, rng), _centroids(sample[:, half:], number, rng), 1.0)
-    cells = index.cells(sample)
+    index = MultiIndex(_centroids(sample[:, :half], number, rng), _centroids(sample[:, half:], number, rng), 1.0, sample, ids, ids)
+    cells = index.sample_cells = index.cells(sample)
     sizes = np.bincount(cells, minlength=number * len(index.second))
     needed = []
     for i in rng.permutation(len(sample))[:300]:
@@ -157,23 +174,26 @@ def _with_cells(batches: Iterable[pa.RecordBatch], index: MultiIndex) -> Iterato
 
 
 def _with_visits(batches: Iterable[pa.RecordBatch], index: MultiIndex, sizes: np.ndarray, blocks: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
-    """Each query once for every block of every cell that it visits."""
+    """Each query, with its floor, once for every block of every cell that it visits."""
     for batch in batches:
         for start in range(0, batch.num_rows, 100):
             rows = batch.slice(start, 100)
-            visits = [index.visits(q, sizes, max(index.share * sizes.sum(), count + 1)) for q in _matrix(rows.column(1))]
+            queries = _matrix(rows.column(1))
+            visits = [index.visits(q, sizes, max(index.share * sizes.sum(), count + 1)) for q in queries]
+            floors = index.floors(rows.column(0).to_numpy(), queries, visits, count)
             cells = np.concatenate(visits).astype(np.int32)
             row = np.repeat(np.arange(len(visits)), [len(v) for v in visits])
             times = blocks[cells]
             block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(np.repeat(row, times))) for c in rows.columns),
-                                              pa.array(np.repeat(cells, times)), pa.array(block.astype(np.int32))], ["id", "vector", "cell", "block"])
+            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(np.repeat(row, times))) for c in (*rows.columns, pa.array(floors))),
+                                              pa.array(np.repeat(cells, times)), pa.array(block.astype(np.int32))], ["id", "vector", "floor", "cell", "block"])
 
 
 def _ranked(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """The nearest vectors of each query within each group."""
     for table in whole_groups(batches, "grp"):
-        ids, asks = table.column("id").to_numpy(), table.column("asks").to_numpy()
+        ids, floors = table.column("id").to_numpy(), table.column("floor").to_numpy()
+        asks = ~np.isnan(floors)
         vectors = _matrix(table.column("vector").combine_chunks())
         bounds = group_bounds(table.column("grp").to_numpy())
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -185,7 +205,8 @@ def _ranked(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.Record
             rough[ids[asked][:, None] == ids[stored]] = -np.inf
             # Candidates within rounding of the last place are ranked by products that are summed alike for all.
             last = np.partition(rough, -count, 1)[:, -count] if len(stored) > count else np.full(len(asked), -np.inf)
-            query, other = np.nonzero((rough >= (last - 1e-9 * (1 + np.abs(last)))[:, None]) & (rough > -np.inf))
+            last = np.maximum(last - 1e-9 * (1 + np.abs(last)), floors[asked])
+            query, other = np.nonzero((rough >= last[:, None]) & (rough > -np.inf))
             scores = (vectors[asked[query]] * vectors[stored[other]]).sum(1)
             order = np.lexsort((ids[stored[other]], -scores, query))
             query, other, scores = query[order], other[order], scores[order]
