@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,6 +64,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared folder; the shuffle files behind them go at once."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    with _shuffles_removed(rows.sparkSession):
+        return rows.checkpoint()
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written as Parquet and read again; the shuffle files behind them go at once."""
+    with _shuffles_removed(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of a query when it ends, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -78,6 +106,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path, lambda fs, p: fs.getFileStatus(p).isDirectory())
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table; ``path`` must lie in a folder that :func:`new_run_dir` gave to this run."""
+    _file_system(spark, path, lambda fs, p: fs.delete(p, True))
+
+
 def _file_system(spark: SparkSession, path: str, ask):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return ask(location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location)
