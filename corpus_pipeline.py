@@ -17,7 +17,7 @@ from tallyflow.llm.near_dedup import near_duplicates
 from tallyflow.llm.packing import pack_documents
 from tallyflow.llm.repeats import without_repeats
 from tallyflow.llm.toxicity import fit_document_toxicity, without_toxic
-from tallyflow.session import new_run_dir
+from tallyflow.session import new_run_dir, written
 from tallyflow.sources.tables import read_table
 
 
@@ -65,7 +65,5 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the documents table, each result written to the shared folder and read again."""
     folder, docs = new_run_dir(spark, "corpus"), read_table(spark, base_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, base_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = written(stage(spark, docs, base_dir), f"{folder}/{number}")
     return docs

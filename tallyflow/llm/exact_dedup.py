@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.session import ensure_checkpoint_dir
+from tallyflow.session import checkpointed
 from tallyflow.sources.tables import read_table
 
 SLOTS = 4096
@@ -30,9 +30,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty.  Rows that repeat both text and id can't be told apart and share
     one mark; a null id stays only where its text has no other id.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    digests = docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest")).checkpoint()
+    digests = checkpointed(docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest")))
     frequent = frequent_digests(digests, digests.count())
     winners = (digests.join(F.broadcast(frequent), "digest").groupBy("digest")
                .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"), F.lit(True).alias("frequent")))

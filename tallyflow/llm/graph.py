@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.session import ensure_checkpoint_dir
+from tallyflow.session import checkpointed
 
 ROWS_PER_TASK = 100_000
 
@@ -20,9 +20,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     gathered in one task and a lost executor costs one step at most.
     Links with a null end and links of a node to itself are ignored.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     links = links.select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v")).filter("u < v").distinct()
-    links = links.checkpoint()
+    links = checkpointed(links)
     before = None
     while (now := _state(links)) != before:
         before = now
@@ -34,7 +33,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         down = large.filter("u < v").distinct().select(F.col("v").alias("u"), F.col("u").alias("v"))
         small = _towards_smallest(down).select(F.col("m").alias("u"), "v")
         tops = down.groupBy("u").agg(F.min("v").alias("m")).select(F.col("m").alias("u"), F.col("u").alias("v"))
-        links = small.union(tops).filter("u < v").coalesce(tasks).distinct().coalesce(tasks).checkpoint()
+        links = checkpointed(small.union(tops).filter("u < v").coalesce(tasks).distinct().coalesce(tasks))
     members = links.select(F.col("v").alias("node"), F.col("u").alias("component"))
     roots = links.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     return members.union(roots)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyflow.llm.batches import group_bounds, text_slices, whole_groups
 from tallyflow.llm.graph import connected_components
 from tallyflow.llm.text_hashes import mix, shingle_sets
-from tallyflow.session import ensure_checkpoint_dir
+from tallyflow.session import checkpointed
 from tallyflow.sources.tables import read_table
 
 TREES = 12
@@ -47,13 +47,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     """
     if percent < 85:
         raise ValueError("similarities under 85 percent need a wider signature test")
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    marks = texts.mapInArrow(_signatures, "id bigint, n bigint, f1 bigint, f2 bigint, path array<bigint>, sig binary").checkpoint()
+    marks = checkpointed(texts.mapInArrow(_signatures, "id bigint, n bigint, f1 bigint, f2 bigint, path array<bigint>, sig binary"))
     # Equal sets are one class, which its smallest id stands for.
-    classes = (marks.filter("n > 0 and id is not null").groupBy("f1", "f2")
-               .agg(F.min_by(F.struct("path", "sig", "n"), "id").alias("m"), F.min("id").alias("id"))
-               .select("id", "m.path", "m.sig", "m.n").checkpoint())
+    classes = checkpointed(marks.filter("n > 0 and id is not null").groupBy("f1", "f2")
+                           .agg(F.min_by(F.struct("path", "sig", "n"), "id").alias("m"), F.min("id").alias("id"))
+                           .select("id", "m.path", "m.sig", "m.n"))
     clusters = connected_components(_similar_signatures(classes))
     links = _confirmed(texts, classes, clusters, percent)
     joined = connected_components(links)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import string_bytes, text_slices, whole_groups
 from tallyflow.llm.text_hashes import prefix_sums, span_hash
-from tallyflow.session import new_run_dir
+from tallyflow.session import new_run_dir, remove_written, written
 from tallyflow.sources.tables import read_table
 
 LENGTH = 200
@@ -59,18 +59,18 @@ def _with_runs(texts: DataFrame) -> DataFrame:
     """The rows with ``runs``, their passages that start elsewhere too as ``start, n``.
 
     ``texts`` has the columns ``id`` and ``text`` first.  Blocks are written to
-    the shared checkpoint folder, as several steps read them.  Texts are
+    the shared checkpoint folder, as several steps read them, and most go once
+    those with a shared anchor are known.  Texts are
     shuffled by id once, for fetching blocks and for the result alike.
     """
     spark, folder = texts.sparkSession, new_run_dir(texts.sparkSession, "repeats")
     known = texts.filter("id is not null")
-    (known.select("id", "text").filter(f"octet_length(text) >= {LENGTH}")
-     .mapInArrow(_blocks, "anchor bigint, block bigint, id bigint, start int, n int").write.parquet(f"{folder}/blocks"))
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    own = blocks.filter("anchor is null").select("id", "start", "n")
+    blocks = written(known.select("id", "text").filter(f"octet_length(text) >= {LENGTH}")
+                     .mapInArrow(_blocks, "anchor bigint, block bigint, id bigint, start int, n int"), f"{folder}/blocks")
     again = blocks.filter("anchor is not null").groupBy("anchor").agg(F.count("*").alias("seen")).filter("seen > 1").select("anchor")
-    blocks.join(again, "anchor").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    found = written(blocks.join(again, "anchor").union(blocks.filter("anchor is null")), f"{folder}/found")
+    remove_written(spark, f"{folder}/blocks")
+    own, shared = found.filter("anchor is null").select("id", "start", "n"), found.filter("anchor is not null")
     kinds = shared.groupBy("anchor", "block").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "n")).alias("at"))
     whole = shared.join(kinds.filter("copies > 1").select("anchor", "block"), ["anchor", "block"]).select("id", "start", "n")
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
