@@ -242,6 +242,7 @@ def running(
     order: Sequence[str] | str,
     aggs: Sequence[RunningAgg],
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    copies: bool = False,
 ) -> DataFrame:
     """Add one column per running aggregate, named after the aggregate.
 
@@ -256,6 +257,9 @@ def running(
     window folds them into per-bucket prefixes, the prefixes join the rows
     on ``(keys, bucket)``, and the in-bucket window reuses that join's
     partitioning.  The rows are shuffled once.
+
+    With ``copies``, rows equal in all columns count once.  Copies share key
+    and bucket, so they meet in the scan's own shuffle and need no other.
     """
     order = [order] if isinstance(order, str) else list(order)
     keys = list(keys)
@@ -269,6 +273,8 @@ def running(
     # the input's exchanges instead of computing the input twice.
     for c in [*keys, _B]:
         rows = rows.where(F.col(c).isNotNull())
+    if copies:
+        rows = rows.repartition(*keys, _B).distinct()
     for agg in aggs:
         rows = rows.withColumns(agg.row_columns(order))
 

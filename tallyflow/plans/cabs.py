@@ -200,32 +200,33 @@ def typed_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- per-record reports
 
 
-def _zone_rows(trips: DataFrame, zone: str, *extra: str) -> DataFrame:
-    """Reports with a real zone (no lower-case ``null`` in it) and a per-record passenger count."""
-    rows = once_per_seq(trips.where(F.col(zone).isNotNull() & ~F.col(zone).contains("null")),
-                        [zone, *extra, "passengers"])
-    return rows.withColumn("pax", passengers_or_zero("passengers")).where(F.col("pax").isNotNull())
+def _zone_rows(trips: DataFrame, zone: str) -> DataFrame:
+    """``seq``, zone and per-record passenger count ``pax`` of reports with a real zone (no lower-case ``null`` in it).
+
+    Redelivered copies are still there; the running scan collapses them.
+    """
+    rows = trips.where(F.col(zone).isNotNull() & ~F.col(zone).contains("null"))
+    return rows.select("seq", zone, passengers_or_zero("passengers").alias("pax")).where(F.col("pax").isNotNull())
 
 
 def running_peak_by_pickup(trips: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """For each report, the highest running passenger total its pickup has reached so far."""
     rows = _zone_rows(trips, "pickup")
-    out = running(rows, ["pickup"], "seq", [RunningPeakSum("peak_total", "pax")], **_bw(bucket_width))
+    out = running(rows, ["pickup"], "seq", [RunningPeakSum("peak_total", "pax")], copies=True, **_bw(bucket_width))
     return out.select("seq", "pickup", "peak_total")
 
 
 def running_avg_by_pickup(trips: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """For each report, its pickup's running mean passengers per report."""
     rows = _zone_rows(trips, "pickup")
-    out = running(rows, ["pickup"], "seq", [RunningSum("s", "pax"), RunningCount("n")], **_bw(bucket_width))
+    out = running(rows, ["pickup"], "seq", [RunningSum("s", "pax"), RunningCount("n")], copies=True, **_bw(bucket_width))
     return out.select("seq", "pickup", (F.col("s") / F.col("n")).alias("running_avg"))
 
 
 def running_avg_by_driver(trips: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """For each report with passengers, the driver's running mean as two-decimal text."""
-    rows = once_per_seq(trips.where(F.col("driver").isNotNull()), ["driver", "passengers"])
-    rows = rows.withColumn("pax", passengers_or_zero("passengers")).where(F.col("pax") > 0)
-    out = running(rows, ["driver"], "seq", [RunningSum("s", "pax"), RunningCount("n")], **_bw(bucket_width))
+    rows = trips.select("seq", "driver", passengers_or_zero("passengers").alias("pax")).where(F.col("driver").isNotNull() & (F.col("pax") > 0))
+    out = running(rows, ["driver"], "seq", [RunningSum("s", "pax"), RunningCount("n")], copies=True, **_bw(bucket_width))
     return out.select("seq", "driver", half_up_2dp("s", "n").alias("running_avg"))
 
 
@@ -243,12 +244,12 @@ def running_reports(trips: DataFrame, bucket_width: int | None = None) -> DataFr
     driver, if it carried passengers.  Returns ``report, seq, group_key,
     value`` with the running ``total`` and ``count`` behind it.
     """
-    rows = once_per_seq(trips, ["pickup", "driver", "passengers"]).withColumn("pax", passengers_or_zero("passengers"))
+    rows = trips.withColumn("pax", passengers_or_zero("passengers"))
     keys = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("group_key")) for k in ("pickup", "driver")])
     rows = rows.where(F.col("pax").isNotNull()).select("seq", "pax", F.inline(keys))
     rows = rows.where(((F.col("kind") == "pickup") & ~F.col("group_key").contains("null")) | ((F.col("kind") == "driver") & (F.col("pax") > 0)))
     aggs = [RunningSum("sum", "pax"), RunningCount("count"), RunningPeakSum("peak", "pax")]
-    out = running(rows.where(F.col("group_key").isNotNull()), ["kind", "group_key"], "seq", aggs, **_bw(bucket_width))
+    out = running(rows.where(F.col("group_key").isNotNull()), ["kind", "group_key"], "seq", aggs, copies=True, **_bw(bucket_width))
     report = lambda name, total, value: F.struct(F.lit(name).alias("report"), F.col(total).alias("total"), value.cast("double").alias("value"))
     mean = F.col("sum") / F.col("count")
     reports = F.when(F.col("kind") == "pickup", F.array(report("pickup_peak", "peak", F.col("peak")), report("pickup_avg", "sum", mean)))
@@ -265,7 +266,7 @@ def running_top_destination(trips: DataFrame, bucket_width: int | None = None) -
     ``(-total, destination)`` over the whole feed.
     """
     rows = _zone_rows(trips, "destination")
-    totals = running(rows, ["destination"], "seq", [RunningSum("t", "pax")], **_bw(bucket_width))
+    totals = running(rows, ["destination"], "seq", [RunningSum("t", "pax")], copies=True, **_bw(bucket_width))
     best = F.struct((-F.col("t")).alias("neg"), F.col("destination").alias("d"))
     lead = running(totals, [], "seq", [RunningMin("lead", best)], **_bw(bucket_width))
     return lead.select("seq", F.col("lead.d").alias("destination"), (-F.col("lead.neg")).alias("total"))

@@ -10,8 +10,9 @@ country filter drops only ``US`` and keeps ``us``, `` US`` and ``USA``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import comma_fields, field, int_div, signed_int
@@ -30,31 +31,45 @@ CLICK_WINDOW = "5 milliseconds"
 EXCLUDED_COUNTRY = "US"
 FIELD_NAMES = ["user_id", "network", "ip", "country", "website", "time_spent"]
 
-
 def lines_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "site_visit_lines")
 
 
-def parsed(lines: DataFrame, times: tuple[str, ...] = ("received_at",)) -> DataFrame:
-    """One row per seq with the line's fields and their number ``n_fields``.
+def with_fields(lines: DataFrame) -> DataFrame:
+    """The rows with the fields of their line and the number of fields, ``n_fields``.
 
     ``time_spent`` is field 6 read as an integer (optional minus, digits
-    only), null when missing or unreadable.  ``times`` names the clock
-    columns to keep; only those travel through the de-duplicating shuffle.
+    only), null when missing or unreadable.
     """
-    rows = once_per_seq(lines, [*times, "line"])
     parts = comma_fields("line")
     cols = {name: field(parts, i + 1) for i, name in enumerate(FIELD_NAMES[:5])}
     cols["time_spent"] = signed_int(field(parts, 6), "int")
     cols["n_fields"] = F.size(parts)
-    return rows.withColumns(cols)
+    return lines.withColumns(cols)
+
+
+def parsed(lines: DataFrame, columns: Sequence[str], where: Column) -> DataFrame:
+    """One row per seq with the named columns and fields, of the lines that ``where`` selects.
+
+    Copies of a line are equal in all columns, so lines are read and filtered
+    first and only ``columns`` travel through the de-duplicating shuffle.
+    """
+    return once_per_seq(with_fields(lines).where(where), columns)
 
 
-def clicks(lines: DataFrame, us_only: bool = False) -> DataFrame:
-    """Lines with at least five fields whose country is not (or, with ``us_only``, is) ``US``."""
-    rows = parsed(lines).where(F.col("n_fields") >= 5)
+def has_time() -> Column:
+    """Whether a line has a readable time spent."""
+    return (F.col("n_fields") >= 6) & F.col("time_spent").isNotNull()
+
+
+def clicks(lines: DataFrame, columns: Sequence[str], us_only: bool = False, timed: bool = False) -> DataFrame:
+    """Lines with at least five fields whose country is not (or, with ``us_only``, is) ``US``.
+
+    ``timed`` leaves only those with a readable time spent.
+    """
     is_us = F.col("country") == EXCLUDED_COUNTRY
-    return rows.where(is_us if us_only else ~is_us)
+    where = (F.col("n_fields") >= 5) & (is_us if us_only else ~is_us)
+    return parsed(lines, columns, where & has_time() if timed else where)
 
 
 # ---------------------------------------------------------------- windowed reports
@@ -62,7 +77,7 @@ def clicks(lines: DataFrame, us_only: bool = False) -> DataFrame:
 
 def per_site_window(lines: DataFrame, length=CLICK_WINDOW, us_only: bool = False) -> DataFrame:
     """Visits per tumbling window of arrival time and website."""
-    rows = clicks(lines, us_only).withColumn("window_start", window_start("received_at", length))
+    rows = clicks(lines, ["received_at", "website"], us_only).withColumn("window_start", window_start("received_at", length))
     return rows.groupBy("window_start", "website").agg(F.count(F.lit(1)).alias("visits"))
 
 
@@ -91,7 +106,7 @@ def window_leader(lines: DataFrame, largest: bool, length=CLICK_WINDOW) -> DataF
 
 def avg_time_window(lines: DataFrame, length=CLICK_WINDOW) -> DataFrame:
     """Mean readable time spent per window and website, truncated toward zero."""
-    rows = clicks(lines).where((F.col("n_fields") >= 6) & F.col("time_spent").isNotNull())
+    rows = clicks(lines, ["received_at", "website", "time_spent"], timed=True)
     rows = rows.withColumn("window_start", window_start("received_at", length))
     sums = rows.groupBy("window_start", "website").agg(
         F.sum(F.col("time_spent").cast("bigint")).alias("t"), F.count(F.lit(1)).alias("n")
@@ -101,14 +116,14 @@ def avg_time_window(lines: DataFrame, length=CLICK_WINDOW) -> DataFrame:
 
 def country_window_counts(lines: DataFrame, length=CLICK_WINDOW) -> DataFrame:
     """Visits per window and country code, every code kept as written."""
-    rows = parsed(lines).where(F.col("n_fields") >= 4)
+    rows = parsed(lines, ["received_at", "country"], F.col("n_fields") >= 4)
     rows = rows.withColumn("window_start", window_start("received_at", length))
     return rows.groupBy("window_start", "country").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def window_distinct_users(lines: DataFrame, length=CLICK_WINDOW) -> DataFrame:
     """Exact distinct users per window and website."""
-    rows = clicks(lines).withColumn("window_start", window_start("received_at", length))
+    rows = clicks(lines, ["received_at", "website", "user_id"]).withColumn("window_start", window_start("received_at", length))
     return rows.groupBy("window_start", "website").agg(F.count_distinct("user_id").alias("users"))
 
 
@@ -120,7 +135,7 @@ def window_distinct_users_approx(lines: DataFrame, length=CLICK_WINDOW, lg_k: in
     ``1.04 / sqrt(2^lg_k)``, 1.6% at the default).  Sketches merge map-side,
     so a busy site never gathers its users in one place.
     """
-    rows = clicks(lines).withColumn("window_start", window_start("received_at", length))
+    rows = clicks(lines, ["received_at", "website", "user_id"]).withColumn("window_start", window_start("received_at", length))
     est = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
     return rows.groupBy("window_start", "website").agg(F.greatest(est, F.lit(1)).alias("users_estimate"))
 
@@ -150,7 +165,7 @@ def wall_clock_counts(lines: DataFrame, length="10 seconds") -> DataFrame:
     In a batch run every row is processed at the same instant, so all rows
     share one window; the streaming form gives each micro-batch its clock.
     """
-    rows = clicks(lines).withColumn("window_start", window_start(F.current_timestamp(), length))
+    rows = clicks(lines, ["website"]).withColumn("window_start", window_start(F.current_timestamp(), length))
     return rows.groupBy("window_start", "website").agg(F.count(F.lit(1)).alias("visits"))
 
 
@@ -159,7 +174,7 @@ def wall_clock_counts(lines: DataFrame, length="10 seconds") -> DataFrame:
 
 def site_time_totals(lines: DataFrame) -> DataFrame:
     """Per website: visits with a readable time, total time and truncated mean time."""
-    rows = parsed(lines).where((F.col("n_fields") >= 6) & F.col("time_spent").isNotNull())
+    rows = parsed(lines, ["website", "time_spent"], has_time())
     sums = rows.groupBy("website").agg(
         F.count(F.lit(1)).alias("visits"), F.sum(F.col("time_spent").cast("bigint")).alias("total_time")
     )
@@ -169,7 +184,7 @@ def site_time_totals(lines: DataFrame) -> DataFrame:
 def running_distinct_lines(lines: DataFrame, bucket_width=None) -> DataFrame:
     """For every non-US visit, distinct whole lines its website has received so far."""
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
-    rows = clicks(lines).select("seq", "website", "line")
+    rows = clicks(lines, ["website", "line"])
     return running_distinct(rows, ["website"], "seq", "line", "distinct_lines", **kw).select(
         "seq", "website", "distinct_lines"
     )
@@ -178,7 +193,7 @@ def running_distinct_lines(lines: DataFrame, bucket_width=None) -> DataFrame:
 def running_distinct_users(lines: DataFrame, bucket_width=None) -> DataFrame:
     """For every non-US visit, distinct users its website has seen so far."""
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
-    rows = clicks(lines).select("seq", "website", "user_id")
+    rows = clicks(lines, ["website", "user_id"])
     return running_distinct(rows, ["website"], "seq", "user_id", "distinct_users", **kw).select(
         "seq", "website", "distinct_users"
     )
@@ -214,14 +229,14 @@ class RunningSketch(RunningAgg):
 def running_distinct_users_approx(lines: DataFrame, lg_k: int = 12, bucket_width=None) -> DataFrame:
     """For every non-US visit, an estimate of distinct users its website has seen so far."""
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
-    rows = clicks(lines).select("seq", "website", "user_id")
+    rows = clicks(lines, ["website", "user_id"])
     out = running(rows, ["website"], "seq", [RunningSketch("users_estimate", "user_id", lg_k)], **kw)
     return out.select("seq", "website", "users_estimate")
 
 
 def typed_visits(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate lines into (typed visits, quarantined lines with fewer than five fields)."""
-    rows = parsed(lines, ("received_at", "sent_at"))
+    rows = with_fields(once_per_seq(lines, ["received_at", "sent_at", "line"]))
     typed = rows.where(F.col("n_fields") >= 5).select("seq", "received_at", "sent_at", *FIELD_NAMES)
     bad = rows.where(F.col("n_fields") < 5).select(
         "seq", "received_at", "sent_at", "line", F.lit("fewer than five fields").alias("reason")
@@ -235,7 +250,7 @@ def ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     ``out_dir/records`` is partitioned by ``status``; quarantined lines keep
     their raw text and the reason.  Replaced as a whole on every run.
     """
-    rows = parsed(lines, ("received_at", "sent_at"))
+    rows = with_fields(once_per_seq(lines, ["received_at", "sent_at", "line"]))
     typed = [F.col(c) for c in ("seq", "received_at", "sent_at", *FIELD_NAMES)]
     path = f"{out_dir}/records"
     write_validated(rows, typed, ["line"], F.col("n_fields") >= 5, "fewer than five fields", path)

@@ -169,7 +169,7 @@ def wall_clock_visits(lines: DataFrame, out_dir: str, length: str = "10 seconds"
     """Non-US visits per website in tumbling windows of the machine clock at which they were first processed."""
     def report(landed: DataFrame) -> DataFrame:
         first = landed.groupBy("seq").agg(F.min("landed_at").alias("landed_at"))
-        rows = visits.clicks(landed).select("seq", "website").join(first, "seq")
+        rows = visits.clicks(landed, ["website"]).join(first, "seq")
         return rows.groupBy(window_start("landed_at", length).alias("window_start"), "website").agg(F.count(F.lit(1)).alias("visits"))
 
     output = TextOutput("wall_clock_counts", tuple_text("website", "visits"), order=("window_start", "website"))

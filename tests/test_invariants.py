@@ -33,7 +33,7 @@ def test_us_and_non_us_windows_count_every_parsed_line(spark, base):
     lines = visits.lines_table(spark, base)
     total = visits.per_site_window(lines).agg(F.sum("visits")).first()[0] + \
         visits.per_site_window(lines, us_only=True).agg(F.sum("visits")).first()[0]
-    assert total == visits.parsed(lines).where(F.col("n_fields") >= 5).count()
+    assert total == visits.parsed(lines, [], F.col("n_fields") >= 5).count()
 
 
 def test_top_destination_heads_the_full_ranking(spark, base):

@@ -23,6 +23,14 @@ def _one_part_file(folder) -> bool:
     return len([p for p in Path(folder).glob("part-*") if p.stat().st_size > 0]) == 1
 
 
+def test_visit_counts_shuffle_no_raw_lines(spark, data_root):
+    """Lines are read before copies are collapsed, so no exchange carries their text."""
+    counts = visits.per_site_window(visits.lines_table(spark, str(data_root / "sf0.001")))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(seq" in line]
+    assert shuffled and not any("line#" in line for line in shuffled)
+
+
 def test_batch_report_writes_one_file_per_report(spark, tmp_path):
     rows = [
         (1, "c1,P1,Mini,Ari,yes,North,Port,4"),

@@ -150,6 +150,15 @@ def test_one_shuffle_of_the_rows(spark, data_root):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
+def test_copies_are_collapsed_in_the_shuffle_of_the_scan(spark):
+    """Rows given twice count once, and no exchange is keyed by whole rows."""
+    rows = spark.createDataFrame([(1, "a", 5), (2, "a", 1), (1, "a", 5), (9, "a", 2), (9, "b", 4)], "seq long, k string, v long")
+    out = running(rows.union(rows), ["k"], "seq", [RunningSum("s", "v")], bucket_width=4, copies=True)
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 5, 5), (2, "a", 1, 6), (9, "a", 2, 8), (9, "b", 4, 4)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(seq" in line]
+
+
 def test_empty_input_keeps_the_schema(spark):
     empty = spark.createDataFrame([], "seq long, k string, v int")
     out = running(empty, ["k"], "seq", [RunningSum("s", "v"), RunningArgMin("m", "v", [])])
