@@ -1,16 +1,17 @@
 """Toxicity scores from class-conditional Kneser-Ney character models.
 
 One model learns how words of toxic texts are spelt, one those of ordinary
-texts.  Both back off to the same counts, so that expressions neither has
-seen often say little, while an inflected form of a toxic stem is recognised
-by its spelling.  A text is judged by the difference of its two
+texts.  Both back off to the same counts, gathered from all documents, so that
+expressions neither has seen often say little, while an inflected form of a
+toxic stem is recognised by its spelling.  A text is judged by the difference of its two
 log-likelihoods: over its whole length, and in its most toxic words, which a
 long text would otherwise dilute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import text_slices
 from tallyflow.llm.logistic import fit_logistic, sigmoid
-from tallyflow.session import ensure_checkpoint_dir
+from tallyflow.session import checkpointed
 from tallyflow.sources.tables import read_table
 
 ORDER = 6
@@ -31,8 +32,7 @@ START, END = "\x02", "\x03"
 SAMPLE_TEXTS = 10_000
 REJECT_FROM = 0.7
 CACHED_WORDS = 600_000
-_TRIM = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
-_EDGES = regex.compile(_TRIM)
+_EDGES = regex.compile(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$")
 FEATURES = "words bigint, mean double, first double, second double"
 
 
@@ -48,10 +48,8 @@ class ToxicityModel:
 
     def word(self, word: str) -> float:
         """Toxic minus ordinary log-likelihood of a word's spelling."""
-        text = START * (ORDER - 1) + _EDGES.sub("", word) + END
         total = 0.0
-        for i in range(len(text) - ORDER + 1):
-            gram = text[i: i + ORDER]
+        for gram in word_grams(word):
             known = self.grams.get(gram)
             total += self.contexts.get(gram[:-1], 0.0) if known is None else known
         return total
@@ -83,16 +81,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     Half of the sample trains the character models, the other half weighs
     their evidence, so that spellings learnt by heart aren't trusted too much.
+    The counts that both models back off to come from every text of ``docs``,
+    with or without a label; of these, only what concerns spellings of the
+    sample is kept, which bounds the model.
     Rows without an id, a text or a label of 0 or 1 aren't used.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).filter("id is not null")
     chosen = [known.filter(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(sample_texts) for c in (0, 1)]
+    sample = checkpointed(chosen[0].union(chosen[1]).withColumn("trains", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)) == 0))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).filter("text is not null")
-    sample = (texts.join(F.broadcast(chosen[0].union(chosen[1])), "id")
-              .select("text", "toxic", (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)) == 0).alias("trains")).checkpoint())
-    model = _character_models(_gram_counts(sample.filter("trains")).toPandas())
-    rows = _with_features(sample.filter("not trains"), model, ["toxic"]).toPandas()
+    grams = checkpointed(_gram_counts(texts.join(F.broadcast(sample.filter("trains")), "id", "left")))
+    learnt = grams.filter("toxic + ordinary > 0")
+    model = _character_models(learnt.toPandas(), _continuations(grams, learnt).toPandas())
+    rows = _with_features(texts.join(F.broadcast(sample.filter("not trains")), "id"), model, ["toxic"]).toPandas()
     if rows["toxic"].nunique() == 2:
         inputs = rows[[c.split()[0] for c in FEATURES.split(", ")]].to_numpy(float)
         model.scale = np.maximum(np.abs(_inputs(inputs, None)).max(0), 1e-9)
@@ -135,24 +136,61 @@ def _with_features(texts: DataFrame, model: ToxicityModel, keep: list[str]) -> D
     return texts.select(*keep, "text").mapInArrow(judge, f"{kinds}, {FEATURES}, score double")
 
 
-def _gram_counts(sample: DataFrame) -> DataFrame:
-    """How often each n-gram of letters occurs in words of toxic and of ordinary texts."""
-    word = F.regexp_replace("word", _TRIM, "")
-    count: Callable[[int], Column] = lambda c: F.count(F.when(F.col("toxic") == c, 1))
-    words = (sample.select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).select("toxic", word.alias("word"))
-             .filter("word != ''").groupBy("word").agg(count(1).alias("toxic"), count(0).alias("ordinary")))
-    padded = words.select(F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(END)).alias("w"), "toxic", "ordinary")
-    grams = F.transform(F.sequence(F.lit(1), F.char_length("w") - ORDER + 1), lambda i: F.substring(F.col("w"), i, F.lit(ORDER)))
-    return (padded.select(F.explode(grams).alias("gram"), "toxic", "ordinary")
+def word_grams(word: str) -> list[str]:
+    """The n-grams of a word's letters, without the signs around it."""
+    text = START * (ORDER - 1) + _EDGES.sub("", word) + END
+    return [text[i: i + ORDER] for i in range(len(text) - ORDER + 1)]
+
+
+def _gram_counts(texts: DataFrame) -> DataFrame:
+    """Every n-gram of all words, and how often it occurs in toxic and in ordinary texts; other texts have a null label."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[str] = set()
+        for rows, _, _ in text_slices(batches, "text"):
+            words: dict[int | None, Counter] = {1: Counter(), 0: Counter(), None: Counter()}
+            for text, toxic in zip(rows.column("text").to_pylist(), rows.column("toxic").to_pylist()):
+                words[toxic].update(text.lower().split())
+            # Without a label only a word's existence counts, so once per task is enough.
+            new = words[None].keys() - known
+            known |= new
+            found: dict[str, tuple[int, int]] = {}
+            for word in new | words[1].keys() | words[0].keys():
+                toxic, ordinary = words[1][word], words[0][word]
+                for gram in word_grams(word):
+                    before = found.get(gram, (0, 0))
+                    found[gram] = before[0] + toxic, before[1] + ordinary
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(c, pa.int64()) for c in zip(*found.values()))],
+                                                 ["gram", "toxic", "ordinary"])
+
+    return (texts.select("text", "toxic").mapInArrow(count, "gram string, toxic bigint, ordinary bigint")
             .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def _character_models(counts: pd.DataFrame) -> ToxicityModel:
+def _continuations(grams: DataFrame, learnt: DataFrame) -> DataFrame:
+    """Lower-order counts of Kneser-Ney for each shorter ending of the ``learnt`` n-grams.
+
+    ``seen`` is the number of different letters before the ending, ``total``
+    and ``kinds`` are the sum of ``seen`` and the number of endings that
+    differ from it in the last letter only.
+    """
+    endings = lambda rows, first, last: rows.select(F.explode(F.transform(
+        F.sequence(F.lit(first), F.lit(last)), lambda n: F.substring(F.col("gram"), F.lit(ORDER + 1) - n, n))).alias("tail")).distinct()
+    tails = (endings(grams, 2, ORDER).groupBy(F.expr("substring(tail, 2)").alias("tail")).agg(F.count("*").alias("seen"))
+             .withColumn("context", F.expr("left(tail, char_length(tail) - 1)")))
+    contexts = tails.groupBy("context").agg(F.sum("seen").alias("total"), F.count("*").alias("kinds"))
+    return tails.join(endings(learnt, 1, ORDER - 1), "tail").join(contexts, "context").select("tail", "seen", "total", "kinds")
+
+
+def _character_models(counts: pd.DataFrame, tails: pd.DataFrame) -> ToxicityModel:
     """Kneser-Ney probabilities of both classes, kept as the logarithms of their ratio."""
     if counts.empty:
         return ToxicityModel({}, {})
     counts = counts.set_index("gram")
-    shared = _shared_backoff(counts.index)
+    shared = _shared_backoff(counts.index, tails.set_index("tail"))
     context = counts.index.str[:-1]
     logs, backoff = {}, {}
     for name in ("toxic", "ordinary"):
@@ -167,19 +205,12 @@ def _character_models(counts: pd.DataFrame) -> ToxicityModel:
     return ToxicityModel(grams, (backoff["toxic"] - backoff["ordinary"]).to_dict())
 
 
-def _shared_backoff(grams: pd.Index) -> np.ndarray:
-    """For each n-gram, the probability of its last letter after one letter less, from both classes' continuation counts."""
-    letters = grams.str[-1]
-    p = np.full(len(grams), 1.0 / letters.nunique())
+def _shared_backoff(grams: pd.Index, tails: pd.DataFrame) -> np.ndarray:
+    """For each n-gram, the probability of its last letter after one letter less, from the continuation counts of all texts."""
+    p = 1 / tails.loc[grams.str[-1], "kinds"].to_numpy()
     for length in range(1, ORDER):
-        tail = grams.str[-length:]
-        # In how many different surroundings each tail occurs, the usual lower-order count of Kneser-Ney.
-        wider = pd.DataFrame({"tail": tail, "wider": grams.str[-length - 1:]}).drop_duplicates()
-        seen = wider.groupby("tail").size()
-        context = seen.index.str[:-1]
-        total, kinds = seen.groupby(context).sum(), seen.groupby(context).size()
-        own = tail.str[:-1]
-        p = ((seen[tail].to_numpy() - DISCOUNT) + DISCOUNT * kinds[own].to_numpy() * p) / total[own].to_numpy()
+        seen, total, kinds = tails.loc[grams.str[-length:], ["seen", "total", "kinds"]].to_numpy(float).T
+        p = (seen - DISCOUNT + DISCOUNT * kinds * p) / total
     return p
 
 
