@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -148,14 +149,14 @@ def _gram_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[str] = set()
         for rows, _, _ in text_slices(batches, "text"):
-            words: dict[int | None, Counter] = {1: Counter(), 0: Counter(), None: Counter()}
+            words: dict[int | None, Counter | set] = {1: Counter(), 0: Counter(), None: set()}
             for text, toxic in zip(rows.column("text").to_pylist(), rows.column("toxic").to_pylist()):
                 words[toxic].update(text.lower().split())
             # Without a label only a word's existence counts, so once per task is enough.
-            new = words[None].keys() - known
+            new = words[None] - known
             known |= new
-            found: dict[str, tuple[int, int]] = {}
-            for word in new | words[1].keys() | words[0].keys():
+            found = dict.fromkeys(chain.from_iterable(map(word_grams, new)), (0, 0))
+            for word in words[1].keys() | words[0].keys():
                 toxic, ordinary = words[1][word], words[0][word]
                 for gram in word_grams(word):
                     before = found.get(gram, (0, 0))
