@@ -27,8 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    return _without(docs, exact_duplicates(docs))
+    """Keep one document of each group of identical texts, and one row of it where rows repeat."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    left = _without(docs, exact_duplicates(docs)).withColumn("text_sha256", digest)
+    return left.dropDuplicates(["doc_id", "text_sha256"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -11,6 +11,22 @@ import corpus_pipeline
 from tallyflow.llm.bpe import default_vocabulary
 
 
+def test_a_repeated_row_comes_out_once(spark, documents, tmp_path):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    rows = [(i, text(60)) for i in range(40)]
+    # Rows 1 and 2 are delivered again; toxic texts made up for the test, told by one invented word.
+    toxic = [(1000 + i, text(20) + " vlumpt vlumpts " + text(20)) for i in range(60)]
+    documents(rows + rows[1:3] + rows[1:2] + toxic).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, 1) for i, _ in toxic] + [(i, 1, 0) for i, _ in rows]
+    spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    library = Tokenizer.from_file(default_vocabulary())
+    tokens = {i: len(library.encode(t, add_special_tokens=False).ids) + 1 for i, t in rows}
+    packed = {i: sum(p.length for p in pieces if p.doc_id == i) for i in {p.doc_id for p in pieces}}
+    assert packed == tokens
+
+
 def test_stages_take_effect(spark, documents, tmp_path):
     rng = random.Random(8)
     text = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
