@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyflow.llm.batches import text_slices
 from tallyflow.llm.bpe import WORDS, byte_of_letter, default_vocabulary
@@ -64,14 +65,26 @@ def _tokenizer(name: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(name, pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special), ends
 
 
+@lru_cache(maxsize=2)
+def _patient_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(SparkFiles.get(name))
+
+
+def _token_ids(text: str, name: str) -> list[int]:
+    """Ids of a text; tiktoken's split gives up on about a million white-space characters in a row, the slower library doesn't."""
+    try:
+        return _tokenizer(name)[0].encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_tokenizer(name).encode(text, add_special_tokens=False).ids
+
+
 def _packed(batches: Iterable[pa.RecordBatch], name: str, size: int) -> Iterator[pa.RecordBatch]:
-    encoder, ends = _tokenizer(name)
-    packer = Packer(ends, size, TaskContext.get().partitionId() << 40)
+    packer = Packer(_tokenizer(name)[1], size, TaskContext.get().partitionId() << 40)
     kind = None
     for rows, _, _ in text_slices(batches, "text"):
         kind = rows.schema.field("id").type
         for doc, text in zip(rows.column("id").to_pylist(), rows.column("text").to_pylist()):
-            ids = encoder.encode(text, allowed_special="all") if text else []
+            ids = _token_ids(text, name) if text else []
             packer.add(doc, np.array([*ids, END_OF_DOCUMENT], "<u4"))
             if packer.tokens >= SEGMENT_TOKENS:
                 yield packer.flush(kind)

@@ -74,6 +74,15 @@ def test_packed_pieces_hold_every_token_once(library, documents, monkeypatch, ro
     assert padding <= 0.05 * used + 3 * 256
 
 
+def test_packing_a_million_spaces_in_a_row(library, documents):
+    rows = [(1, "before"), (2, "a" + " " * 1_100_000 + "b <|endoftext|>"), (3, "after")]
+    packed = defaultdict(list)
+    for p in sorted(pack_documents(documents(rows, parts=1), default_vocabulary()).collect(), key=lambda p: p.start):
+        packed[p.doc_id].append(p.ids)
+    ids = {i: np.frombuffer(b"".join(parts), "<u4").tolist() for i, parts in packed.items()}
+    assert ids == {i: [*library.encode(text, add_special_tokens=False).ids, 0] for i, text in rows}
+
+
 def test_cuts_cost_no_more_than_any_other_choice():
     rng = np.random.default_rng(4)
     for _ in range(60):
