@@ -34,8 +34,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicates(docs))
+    """Keep one document of each group of near copies, which share 80 percent of their shingles or more."""
+    return _without(docs, near_duplicates(docs, percent=80))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

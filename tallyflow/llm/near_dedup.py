@@ -4,8 +4,9 @@ Documents are compared as sets of five-word shingles.  Independent trees
 branch the documents by minwise-selected shingles: a node's documents share
 one selected shingle per level, and a node that is still large branches on
 another one.  Two sets of similarity s meet in a tree's node of depth d with
-probability s**d, so twelve trees miss a pair at 0.85 in fewer than one case
-in a hundred thousand even at depth three.  Small nodes are compared
+probability s**d, so twelve trees miss a pair at 0.85 in about one case in a
+hundred thousand even at depth three, and seventeen trees a pair at 0.80 in
+fewer.  Small nodes are compared
 exhaustively on compact signatures, and every link is confirmed on the full
 sets.
 """
@@ -25,13 +26,13 @@ from tallyflow.llm.text_hashes import mix, shingle_sets
 from tallyflow.session import checkpointed
 from tallyflow.sources.tables import read_table
 
-TREES = 12
 DEPTH = 3
 SIGNATURE = 128
 NODE_ROWS = 1000
 BLOCK_SHINGLES = 2_000_000
-# Signature bytes that must agree: at similarity 0.85, 109 of 128 do on average, with a deviation of 4.
-MIN_AGREEING = 86
+# By the lowest percentage they serve: trees, and signature bytes that must agree.  At similarity 0.85, 109 of 128 bytes
+# do on average, with a deviation of 4; at 0.80, 102 do, with a deviation of 4.5.
+SETTINGS = {85: (12, 86), 80: (17, 76)}
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -42,18 +43,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     (the smallest id reachable over links, itself included) and ``kept``.
     A null text is empty; texts without words have no shingles and no links.
     Rows that share an id count as linked.  Rows with a null id are linked
-    with nothing and kept.  ``percent`` must be 85 or more, which the
+    with nothing and kept.  ``percent`` must be 80 or more, which the
     signature test is set for.
     """
-    if percent < 85:
-        raise ValueError("similarities under 85 percent need a wider signature test")
+    if percent < min(SETTINGS):
+        raise ValueError(f"similarities under {min(SETTINGS)} percent need a wider signature test")
+    trees, agreeing = SETTINGS[max(lowest for lowest in SETTINGS if lowest <= percent)]
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    marks = checkpointed(texts.mapInArrow(_signatures, "id bigint, n bigint, f1 bigint, f2 bigint, path array<bigint>, sig binary"))
+    marks = checkpointed(texts.mapInArrow(lambda batches: _signatures(batches, trees),
+                                          "id bigint, n bigint, f1 bigint, f2 bigint, path array<bigint>, sig binary"))
     # Equal sets are one class, which its smallest id stands for.
     classes = checkpointed(marks.filter("n > 0 and id is not null").groupBy("f1", "f2")
                            .agg(F.min_by(F.struct("path", "sig", "n"), "id").alias("m"), F.min("id").alias("id"))
                            .select("id", "m.path", "m.sig", "m.n"))
-    clusters = connected_components(_similar_signatures(classes))
+    clusters = connected_components(_similar_signatures(classes, trees, agreeing))
     links = _confirmed(texts, classes, clusters, percent)
     joined = connected_components(links)
     keys = marks.filter("n > 0 and id is not null").groupBy("f1", "f2").agg(F.min("id").alias("first"))
@@ -66,7 +69,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
                       component_id.alias("component_id"), F.col("id").eqNullSafe(component_id).alias("kept"))
 
 
-def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterable[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
     """Per text: set size, fingerprint of the set, the trees' paths and the signature."""
     names = ["id", "n", "f1", "f2", "path", "sig"]
     for rows, data, offsets in text_slices(batches, "text"):
@@ -81,23 +84,23 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             prints[full, 0] = np.add.reduceat(mix(shingles), starts)
             prints[full, 1] = np.add.reduceat(mix(shingles * _FACTORS[0]), starts)
         lows = mix(lows)
-        path = np.zeros((rows.num_rows, TREES, DEPTH), np.uint64)
-        node = np.broadcast_to(np.arange(1, TREES + 1, dtype=np.uint64) * _FACTORS[1], path.shape[:2])
+        path = np.zeros((rows.num_rows, trees, DEPTH), np.uint64)
+        node = np.broadcast_to(np.arange(1, trees + 1, dtype=np.uint64) * _FACTORS[1], path.shape[:2])
         for level in range(DEPTH):
-            path[:, :, level] = node = mix(node * _FACTORS[2] + lows[:, level * TREES: (level + 1) * TREES])
+            path[:, :, level] = node = mix(node * _FACTORS[2] + lows[:, level * trees: (level + 1) * trees])
         path = path.reshape(-1).view(np.int64)
-        at = np.arange(0, len(path) + 1, TREES * DEPTH, dtype=np.int32)
+        at = np.arange(0, len(path) + 1, trees * DEPTH, dtype=np.int32)
         sig = (lows >> np.uint64(56)).astype(np.uint8)
         columns = [rows.column(0), pa.array(counts), *(pa.array(p.view(np.int64)) for p in np.ascontiguousarray(prints.T)),
                    pa.ListArray.from_arrays(pa.array(at), pa.array(path)), pa.array([s.tobytes() for s in sig], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def _similar_signatures(classes: DataFrame) -> DataFrame:
+def _similar_signatures(classes: DataFrame, trees: int, agreeing: int) -> DataFrame:
     """Links ``a, b`` that join all classes with similar signatures within a node."""
-    trees = classes.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
+    paths = classes.select("id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)),
                                                        lambda t: F.slice("path", t * DEPTH + 1, DEPTH))).alias("path"))
-    nodes, open_rows = [], trees.withColumn("node", F.col("path")[0])
+    nodes, open_rows = [], paths.withColumn("node", F.col("path")[0])
     for level in range(DEPTH):
         size = open_rows.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
         sized = open_rows.join(size, "node")
@@ -110,7 +113,8 @@ def _similar_signatures(classes: DataFrame) -> DataFrame:
         members = members.union(deeper)
     members = _in_blocks(members, "node", F.ceil(F.col("size") / NODE_ROWS))
     rows = members.join(classes.select("id", "sig"), "id").select("grp", "id", "sig")
-    return rows.repartition("grp").sortWithinPartitions("grp").mapInArrow(_signature_links, "a bigint, b bigint")
+    return (rows.repartition("grp").sortWithinPartitions("grp")
+            .mapInArrow(lambda batches: _signature_links(batches, agreeing), "a bigint, b bigint"))
 
 
 def _in_blocks(rows: DataFrame, group: str, blocks) -> DataFrame:
@@ -135,14 +139,14 @@ def _spanning(count: int, similar) -> Iterator[tuple[int, np.ndarray]]:
                 waiting = waiting[~near]
 
 
-def _signature_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signature_links(batches: Iterable[pa.RecordBatch], agreeing: int) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "grp"):
         ids = table.column("id").to_numpy()
         sigs = np.frombuffer(b"".join(table.column("sig").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
         bounds, a, b = group_bounds(table.column("grp").to_numpy()), [], []
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             own = sigs[start:end]
-            for item, near in _spanning(end - start, lambda i, others: (own[others] == own[i]).sum(1) >= MIN_AGREEING):
+            for item, near in _spanning(end - start, lambda i, others: (own[others] == own[i]).sum(1) >= agreeing):
                 a.append(np.full(len(near), ids[start + item]))
                 b.append(ids[start + near])
         if a:

@@ -14,7 +14,7 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = {i: shingles(t) for i, t in rows}
     component = {i: i for i in sets}
 
@@ -27,7 +27,7 @@ def brute_force(rows):
     for n, a in enumerate(ids):
         for b in ids[n + 1:]:
             union = len(sets[a] | sets[b])
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * union:
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * union:
                 low, high = sorted((top(a), top(b)))
                 component[high] = low
     return {i: (len(sets[i]), top(i), top(i) == i) for i in ids}
@@ -57,6 +57,13 @@ def test_components_equal_brute_force(documents):
     assert result(near_duplicates(documents(rows))) == brute_force(rows)
 
 
+def test_a_lower_similarity_links_more(documents):
+    rows = invented(seed=7)
+    expected = brute_force(rows, 80)
+    assert expected != brute_force(rows)
+    assert result(near_duplicates(documents(rows), percent=80)) == expected
+
+
 def test_large_nodes_are_split_without_losing_links(documents, monkeypatch):
     monkeypatch.setattr("tallyflow.llm.near_dedup.NODE_ROWS", 4)
     monkeypatch.setattr("tallyflow.llm.near_dedup.BLOCK_SHINGLES", 700)

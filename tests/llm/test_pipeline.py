@@ -31,7 +31,10 @@ def test_stages_take_effect(spark, documents, tmp_path):
     rng = random.Random(8)
     text = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
     copy, near, passage = text(80), text(120), text(70)
-    rows = [(i, text(60)) for i in range(30)] + [(100, copy), (101, copy), (200, near), (201, near + " end"),
+    # Four changed words touch 20 of 196 shingles: the copies have a similarity of 176 / 216 = 0.81.
+    words = text(200).split()
+    changed = " ".join("changed" if i in (30, 70, 110, 150) else w for i, w in enumerate(words))
+    rows = [(i, text(60)) for i in range(30)] + [(100, copy), (101, copy), (200, near), (201, near + " end"), (210, " ".join(words)), (211, changed),
                                                    (300, text(30) + " " + passage + " é"), (301, text(30) + " " + passage + " ü")]
     # Toxic texts made up for the test, told by one invented word.
     toxic = [(1000 + i, text(20) + " vlumpt vlumpts " + text(20)) for i in range(60)]
@@ -48,6 +51,6 @@ def test_stages_take_effect(spark, documents, tmp_path):
     texts = {i: library.decode(t[:-1], skip_special_tokens=False) for i, t in ids.items()}
     assert not any(1000 <= i < 2000 for i in texts)
     assert {i: texts[i] for i in range(30)} == dict(rows[:30])
-    assert {i for i in texts if 100 <= i < 300} == {101, 200}
+    assert {i for i in texts if 100 <= i < 300} == {101, 200, 210}
     assert len(texts[300]) < len(rows[-2][1]) - 200 and rows[-2][1].startswith(texts[300][:100])
     assert len({3000, 3001} & texts.keys()) == 1
