@@ -12,6 +12,8 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 SHINGLE_WORDS = 5
+# Bytes hashed at a time, which bounds working memory to a few MB however long a text is.
+STRETCH = 1 << 18
 _BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
@@ -58,26 +60,32 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     edge[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    words = span_hash(prefix_sums(lower), start, end)
+    words = np.zeros(len(start), np.uint64)
+    first = 0
+    while first < len(start):
+        last = max(int(np.searchsorted(end, start[first] + STRETCH, "right")), first + 1)
+        low, some = int(start[first]), slice(first, last)
+        words[some] = span_hash(prefix_sums(lower[low: int(end[last - 1])]), start[some] - low, end[some] - low)
+        first = last
     return words, np.diff(np.searchsorted(start, offsets, "left"))
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distinct five-word shingles as sorted hashes, end to end, and their number per row.
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct shingles of ``size`` words (five at most) as sorted hashes, end to end, and their number per row.
 
-    A row with one to four words has its whole word sequence as its only
-    shingle; a row without words has none.
+    A row with fewer words has its whole word sequence as its only shingle; a
+    row without words has none.
     """
     words, counts = word_hashes(data, offsets)
     firsts = np.concatenate([[0], np.cumsum(counts)])
-    hashes = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), np.uint64)
-    for k, factor in enumerate(_WORD_FACTORS):
+    hashes = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for k, factor in enumerate(_WORD_FACTORS[:size]):
         hashes += words[k: k + len(hashes)] * factor
     hashes = mix(hashes)
     sets = []
     for first, count in zip(firsts[:-1].tolist(), counts.tolist()):
-        if count >= SHINGLE_WORDS:
-            sets.append(np.unique(hashes[first: first + count - SHINGLE_WORDS + 1]))
+        if count >= size:
+            sets.append(np.unique(hashes[first: first + count - size + 1]))
         elif count:
             sets.append(mix((words[first: first + count] * _WORD_FACTORS[:count]).sum(keepdims=True)))
         else:
