@@ -13,6 +13,9 @@ function of ``(spark, base_dir)`` that applies it to a whole table:
 * ``bpe``           byte-pair encoding and decoding
 * ``near_dedup``    near copies by chosen-path similarity joins
 * ``repeats``       passages that repeat anywhere in the corpus
+* ``conversation_repair`` cheapest edits that make a conversation's roles alternate
+* ``overlap_join``  groups of documents that share most word n-grams
+* ``filter_audit``  what each of several filters removes, in every order
 
 Python tasks import this package, so it must be importable on the executors
 (installed there, or shipped with ``--py-files``).
