@@ -39,6 +39,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str,
             start = end
 
 
+def text_stretches(batches: Iterable[pa.RecordBatch], text: str, overlap: int,
+                   limit: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
+    """Like :func:`text_slices`, but a text of more than ``limit`` bytes comes in stretches of that size.
+
+    Each stretch also holds the next ``overlap`` bytes, and its place in the
+    text comes last.
+    """
+    for rows, data, offsets in text_slices(batches, text, limit):
+        if len(data) <= limit:
+            yield rows, data, offsets, 0
+            continue
+        for at in range(0, max(len(data) - overlap, 1), limit):
+            piece = data[at: at + limit + overlap]
+            yield rows, piece, np.array([0, len(piece)]), at
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup rows sorted by ``key`` so that no group is cut between two yielded tables."""
     held: list[pa.Table] = []

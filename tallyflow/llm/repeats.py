@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import string_bytes, text_slices, whole_groups
+from tallyflow.llm.batches import string_bytes, text_slices, text_stretches, whole_groups
 from tallyflow.llm.text_hashes import prefix_sums, span_hash
 from tallyflow.session import new_run_dir, remove_written, written
 from tallyflow.sources.tables import read_table
@@ -27,6 +27,8 @@ from tallyflow.sources.tables import read_table
 LENGTH = 200
 ANCHOR = 64
 ANCHOR_BLOCKS = 2000
+# Bytes hashed at a time, which take about 200 times as much memory.
+STRETCH_BYTES = 1 << 18
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,7 +124,8 @@ def _repeats_within(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of passages with one anchor; rows without an anchor are repeats inside one block."""
     width = LENGTH - ANCHOR + 1
-    for rows, data, offsets in text_slices(batches, "text"):
+    # Where a long text is cut, a block ends: its passages still meet those with the same anchor.
+    for rows, data, offsets, shift in text_stretches(batches, "text", LENGTH - 1, STRETCH_BYTES):
         sums, ids = prefix_sums(data), rows.column(0).to_numpy()
         first = np.arange(len(data) - ANCHOR + 1)
         strings = span_hash(sums, first, first + ANCHOR)
@@ -150,7 +153,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k in (anchors[start], span_hash(sums, start, end + LENGTH - 1))]
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys[0], mask=none), pa.array(keys[1], mask=none), pa.array(ids[doc[place]]),
-             pa.array((place - offsets[doc[place]]).astype(np.int32)), pa.array(size)], ["anchor", "block", "id", "start", "n"])
+             pa.array((place - offsets[doc[place]] + shift).astype(np.int32)), pa.array(size)], ["anchor", "block", "id", "start", "n"])
 
 
 def _requests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes, dict]]:
@@ -198,7 +201,7 @@ def _matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array((end - start).astype(np.int32))], ["id", "start", "n"])
 
 
-def _parts(table: pa.Table, rows: int = 4 * ANCHOR_BLOCKS) -> Iterator[pa.Table]:
+def _parts(table: pa.Table, rows: int = ANCHOR_BLOCKS) -> Iterator[pa.Table]:
     """Cut a table of whole groups into smaller ones, also between groups."""
     keys, start = table.column("anchor").to_numpy(), 0
     while start < len(keys):
@@ -236,11 +239,10 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gone(size: int, runs: list[dict]) -> np.ndarray:
     """Which bytes of a text the passages of the runs cover."""
-    depth = np.zeros(size + 1, np.int32)
+    gone = np.zeros(size, bool)
     for run in runs:
-        depth[run["start"]] += 1
-        depth[run["start"] + run["n"] + LENGTH - 1] -= 1
-    return np.cumsum(depth[:-1]) > 0
+        gone[run["start"]: run["start"] + run["n"] + LENGTH - 1] = True
+    return gone
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,3 +54,9 @@ def test_stages_take_effect(spark, documents, tmp_path):
     assert {i for i in texts if 100 <= i < 300} == {101, 200, 210}
     assert len(texts[300]) < len(rows[-2][1]) - 200 and rows[-2][1].startswith(texts[300][:100])
     assert len({3000, 3001} & texts.keys()) == 1
+
+
+def test_an_id_with_two_texts_keeps_both(spark):
+    rows = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (1, "b", "z"), (None, "c", None), (1, "b", "z")], "doc_id bigint, text string, text_sha256 string")
+    left = corpus_pipeline.drop_exact_copies(spark, rows, "")
+    assert left.columns == rows.columns and sorted(map(str, map(tuple, left.collect()))) == ["(1, 'b', 'z')", "(2, 'a', 'y')", "(None, 'c', None)"]

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
-from tallyflow.llm.repeats import repeated_passages
+import pyarrow as pa
+
+from tallyflow.llm.repeats import _blocks, repeated_passages
 
 
 def brute_force(rows):
@@ -52,3 +55,24 @@ def test_very_common_anchors_are_compared_passage_by_passage(documents, monkeypa
 
 def test_empty_table(documents):
     assert repeated_passages(documents([])).count() == 0
+
+
+def test_long_texts_are_hashed_in_stretches(documents, monkeypatch):
+    monkeypatch.setattr("tallyflow.llm.repeats.STRETCH_BYTES", 300)
+    rows = invented(seed=3)
+    assert result(repeated_passages(documents(rows))) == brute_force(rows)
+
+
+def test_a_very_long_text_takes_little_memory(documents):
+    rng = random.Random(6)
+    passage = bytes(rng.randrange(97, 123) for _ in range(5000)).decode()
+    own = "".join(f"{n:x}." for n in range(3_100_000))
+    text = own[:9_000_000] + passage + own[9_000_000:]
+    batch = pa.record_batch({"id": pa.array([1]), "text": pa.array([text])})
+    tracemalloc.start()
+    blocks = sum(b.num_rows for b in _blocks([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) > 20_000_000 and blocks > 100_000 and peak < 120_000_000
+    found = result(repeated_passages(documents([(1, text), (2, passage), (3, "short")])))
+    assert found[1] == (len(text), [(9_000_000, 9_005_000)], own.encode()) and found[2][2] == b""
