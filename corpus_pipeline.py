@@ -28,9 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts, and one row of it where rows repeat."""
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    left = _without(docs, exact_duplicates(docs)).withColumn("text_sha256", digest)
-    return left.dropDuplicates(["doc_id", "text_sha256"]).select(*docs.columns)
+    # Repeated ids may hold different texts, so rows are told apart by both.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), F.col("doc_id").alias("id"))
+    marks = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"))
+    left = rows.join(marks, ["id", "digest"], "left_anti")
+    return left.dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
