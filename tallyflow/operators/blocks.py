@@ -13,27 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.operators.running import DEFAULT_BUCKET_WIDTH, RunningCount, running
+from tallyflow.operators.running import DEFAULT_BUCKET_WIDTH, RunningCount, Scan, running
 
 
 def positions(
     df: DataFrame, keys: Sequence[str], order: str, name: str = "position",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH, scan: Scan = running,
 ) -> DataFrame:
     """Add the 1-based position of each row within its key, in ``order``."""
-    return running(df, keys, order, [RunningCount(name)], bucket_width=bucket_width)
+    return scan(df, keys, order, [RunningCount(name)], bucket_width=bucket_width)
 
 
 def block_sums(
     df: DataFrame, keys: Sequence[str], order: str, value: str, size: int,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH, scan: Scan = running,
 ) -> DataFrame:
     """Sum of each consecutive, non-overlapping block of ``size`` rows per key.
 
     Rows 1..size form block 1, and so on.  Only complete blocks are
     returned: ``*keys, block_no, block_sum`` with a 64-bit sum.
     """
-    numbered = positions(df.select(*keys, order, value), keys, order, "__pos", bucket_width)
+    numbered = positions(df.select(*keys, order, value), keys, order, "__pos", bucket_width, scan)
     blocks = numbered.withColumn("block_no", F.expr(f"(__pos - 1) div {int(size)} + 1"))
     sums = blocks.groupBy(*keys, "block_no").agg(
         F.sum(F.col(value).cast("bigint")).alias("block_sum"), F.count(F.lit(1)).alias("__rows")

@@ -29,7 +29,7 @@ to summarise a bucket.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,10 @@ from pyspark.sql import functions as F
 # positions, so one bucket holds at most this many rows of a key.
 DEFAULT_BUCKET_WIDTH = 1 << 22
 
-_B = "__bucket"
+BUCKET = "__bucket"
+
+# What runs a scan: :func:`running`, or one with the same arguments that keeps its buckets between runs.
+Scan = Callable[..., DataFrame]
 
 
 def _merge_opt(prefix: Column, current: Column, fn) -> Column:
@@ -263,53 +266,68 @@ def running(
     """
     order = [order] if isinstance(order, str) else list(order)
     keys = list(keys)
+    rows = in_buckets(df, keys, order, bucket_width)
+    if copies:
+        rows = rows.repartition(*keys, BUCKET).distinct()
+    rows = with_elements(rows, order, aggs)
+    joined = rows.join(prefixes(bucket_totals(rows, keys, order, aggs), keys, aggs), on=[*keys, BUCKET], how="inner")
+    return results(scanned(joined, keys, order, aggs), df.columns, aggs)
+
+
+# The steps of the scan.  Callers that keep a scan's buckets between runs use them one by one.
+
+
+def in_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_width: int) -> DataFrame:
+    """The rows with their bucket, without those that have a null key or order value."""
     if bucket_width < 1:
         raise ValueError("bucket_width must be positive")
-    base_cols = df.columns
-
-    rows = df.withColumn(_B, F.expr(f"`{order[0]}` div {int(bucket_width)}"))
-    # The join below implies non-null keys and buckets.  Stating that once, on
+    rows = df.withColumn(BUCKET, F.expr(f"`{order[0]}` div {int(bucket_width)}"))
+    # The later join implies non-null keys and buckets.  Stating that once, on
     # the shared input, keeps both branches' plans identical so Spark reuses
     # the input's exchanges instead of computing the input twice.
-    for c in [*keys, _B]:
+    for c in [*keys, BUCKET]:
         rows = rows.where(F.col(c).isNotNull())
-    if copies:
-        rows = rows.repartition(*keys, _B).distinct()
+    return rows
+
+
+def with_elements(rows: DataFrame, order: Sequence[str], aggs: Sequence[RunningAgg]) -> DataFrame:
+    """The rows with the values that each aggregate folds."""
     for agg in aggs:
         rows = rows.withColumns(agg.row_columns(order))
+    return rows
 
-    frame = (
-        Window.partitionBy(*keys, _B)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
 
-    # Bucket summaries.  Aggregates whose summary depends on row order (the
-    # peak of a running sum) get their in-bucket window on a narrow copy.
-    summary_src = rows
+def scanned(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequence[RunningAgg]) -> DataFrame:
+    """The rows with their running values within the bucket."""
+    frame = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _apply_stages(rows, aggs, lambda a: a.in_bucket(frame))
+
+
+def bucket_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequence[RunningAgg]) -> DataFrame:
+    """One row per key and bucket with what the aggregates carry into later buckets.
+
+    Aggregates whose summary depends on row order (the peak of a running sum)
+    get their in-bucket window on a narrow copy.
+    """
     windowed = [agg for agg in aggs if agg.summary_needs_window]
     if windowed:
-        narrow = set(keys) | {_B} | set(order)
+        narrow = set(keys) | {BUCKET} | set(order)
         for agg in aggs:
             narrow |= set(agg.row_columns(order))
-        summary_src = rows.select(*[c for c in rows.columns if c in narrow])
-        summary_src = _apply_stages(summary_src, windowed, lambda a: a.in_bucket(frame))
-    summary_exprs = {}
-    for agg in aggs:
-        summary_exprs.update(agg.summary())
-    buckets = summary_src.groupBy(*keys, _B).agg(*[e.alias(n) for n, e in summary_exprs.items()])
-
-    before = (
-        (Window.partitionBy(*keys) if keys else Window)
-        .orderBy(_B)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    buckets = _apply_stages(buckets, aggs, lambda a: a.prefix(before))
-    buckets = buckets.drop(*summary_exprs)
-
-    joined = rows.join(buckets, on=[*keys, _B], how="inner")
-    joined = _apply_stages(joined, aggs, lambda a: a.in_bucket(frame))
-    return joined.select(*[F.col(c) for c in base_cols], *[agg.result().alias(agg.name) for agg in aggs])
+        rows = scanned(rows.select(*[c for c in rows.columns if c in narrow]), keys, order, windowed)
+    totals = {name: total for agg in aggs for name, total in agg.summary().items()}
+    return rows.groupBy(*keys, BUCKET).agg(*[total.alias(name) for name, total in totals.items()])
+
+
+def prefixes(totals: DataFrame, keys: Sequence[str], aggs: Sequence[RunningAgg]) -> DataFrame:
+    """Per key and bucket, the aggregates of all earlier buckets."""
+    before = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return _apply_stages(totals, aggs, lambda a: a.prefix(before)).drop(*[name for agg in aggs for name in agg.summary()])
+
+
+def results(rows: DataFrame, columns: Sequence[str], aggs: Sequence[RunningAgg]) -> DataFrame:
+    """The given columns and the running values, from rows that carry in-bucket values and prefixes."""
+    return rows.select(*[F.col(c) for c in columns], *[agg.result().alias(agg.name) for agg in aggs])
 
 
 def auto_bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKET_WIDTH) -> int:

@@ -33,6 +33,7 @@ from tallyflow.operators.running import (
     RunningMin,
     RunningPeakSum,
     RunningSum,
+    Scan,
     running,
 )
 from tallyflow.operators.windows import split_late, window_start
@@ -237,7 +238,7 @@ def current_status(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("reported_at").isNotNull()).groupBy("cab_id").agg(newest).select(*[F.col(f"r.{c}").alias(c) for c in columns])
 
 
-def running_reports(trips: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def running_reports(trips: DataFrame, bucket_width: int | None = None, scan: Scan = running) -> DataFrame:
     """Pickup peaks, pickup means and driver means after each report, from one scan.
 
     Every report counts for its pickup, if that is a real zone, and for its
@@ -249,7 +250,7 @@ def running_reports(trips: DataFrame, bucket_width: int | None = None) -> DataFr
     rows = rows.where(F.col("pax").isNotNull()).select("seq", "pax", F.inline(keys))
     rows = rows.where(((F.col("kind") == "pickup") & ~F.col("group_key").contains("null")) | ((F.col("kind") == "driver") & (F.col("pax") > 0)))
     aggs = [RunningSum("sum", "pax"), RunningCount("count"), RunningPeakSum("peak", "pax")]
-    out = running(rows.where(F.col("group_key").isNotNull()), ["kind", "group_key"], "seq", aggs, copies=True, **_bw(bucket_width))
+    out = scan(rows.where(F.col("group_key").isNotNull()), ["kind", "group_key"], "seq", aggs, copies=True, **_bw(bucket_width))
     report = lambda name, total, value: F.struct(F.lit(name).alias("report"), F.col(total).alias("total"), value.cast("double").alias("value"))
     mean = F.col("sum") / F.col("count")
     reports = F.when(F.col("kind") == "pickup", F.array(report("pickup_peak", "peak", F.col("peak")), report("pickup_avg", "sum", mean)))

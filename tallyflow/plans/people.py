@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import equals_ignore_case
-from tallyflow.operators.running import RunningCount, running
+from tallyflow.operators.running import RunningCount, Scan, running
 from tallyflow.operators.windows import sliding_window_starts
 from tallyflow.sources.tables import read_table
 
@@ -44,11 +44,11 @@ def name_totals(people: DataFrame) -> DataFrame:
     return named.groupBy("first_name").agg(F.count(F.lit(1)).alias("total"))
 
 
-def running_name_counts(people: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def running_name_counts(people: DataFrame, bucket_width: int | None = None, scan: Scan = running) -> DataFrame:
     """For every record with a first name, how often that name has appeared so far."""
     named = people.where(F.col("first_name").isNotNull()).select("seq", "received_at", "first_name")
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
-    return running(named, ["first_name"], "seq", [RunningCount("running_count")], **kw)
+    return scan(named, ["first_name"], "seq", [RunningCount("running_count")], **kw)
 
 
 def sliding_name_max(

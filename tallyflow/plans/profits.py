@@ -22,6 +22,7 @@ from tallyflow.operators.running import (
     RunningMax,
     RunningMin,
     RunningSum,
+    Scan,
     running,
 )
 from tallyflow.session import new_run_dir
@@ -100,7 +101,8 @@ def used_lines(sales: DataFrame) -> DataFrame:
     )
 
 
-def rolling(sales: DataFrame, reports: Sequence[str] = ROLLING_REPORTS, bucket_width: int | None = None) -> DataFrame:
+def rolling(sales: DataFrame, reports: Sequence[str] = ROLLING_REPORTS, bucket_width: int | None = None,
+            scan: Scan = running) -> DataFrame:
     """Per-line running figures of each month, one column group per requested report.
 
     ``sum``/``min``/``max`` pair the running figure with the month's first
@@ -125,7 +127,7 @@ def rolling(sales: DataFrame, reports: Sequence[str] = ROLLING_REPORTS, bucket_w
     if "max_by" in reports:
         aggs.append(RunningArgMin("arg_max", "profit", ["category", "product"], largest=True))
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
-    return running(used_lines(sales), ["month"], "seq", aggs, **kw)
+    return scan(used_lines(sales), ["month"], "seq", aggs, **kw)
 
 
 def report_rows(rolled: DataFrame, report: str) -> DataFrame:
@@ -144,9 +146,9 @@ def running_report(sales: DataFrame, report: str, bucket_width: int | None = Non
     return report_rows(rolling(sales, [report], bucket_width), report)
 
 
-def running_reduce(sales: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def running_reduce(sales: DataFrame, bucket_width: int | None = None, scan: Scan = running) -> DataFrame:
     """Running profit sum and line count per month, with the month's first category and product."""
-    rolled = rolling(sales, ["reduce"], bucket_width)
+    rolled = rolling(sales, ["reduce"], bucket_width, scan)
     return rolled.select("seq", "month", F.col("first.category").alias("category"),
                          F.col("first.product").alias("product"), F.col("run_sum").alias("profit_sum"),
                          F.col("run_count").alias("row_count"))
@@ -166,9 +168,9 @@ def projection(sales: DataFrame) -> DataFrame:
     )
 
 
-def rolling_report(sales: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def rolling_report(sales: DataFrame, bucket_width: int | None = None, scan: Scan = running) -> DataFrame:
     """All five running reports from one scan, as ``report, seq, month, category, product, profit, unit``."""
-    rolled = rolling(sales, ROLLING_REPORTS, bucket_width)
+    rolled = rolling(sales, ROLLING_REPORTS, bucket_width, scan)
     parts = [
         report_rows(rolled, r).select(F.lit(r).alias("report"), "seq", "month", "category", "product",
                                       F.col("profit").cast("bigint").alias("profit"), "unit")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators.blocks import block_sums, sliding_sums
+from tallyflow.operators.blocks import block_sums, positions, sliding_sums
+from tallyflow.operators.running import Scan, running
 from tallyflow.sources.tables import read_table
 
 BLOCK_SIZE = 10
@@ -23,10 +24,15 @@ def kept_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("reading").isNotNull())
 
 
-def series_blocks(readings: DataFrame, size: int = BLOCK_SIZE, bucket_width: int | None = None) -> DataFrame:
+def series_blocks(readings: DataFrame, size: int = BLOCK_SIZE, bucket_width: int | None = None, scan: Scan = running) -> DataFrame:
     """Sum of every complete block of ``size`` consecutive readings per series."""
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
-    return block_sums(kept_readings(readings), ["series_id"], "seq", "reading", size, **kw)
+    return block_sums(kept_readings(readings), ["series_id"], "seq", "reading", size, scan=scan, **kw)
+
+
+def numbered_readings(readings: DataFrame, scan: Scan = running) -> DataFrame:
+    """The readings as :func:`series_blocks` numbers them, for callers that keep the scan."""
+    return positions(kept_readings(readings).select("series_id", "seq", "reading"), ["series_id"], "seq", "__pos", scan=scan)
 
 
 def series_sliding(readings: DataFrame, size: int = BLOCK_SIZE, bucket_width: int | None = None) -> DataFrame:

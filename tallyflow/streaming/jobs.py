@@ -26,11 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import half_up_2dp, tuple_text
+from tallyflow.operators.running import DEFAULT_BUCKET_WIDTH
 from tallyflow.operators.windows import window_start
 from tallyflow.plans import cabs, numbers, people, profits, series, visits
 from tallyflow.session import new_run_dir, path_exists
 from tallyflow.sinks.text import delimited_line
 from tallyflow.streaming.sources import stream_table
+from tallyflow.streaming.stored_scan import StoredScan
 
 # Text files roll over to a new part file after this many lines.
 ROLL_RECORDS = 1_000_000
@@ -48,20 +50,26 @@ class TextOutput:
     hourly: str | None = None  # timestamp column whose hour names the folder
 
 
-def land(feed: DataFrame, out_dir: str) -> DataFrame:
-    """Append what the feed has to offer to ``<out_dir>/landed``; returns all records landed so far.
-
-    ``landed_at`` is the processing time of the micro-batch that brought the record.
-    """
-    rows, path = feed.withColumn("landed_at", F.current_timestamp()), f"{out_dir}/landed"
-    query = (rows.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/landed").trigger(availableNow=True).start())
+def consume(feed: DataFrame, step: Callable[[DataFrame, int], None], out_dir: str, name: str) -> None:
+    """Give each micro-batch of what the feed has to offer to ``step``, which must bear being repeated after a stop."""
+    query = (feed.writeStream.foreachBatch(step).option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+             .trigger(availableNow=True).start())
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    spark = feed.sparkSession
-    if not path_exists(spark, f"{path}/_spark_metadata/0"):
+
+
+def land(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Add what the feed has to offer to ``<out_dir>/landed``; returns all records landed so far.
+
+    Every micro-batch has a folder of its own, which a replay writes again.
+    ``landed_at`` is the processing time of the micro-batch that brought the record.
+    """
+    path, spark = f"{out_dir}/landed", feed.sparkSession
+    rows = feed.withColumn("landed_at", F.current_timestamp())
+    consume(rows, lambda batch, number: batch.write.mode("overwrite").parquet(f"{path}/batch={number}"), out_dir, "landed")
+    if not path_exists(spark, path):
         return spark.createDataFrame([], rows.schema)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -89,6 +97,26 @@ def run_job(feed: DataFrame, report: Callable[[DataFrame], DataFrame], outputs:
     return rows
 
 
+def run_scan(feed: DataFrame, report: Callable[..., DataFrame], outputs: Sequence[TextOutput], out_dir: str) -> DataFrame:
+    """Merge the available input into a stored scan and renew the text of the buckets it changed; returns all rows.
+
+    ``report`` takes records and the scan to use.  Each text output has one
+    file per bucket of arrival positions, in order, so the lines of earlier
+    buckets are neither read nor written again.
+    """
+    def step(batch: DataFrame, _number: int) -> None:
+        rows = report(batch, scan=StoredScan(f"{out_dir}/scan")).persist()
+        for out in outputs:
+            lines = (rows.where(out.where) if out.where is not None else rows).withColumn("bucket", F.expr(f"seq div {DEFAULT_BUCKET_WIDTH}"))
+            (lines.select("bucket", *out.order, out.line.alias("value")).repartition("bucket").sortWithinPartitions("bucket", *out.order)
+             .select("bucket", "value").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+             .text(f"{out_dir}/{out.name}"))
+        rows.unpersist()
+
+    consume(feed, step, out_dir, "scan")
+    return report(feed.sparkSession.createDataFrame([], feed.schema), scan=StoredScan(f"{out_dir}/scan", whole=True))
+
+
 # ---------------------------------------------------------------- jobs: (feed, out_dir) -> rows
 
 
@@ -97,8 +125,8 @@ def cab_reports(trips: DataFrame, out_dir: str) -> DataFrame:
     value = (F.when(F.col("report") == "pickup_peak", F.col("total").cast("string"))
              .when(F.col("report") == "driver_avg", half_up_2dp("total", "count")).otherwise(F.col("value").cast("string")))
     line = F.concat_ws(",", "group_key", value)
-    outputs = [TextOutput(name, line, F.col("report") == name, single_file=True) for name in ("pickup_peak", "pickup_avg", "driver_avg")]
-    return run_job(trips, cabs.running_reports, outputs, out_dir).select("report", "seq", "group_key", "value")
+    outputs = [TextOutput(name, line, F.col("report") == name) for name in ("pickup_peak", "pickup_avg", "driver_avg")]
+    return run_scan(trips, cabs.running_reports, outputs, out_dir).select("report", "seq", "group_key", "value")
 
 
 def cab_status(trips: DataFrame, out_dir: str) -> DataFrame:
@@ -109,14 +137,14 @@ def cab_status(trips: DataFrame, out_dir: str) -> DataFrame:
 def sales_rolling(sales: DataFrame, out_dir: str) -> DataFrame:
     """Five running reports per month, one file each of ``(month,category,product,profit,1)`` lines."""
     line = tuple_text("month", "category", "product", "profit", "unit")
-    outputs = [TextOutput(f"running_{r}", line, F.col("report") == r, single_file=True) for r in profits.ROLLING_REPORTS]
-    return run_job(sales, profits.rolling_report, outputs, out_dir)
+    outputs = [TextOutput(f"running_{r}", line, F.col("report") == r) for r in profits.ROLLING_REPORTS]
+    return run_scan(sales, profits.rolling_report, outputs, out_dir)
 
 
 def sales_reduce(sales: DataFrame, out_dir: str) -> DataFrame:
     """Running profit sum and line count per month, as comma-delimited lines."""
     line = delimited_line(["month", "category", "product", "profit_sum", "row_count"], ",")
-    return run_job(sales, profits.running_reduce, [TextOutput("running_reduce", line)], out_dir)
+    return run_scan(sales, profits.running_reduce, [TextOutput("running_reduce", line)], out_dir)
 
 
 def sales_projection(sales: DataFrame, out_dir: str) -> DataFrame:
@@ -127,16 +155,26 @@ def sales_projection(sales: DataFrame, out_dir: str) -> DataFrame:
 
 def name_counts(roster: DataFrame, out_dir: str) -> DataFrame:
     """Running first-name counts as ``first_name,count`` lines in one file."""
-    output = TextOutput("running_name_count", delimited_line(["first_name", "running_count"], ","), single_file=True)
-    return run_job(roster, lambda rows: people.running_name_counts(rows).drop("received_at"), [output], out_dir)
+    output = TextOutput("running_name_count", delimited_line(["first_name", "running_count"], ","))
+    return run_scan(roster, people.running_name_counts, [output], out_dir).drop("received_at")
 
 
 def block_sums(readings: DataFrame, out_dir: str) -> DataFrame:
-    """Ten-reading block sums per series, in hourly folders of the time they were computed."""
-    report = lambda rows: series.series_blocks(rows).withColumn("processed_at", F.current_timestamp())
+    """Ten-reading block sums per series, in hourly folders of the time they were computed.
+
+    Positions within the series are kept between runs, so a run reads new
+    readings only and late ones move the blocks after them.
+    """
+    scan = f"{out_dir}/scan"
+    consume(readings, lambda batch, _number: series.numbered_readings(batch, StoredScan(scan)), out_dir, "scan")
+    none = readings.sparkSession.createDataFrame([], readings.schema)
+    rows = series.series_blocks(none, scan=StoredScan(scan, whole=True)).withColumn("processed_at", F.current_timestamp())
     output = TextOutput("block_sums", delimited_line(["series_id", "block_no", "block_sum"], ","),
                         order=("series_id", "block_no"), hourly="processed_at")
-    return run_job(readings, report, [output], out_dir).drop("processed_at")
+    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows = readings.sparkSession.read.parquet(f"{out_dir}/rows")
+    write_text(rows, output, f"{out_dir}/block_sums")
+    return rows.drop("processed_at")
 
 
 def parity(values: DataFrame, out_dir: str) -> DataFrame:
