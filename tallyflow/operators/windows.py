@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.running import RunningMax, running
+from tallyflow.operators.running import RunningMax, Scan, running
 
 _UNITS_US = {
     "microsecond": 1,
@@ -94,7 +94,7 @@ def outer_window_extreme(
 
 
 def split_late(
-    df: DataFrame, order: str, ts: str, lateness: str | int | timedelta, bucket_width: int | None = None
+    df: DataFrame, order: str, ts: str, lateness: str | int | timedelta, bucket_width: int | None = None, scan: Scan = running
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (on time, late) by an arrival-order watermark.
 
@@ -106,7 +106,7 @@ def split_late(
     """
     allowed = duration_us(lateness)
     kwargs = {} if bucket_width is None else {"bucket_width": bucket_width}
-    marked = running(df, [], order, [RunningMax("__high", F.unix_micros(F.col(ts)), exclusive=True)], **kwargs)
+    marked = scan(df, [], order, [RunningMax("__high", F.unix_micros(F.col(ts)), exclusive=True)], **kwargs)
     is_late = F.unix_micros(F.col(ts)) < F.col("__high") - F.lit(allowed)
     timed = marked.where(F.col(ts).isNotNull())
     on_time = timed.where(~F.coalesce(is_late, F.lit(False))).drop("__high")

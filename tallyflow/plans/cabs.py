@@ -284,7 +284,7 @@ def running_distinct_pickups(trips: DataFrame, bucket_width: int | None = None)
 
 
 def hourly_pickup_passengers(
-    trips: DataFrame, lateness: str = "2 hours", bucket_width: int | None = None
+    trips: DataFrame, lateness: str = "2 hours", bucket_width: int | None = None, scan: Scan = running
 ) -> tuple[DataFrame, DataFrame]:
     """Hourly (by report time) trips and passengers per pickup, and the late reports set aside.
 
@@ -292,7 +292,7 @@ def hourly_pickup_passengers(
     before the latest ``reported_at`` of any earlier report.
     """
     rows = once_per_seq(trips, ["reported_at", "pickup", "passengers"])
-    on_time, late = split_late(rows, "seq", "reported_at", lateness, **_bw(bucket_width))
+    on_time, late = split_late(rows, "seq", "reported_at", lateness, scan=scan, **_bw(bucket_width))
     used = on_time.where(F.col("pickup").isNotNull() & ~F.col("pickup").contains("null"))
     used = used.withColumn("pax", passengers_or_zero("passengers")).where(F.col("pax").isNotNull())
     windows = (

@@ -19,7 +19,7 @@ from tallyflow.functions.fields import comma_fields, field, int_div, signed_int
 from tallyflow.operators.aggregates import top_per_group
 from tallyflow.operators.dedup import once_per_seq
 from tallyflow.operators.distinct import running_distinct
-from tallyflow.operators.running import RunningAgg, running
+from tallyflow.operators.running import RunningAgg, Scan, running
 from tallyflow.operators.windows import outer_window_extreme, split_late, window_start
 from tallyflow.session import new_run_dir
 from tallyflow.sinks.validated import read_typed, write_validated
@@ -140,7 +140,7 @@ def window_distinct_users_approx(lines: DataFrame, length=CLICK_WINDOW, lg_k: in
     return rows.groupBy("window_start", "website").agg(F.greatest(est, F.lit(1)).alias("users_estimate"))
 
 
-def event_time_counts(lines: DataFrame, lateness="1 hour", length="1 minute", bucket_width=None):
+def event_time_counts(lines: DataFrame, lateness="1 hour", length="1 minute", bucket_width=None, scan: Scan = running):
     """Visits per one-minute window of client time and website, and the late lines set aside.
 
     A line is late when its ``sent_at`` is more than ``lateness`` before the
@@ -148,7 +148,7 @@ def event_time_counts(lines: DataFrame, lateness="1 hour", length="1 minute", bu
     """
     rows = once_per_seq(lines, ["sent_at", "line"])
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
-    on_time, late = split_late(rows, "seq", "sent_at", lateness, **kw)
+    on_time, late = split_late(rows, "seq", "sent_at", lateness, scan=scan, **kw)
     parts = comma_fields("line")
     kept = on_time.where((F.size(parts) >= 5) & (field(parts, 4) != EXCLUDED_COUNTRY))
     counts = (

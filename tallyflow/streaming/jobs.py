@@ -22,12 +22,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import half_up_2dp, tuple_text
 from tallyflow.operators.running import DEFAULT_BUCKET_WIDTH
-from tallyflow.operators.windows import window_start
+from tallyflow.operators.windows import duration_us, outer_window_extreme, window_start
 from tallyflow.plans import cabs, numbers, people, profits, series, visits
 from tallyflow.session import new_run_dir, path_exists
 from tallyflow.sinks.text import delimited_line
@@ -97,6 +97,14 @@ def run_job(feed: DataFrame, report: Callable[[DataFrame], DataFrame], outputs:
     return rows
 
 
+def _by_bucket(rows: DataFrame, columns: Sequence[Column], order: Sequence[str]) -> DataFrameWriter:
+    """A writer of one ordered file per bucket of arrival positions, in place of what these buckets held."""
+    bucket = F.expr(f"seq div {DEFAULT_BUCKET_WIDTH}").alias("bucket")
+    keys = [F.col(c).alias(f"__{c}") for c in order]
+    dealt = rows.select(bucket, *keys, *columns).repartition("bucket").sortWithinPartitions("bucket", *[f"__{c}" for c in order])
+    return dealt.drop(*[f"__{c}" for c in order]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+
+
 def run_scan(feed: DataFrame, report: Callable[..., DataFrame], outputs: Sequence[TextOutput], out_dir: str) -> DataFrame:
     """Merge the available input into a stored scan and renew the text of the buckets it changed; returns all rows.
 
@@ -107,10 +115,8 @@ def run_scan(feed: DataFrame, report: Callable[..., DataFrame], outputs: Sequenc
     def step(batch: DataFrame, _number: int) -> None:
         rows = report(batch, scan=StoredScan(f"{out_dir}/scan")).persist()
         for out in outputs:
-            lines = (rows.where(out.where) if out.where is not None else rows).withColumn("bucket", F.expr(f"seq div {DEFAULT_BUCKET_WIDTH}"))
-            (lines.select("bucket", *out.order, out.line.alias("value")).repartition("bucket").sortWithinPartitions("bucket", *out.order)
-             .select("bucket", "value").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-             .text(f"{out_dir}/{out.name}"))
+            lines = rows.where(out.where) if out.where is not None else rows
+            _by_bucket(lines, [out.line.alias("value")], out.order).text(f"{out_dir}/{out.name}")
         rows.unpersist()
 
     consume(feed, step, out_dir, "scan")
@@ -186,20 +192,19 @@ def parity(values: DataFrame, out_dir: str) -> DataFrame:
 def site_visits(lines: DataFrame, out_dir: str, length: str = visits.CLICK_WINDOW, outer: str | None = None) -> DataFrame:
     """Window counts per website, their maxima and minima, mean times and running distinct lines, one text output each.
 
-    Lines are ``(website,value)`` in hourly folders of the window or arrival.  Returns the window counts.
+    Lines are ``(website,value)`` in folders of the hour in which they were
+    computed.  Returns the window counts.
     """
     landed = land(lines, out_dir)
-    counts = visits.per_site_window(landed, length)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    visits.per_site_window(landed, length).write.mode("overwrite").parquet(f"{out_dir}/rows")
     counts = lines.sparkSession.read.parquet(f"{out_dir}/rows")
-    reports = {"site_counts": counts, "avg_time": visits.avg_time_window(landed, length),
-               "window_max": visits.site_window_extreme(landed, True, length, outer),
-               "window_min": visits.site_window_extreme(landed, False, length, outer)}
+    extreme = lambda largest: outer_window_extreme(counts, "window_start", outer or length, ["website"], "visits", largest, "visits")
+    reports = {"site_counts": counts, "window_max": extreme(True), "window_min": extreme(False), "avg_time": visits.avg_time_window(landed, length),
+               "distinct_lines": visits.running_distinct_lines(landed)}
     for name, rows in reports.items():
-        start, value = rows.columns[0], rows.columns[-1]
-        write_text(rows, TextOutput(name, tuple_text("website", value), order=(start, "website"), hourly=start), f"{out_dir}/{name}")
-    distinct = visits.running_distinct_lines(landed)
-    write_text(distinct, TextOutput("distinct_lines", tuple_text("website", "distinct_lines")), f"{out_dir}/distinct_lines")
+        order, value = rows.columns[0], rows.columns[-1]
+        output = TextOutput(name, tuple_text("website", value), order=(order, "website"), hourly="processed_at")
+        write_text(rows.withColumn("processed_at", F.current_timestamp()), output, f"{out_dir}/{name}")
     return counts
 
 
@@ -214,12 +219,43 @@ def wall_clock_visits(lines: DataFrame, out_dir: str, length: str = "10 seconds"
     return run_job(lines, report, [output], out_dir)
 
 
-def event_time_windows(feed: DataFrame, report: Callable[[DataFrame], tuple[DataFrame, DataFrame]], out_dir: str) -> DataFrame:
-    """Windows of event time in ``<out_dir>/rows``, and the records beyond the allowed delay in ``<out_dir>/late``."""
-    windows, late = report(land(feed, out_dir))
-    late.write.mode("overwrite").parquet(f"{out_dir}/late")
-    windows.write.mode("overwrite").parquet(f"{out_dir}/rows")
-    return feed.sparkSession.read.parquet(f"{out_dir}/rows")
+def event_time_windows(feed: DataFrame, report: Callable[..., tuple[DataFrame, DataFrame]], ts: str, length: str, lateness: str,
+                       out_dir: str) -> DataFrame:
+    """Windows of event time, each written once when the allowed delay has passed it; returns all windows.
+
+    ``<out_dir>/windows`` has a folder per micro-batch with the windows that it
+    completed, ``<out_dir>/open_windows`` those still open when the input ended,
+    which a later run may complete, and ``<out_dir>/late`` the records beyond
+    the allowed delay.  ``report`` takes records and the scan to use, which
+    carries the latest time seen between runs.  A record that only arrives
+    after its window was written counts in the returned rows alone.
+    """
+    spark, scan, path = feed.sparkSession, f"{out_dir}/scan", f"{out_dir}/windows"
+
+    def windows() -> DataFrame:
+        return report(spark.createDataFrame([], feed.schema), scan=StoredScan(scan, whole=True))[0]
+
+    def complete(rows: DataFrame) -> Column:
+        latest = spark.read.parquet(f"{scan}/rows").agg(F.max(F.unix_micros(ts))).first()[0] if path_exists(spark, f"{scan}/rows") else None
+        if latest is None:
+            return F.lit(False)
+        return F.unix_micros("window_start") + duration_us(length) <= latest - duration_us(lateness)
+
+    def step(batch: DataFrame, number: int) -> None:
+        _, late = report(batch, scan=StoredScan(scan))
+        _by_bucket(late, [F.col(c) for c in late.columns], ["seq"]).parquet(f"{out_dir}/late")
+        rows = windows()
+        done = rows.where(complete(rows))
+        if path_exists(spark, path):
+            # A replayed batch is written again, so only those before it count as written.
+            last = spark.read.parquet(path).where(F.col("batch") < number).agg(F.max("window_start")).first()[0]
+            done = done if last is None else done.where(F.col("window_start") > F.lit(last))
+        done.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+    consume(feed, step, out_dir, "scan")
+    rows = windows()
+    rows.where(~complete(rows)).write.mode("overwrite").parquet(f"{out_dir}/open_windows")
+    return rows
 
 
 # ---------------------------------------------------------------- entry points (spark, base_dir)
@@ -270,9 +306,11 @@ def visits_wall_clock_window_counts(spark: SparkSession, base_dir: str, out_dir:
 
 def trips_event_time_window_passengers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     feed = stream_table(spark, base_dir, "cab_trips").select("seq", "reported_at", "pickup", "passengers")
-    return event_time_windows(feed, cabs.hourly_pickup_passengers, out_dir or new_run_dir(spark, "trips_event_time_window_passengers"))
+    return event_time_windows(feed, cabs.hourly_pickup_passengers, "reported_at", "1 hour", "2 hours",
+                              out_dir or new_run_dir(spark, "trips_event_time_window_passengers"))
 
 
 def visits_event_time_window_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     feed = stream_table(spark, base_dir, "site_visit_lines").select("seq", "sent_at", "line")
-    return event_time_windows(feed, visits.event_time_counts, out_dir or new_run_dir(spark, "visits_event_time_window_counts"))
+    return event_time_windows(feed, visits.event_time_counts, "sent_at", "1 minute", "1 hour",
+                              out_dir or new_run_dir(spark, "visits_event_time_window_counts"))

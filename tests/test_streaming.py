@@ -14,9 +14,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.operators.running import RunningArgMin, RunningPeakSum, RunningSum, running
 from tallyflow.plans import cabs, numbers, people, profits, series, visits
 from tallyflow.streaming import jobs
 from tallyflow.streaming.sources import stream_feed, stream_table
+from tallyflow.streaming.stored_scan import StoredScan
 
 
 def _deliver(feed: Path, name: str, table: pa.Table) -> None:
@@ -95,3 +97,42 @@ def test_latest_report_per_cab_and_busiest_hour(spark, data_root):
     lines = spark.createDataFrame([(i, h * 3600 + i, "u,n,i,DE,a.example,1") for i, h in enumerate([1, 2, 2, 5, 5])], "seq bigint, t int, line string")
     best = visits.busiest_inner_window(lines.select("seq", F.timestamp_seconds("t").alias("received_at"), "line")).collect()
     assert [(r.max_visits, r.busiest_start.hour, r.outer_start.hour) for r in best] == [(2, 2, 0)]
+
+
+def test_new_records_replace_their_own_buckets_only(spark, tmp_path):
+    rows = spark.createDataFrame([(n, n % 3, n * 7 % 11 - 3) for n in range(100)], "seq bigint, k int, v int")
+    aggs = [RunningSum("total", "v"), RunningPeakSum("peak", "v"), RunningArgMin("low", "v", ["seq"])]
+    scan = lambda part, whole=False: StoredScan(f"{tmp_path}/scan", whole)(part, ["k"], "seq", aggs, bucket_width=10)
+    files = lambda: {p.parent.name: p.name for p in tmp_path.glob("scan/rows/*/*.parquet")}
+    scan(rows.where("seq < 60 and seq != 33"))
+    before = files()
+    # A late record and two new ones, one of them delivered twice.
+    late = scan(rows.where("seq in (33, 61, 62)").union(rows.where("seq = 61")))
+    assert {name for name, file in files().items() if before.get(name) != file} == {"__bucket=3", "__bucket=6"}
+    assert late.agg(F.min("seq")).first()[0] == 30
+    scan(rows.where("seq > 55"))
+    expected = running(rows, ["k"], "seq", aggs, bucket_width=10)
+    assert sorted(map(tuple, scan(rows.limit(0), True).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_event_time_windows_are_written_once_complete(spark, tmp_path):
+    # Reports made up for the test: hours 1 to 9 in order, then one 3 hours late, then hour 12.
+    hours = [1, 2, 3, 5, 9, 6, 12]
+    trips = spark.createDataFrame([(n, h, "Zone 1", "2") for n, h in enumerate(hours)], "seq bigint, h int, pickup string, passengers string")
+    trips = trips.select("seq", F.timestamp_seconds(F.col("h") * 3600 + 60).alias("reported_at"), "pickup", "passengers")
+    out, written = f"{tmp_path}/out", []
+    for first, last in ((0, 3), (4, 5), (6, 6)):
+        trips.where(F.col("seq").between(first, last)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        feed = stream_feed(spark, f"{tmp_path}/feed", trips.schema)
+        rows = jobs.event_time_windows(feed, cabs.hourly_pickup_passengers, "reported_at", "1 hour", "2 hours", out)
+        hour = lambda df: sorted(r.window_start.hour for r in df.collect())
+        written.append((hour(spark.read.parquet(f"{out}/windows")), hour(spark.read.parquet(f"{out}/open_windows"))))
+    assert written == [([1, 2], [3, 5]), ([1, 2, 3, 5], [9]), ([1, 2, 3, 5, 9], [12])]
+    assert hour(rows) == [1, 2, 3, 5, 9, 12]
+    assert [r.seq for r in spark.read.parquet(f"{out}/late").collect()] == [5]
+
+
+def test_click_outputs_lie_in_folders_of_the_processing_hour(spark, data_root, tmp_path):
+    jobs.site_visits(stream_table(spark, str(data_root / "sf0.001"), "site_visit_lines"), str(tmp_path))
+    for name in ("site_counts", "window_max", "window_min", "avg_time", "distinct_lines"):
+        assert 1 <= len(list(tmp_path.glob(f"{name}/hour=*"))) <= 2
