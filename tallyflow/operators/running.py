@@ -330,6 +330,18 @@ def results(rows: DataFrame, columns: Sequence[str], aggs: Sequence[RunningAgg])
     return rows.select(*[F.col(c) for c in columns], *[agg.result().alias(agg.name) for agg in aggs])
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], time: str, seq: str, columns: Sequence[str], name: str = "previous",
+                  span_us: int = 86_400_000_000) -> DataFrame:
+    """Add the row before each row of its key, by time and then ``seq``, as a struct of both and ``columns``.
+
+    The first row of a key gets null.  One task scans the rows of one key and
+    ``span_us`` microseconds, a day by default.
+    """
+    at = "__at"
+    before = RunningMax(name, F.struct(time, seq, *columns), exclusive=True)
+    return running(df.withColumn(at, F.unix_micros(time)), keys, [at, seq], [before], bucket_width=span_us).drop(at)
+
+
 def auto_bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKET_WIDTH) -> int:
     """A bucket width giving about ``rows_per_bucket`` rows per bucket for this order column.
 

@@ -35,6 +35,7 @@ from tallyflow.operators.running import (
     RunningSum,
     Scan,
     running,
+    with_previous,
 )
 from tallyflow.operators.windows import split_late, window_start
 from tallyflow.session import new_run_dir
@@ -238,6 +239,23 @@ def current_status(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("reported_at").isNotNull()).groupBy("cab_id").agg(newest).select(*[F.col(f"r.{c}").alias(c) for c in columns])
 
 
+def idle_waits(trips: DataFrame) -> DataFrame:
+    """Per zone where cabs dropped passengers, how long they then stood idle before their next trip.
+
+    A wait is an unbroken run of idle reports of one cab between two ongoing
+    ones, from its first idle report to the trip that ends it.
+    """
+    rows = once_per_seq(trips.where(F.col("reported_at").isNotNull()), ["cab_id", "reported_at", "ongoing", "destination"])
+    busy = F.coalesce(equals_ignore_case("ongoing", "yes"), F.lit(False))
+    rows = with_previous(rows.withColumn("busy", busy).drop("ongoing"), ["cab_id"], "reported_at", "seq", ["busy", "destination"])
+    # Only the reports at which a cab changes its status matter; a trip's predecessor among them is where its wait began.
+    changes = rows.where(F.col("busy") != F.col("previous.busy")).select("cab_id", "reported_at", "seq", "busy", F.col("previous.destination").alias("zone"))
+    waits = with_previous(changes, ["cab_id"], "reported_at", "seq", ["zone"], "began").where("busy and began.zone is not null")
+    length = F.unix_micros("reported_at") - F.unix_micros("began.reported_at")
+    return waits.groupBy(F.col("began.zone").alias("destination")).agg(
+        F.count(F.lit(1)).alias("waits"), (F.sum(length) / F.count(F.lit(1)) / 1e6).alias("avg_wait_seconds"), (F.max(length) / 1e6).alias("longest_wait_seconds"))
+
+
 def running_reports(trips: DataFrame, bucket_width: int | None = None, scan: Scan = running) -> DataFrame:
     """Pickup peaks, pickup means and driver means after each report, from one scan.
 
@@ -402,6 +420,10 @@ def cab_idle_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return idle_share(trips_table(spark, base_dir))
 
 
+def cab_idle_waits_by_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    return idle_waits(trips_table(spark, base_dir))
+
+
 def pickup_zone_normalized_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized_pickup_totals(trips_table(spark, base_dir))
 
@@ -617,3 +639,15 @@ SELECT cab_type_key, spellings, passengers,
        CASE WHEN sum(passengers) OVER () <> 0 THEN passengers / sum(passengers) OVER () END AS share
 FROM g
 """
+
+IDLE_WAITS_SQL = """
+WITH t AS (SELECT DISTINCT seq, cab_id, reported_at, destination, coalesce(lower(ongoing) = 'yes', false) AS busy
+           FROM cab_trips WHERE reported_at IS NOT NULL),
+r AS (SELECT *, sum(CASE WHEN busy THEN 1 ELSE 0 END) OVER (PARTITION BY cab_id ORDER BY reported_at, seq) AS trip FROM t),
+idle AS (SELECT cab_id, trip, min(reported_at) AS began FROM r WHERE NOT busy GROUP BY cab_id, trip),
+w AS (SELECT a.destination, epoch_us(b.reported_at) - epoch_us(i.began) AS us
+      FROM idle i JOIN r a ON a.cab_id = i.cab_id AND a.trip = i.trip AND a.busy
+      JOIN r b ON b.cab_id = i.cab_id AND b.trip = i.trip + 1 AND b.busy)
+SELECT destination, count(*) AS waits, CAST(sum(us) AS BIGINT) / count(*) / 1e6 AS avg_wait_seconds, max(us) / 1e6 AS longest_wait_seconds
+FROM w WHERE destination IS NOT NULL GROUP BY destination
+"""

@@ -171,15 +171,10 @@ def projection(sales: DataFrame) -> DataFrame:
 def rolling_report(sales: DataFrame, bucket_width: int | None = None, scan: Scan = running) -> DataFrame:
     """All five running reports from one scan, as ``report, seq, month, category, product, profit, unit``."""
     rolled = rolling(sales, ROLLING_REPORTS, bucket_width, scan)
-    parts = [
-        report_rows(rolled, r).select(F.lit(r).alias("report"), "seq", "month", "category", "product",
-                                      F.col("profit").cast("bigint").alias("profit"), "unit")
-        for r in ROLLING_REPORTS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sources = {"sum": ("first", "run_sum"), "min": ("first", "run_min"), "max": ("first", "run_max"), "min_by": ("arg_min", "arg_min.v"), "max_by": ("arg_max", "arg_max.v")}
+    reports = [F.struct(F.lit(name).alias("report"), F.col(f"{record}.category").alias("category"), F.col(f"{record}.product").alias("product"),
+                        F.col(value).cast("bigint").alias("profit")) for name, (record, value) in sources.items()]
+    return rolled.select("seq", "month", F.inline(F.array(*reports))).select("report", "seq", "month", "category", "product", "profit", F.lit(1).alias("unit"))
 
 
 # ---------------------------------------------------------------- entry points (spark, base_dir)

@@ -19,8 +19,8 @@ from tallyflow.functions.fields import comma_fields, field, int_div, signed_int
 from tallyflow.operators.aggregates import top_per_group
 from tallyflow.operators.dedup import once_per_seq
 from tallyflow.operators.distinct import running_distinct
-from tallyflow.operators.running import RunningAgg, Scan, running
-from tallyflow.operators.windows import outer_window_extreme, split_late, window_start
+from tallyflow.operators.running import RunningAgg, RunningMax, Scan, running, with_previous
+from tallyflow.operators.windows import duration_us, outer_window_extreme, split_late, window_start
 from tallyflow.session import new_run_dir
 from tallyflow.sinks.validated import read_typed, write_validated
 from tallyflow.sources.tables import read_table
@@ -29,6 +29,7 @@ from tallyflow.sources.tables import read_table
 # per-site maxima and minima (equal lengths repeat the inner counts).
 CLICK_WINDOW = "5 milliseconds"
 EXCLUDED_COUNTRY = "US"
+SESSION_GAP = "30 minutes"
 FIELD_NAMES = ["user_id", "network", "ip", "country", "website", "time_spent"]
 
 def lines_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,6 +235,55 @@ def running_distinct_users_approx(lines: DataFrame, lg_k: int = 12, bucket_width
     return out.select("seq", "website", "users_estimate")
 
 
+def audience_overlap(lines: DataFrame, sites_per_task: int = 1000) -> DataFrame:
+    """For every two websites with common users, how many they are and their share of both audiences together.
+
+    A user of very many websites has a pair for every two of them; the pairs
+    of one user are dealt to one task for each ``sites_per_task`` websites.
+    """
+    audience = with_fields(lines).where("n_fields >= 5").select("user_id", "website").distinct()
+    sites = audience.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / sites_per_task).cast("int").alias("parts"))
+    rows = audience.join(sites, "user_id")
+    left = rows.select("user_id", F.pmod(F.xxhash64("website"), "parts").cast("int").alias("part"), F.col("website").alias("website_a"))
+    right = rows.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("website").alias("website_b"))
+    common = left.join(right, ["user_id", "part"]).where("website_a < website_b").groupBy("website_a", "website_b").agg(F.count(F.lit(1)).alias("common_users"))
+    users = audience.groupBy("website").agg(F.count(F.lit(1)).alias("users"))
+    for side in ("a", "b"):
+        common = common.join(users.select(F.col("website").alias(f"website_{side}"), F.col("users").alias(f"users_{side}")), f"website_{side}")
+    return common.select("website_a", "website_b", "common_users",
+                         (F.col("common_users") / (F.col("users_a") + F.col("users_b") - F.col("common_users"))).alias("overlap"))
+
+
+def next_click_flows(lines: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """From each website, where users click next within ``gap``, and the share of the website's visits that do."""
+    visits = parsed(lines, ["user_id", "received_at", "website"], F.col("n_fields") >= 5)
+    moves = with_previous(visits, ["user_id"], "received_at", "seq", ["website"]).where(~_starts_session(gap))
+    moves = moves.groupBy(F.col("previous.website").alias("website"), F.col("website").alias("next_website")).agg(F.count(F.lit(1)).alias("moves"))
+    totals = visits.groupBy("website").agg(F.count(F.lit(1)).alias("visits"))
+    return moves.join(totals, "website").select("website", "next_website", "moves", (F.col("moves") / F.col("visits")).alias("share"))
+
+
+def _starts_session(gap: str) -> Column:
+    """Whether a row comes ``gap`` or more after its user's row before it."""
+    return F.coalesce(F.unix_micros("received_at") - F.unix_micros("previous.received_at") >= duration_us(gap), F.lit(True))
+
+
+def session_rows(visits: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """The visits (``seq, user_id, received_at, website``) with the start of their session.
+
+    Each user's visits are scanned day by day, so a user with very many visits is spread over tasks.
+    """
+    rows = with_previous(visits, ["user_id"], "received_at", "seq", []).withColumn("at", F.unix_micros("received_at"))
+    start = RunningMax("session_start", F.when(_starts_session(gap), F.col("received_at")))
+    return running(rows, ["user_id"], ["at", "seq"], [start], bucket_width=duration_us("1 day")).drop("at", "previous")
+
+
+def sessions(rows: DataFrame) -> DataFrame:
+    """One row per session of :func:`session_rows`: its last visit, number of visits and of different websites."""
+    return rows.groupBy("user_id", "session_start").agg(
+        F.max("received_at").alias("session_end"), F.count(F.lit(1)).alias("visits"), F.count_distinct("website").alias("websites"))
+
+
 def typed_visits(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate lines into (typed visits, quarantined lines with fewer than five fields)."""
     rows = with_fields(once_per_seq(lines, ["received_at", "sent_at", "line"]))
@@ -313,6 +363,14 @@ def visits_wall_clock_window_counts(spark: SparkSession, base_dir: str) -> DataF
     return wall_clock_counts(lines_table(spark, base_dir))
 
 
+def site_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audience_overlap(lines_table(spark, base_dir))
+
+
+def site_next_click_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return next_click_flows(lines_table(spark, base_dir))
+
+
 def visits_site_time_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return site_time_totals(lines_table(spark, base_dir))
 
@@ -410,3 +468,27 @@ SELECT seq, received_at, sent_at, f[1] AS user_id, f[2] AS network, f[3] AS ip,
        CASE WHEN regexp_matches(f[6], '^-?[0-9]+$') THEN TRY_CAST(f[6] AS INTEGER) END AS time_spent
 FROM p WHERE len(f) >= 5
 """
+
+# DuckDB keeps trailing empty fields, so they are cut off first.
+_USER_VISITS = """
+WITH f AS (SELECT DISTINCT seq, received_at, string_split(regexp_replace(line, ',+$', ''), ',') AS p FROM site_visit_lines),
+v AS (SELECT seq, received_at, p[1] AS user_id, p[5] AS website FROM f WHERE len(p) >= 5),
+g AS (SELECT *, lag(received_at) OVER u AS before, lag(website) OVER u AS last_site FROM v WINDOW u AS (PARTITION BY user_id ORDER BY received_at, seq))
+"""
+AUDIENCE_OVERLAP_SQL = _USER_VISITS + """
+, a AS (SELECT DISTINCT user_id, website FROM v), n AS (SELECT website, count(*) AS users FROM a GROUP BY website),
+c AS (SELECT x.website AS website_a, y.website AS website_b, count(*) AS common_users
+      FROM a x JOIN a y ON x.user_id = y.user_id AND x.website < y.website GROUP BY ALL)
+SELECT website_a, website_b, common_users, common_users / (s.users + t.users - common_users) AS overlap
+FROM c JOIN n s ON s.website = website_a JOIN n t ON t.website = website_b
+"""
+NEXT_CLICK_FLOWS_SQL = _USER_VISITS + """
+, n AS (SELECT website, count(*) AS visits FROM v GROUP BY website),
+m AS (SELECT last_site, website AS next_website, count(*) AS moves FROM g WHERE received_at < before + INTERVAL 30 MINUTE GROUP BY ALL)
+SELECT last_site AS website, next_website, moves, moves / visits AS share FROM m JOIN n ON n.website = last_site
+"""
+USER_SESSIONS_SQL = _USER_VISITS + """
+, s AS (SELECT *, sum(CASE WHEN received_at < before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY received_at, seq) AS session FROM g)
+SELECT user_id, min(received_at) AS session_start, max(received_at) AS session_end, count(*) AS visits, count(DISTINCT website) AS websites
+FROM s GROUP BY user_id, session
+"""

@@ -106,6 +106,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path, lambda fs, p: fs.getFileStatus(p).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; a missing folder is empty."""
+    return _file_system(spark, path, lambda fs, p: [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else [])
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Remove an intermediate table; ``path`` must lie in a folder that :func:`new_run_dir` gave to this run."""
     _file_system(spark, path, lambda fs, p: fs.delete(p, True))

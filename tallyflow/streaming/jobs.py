@@ -29,7 +29,7 @@ from tallyflow.functions.fields import half_up_2dp, tuple_text
 from tallyflow.operators.running import DEFAULT_BUCKET_WIDTH
 from tallyflow.operators.windows import duration_us, outer_window_extreme, window_start
 from tallyflow.plans import cabs, numbers, people, profits, series, visits
-from tallyflow.session import new_run_dir, path_exists
+from tallyflow.session import folder_names, new_run_dir, path_exists
 from tallyflow.sinks.text import delimited_line
 from tallyflow.streaming.sources import stream_table
 from tallyflow.streaming.stored_scan import StoredScan
@@ -60,6 +60,11 @@ def consume(feed: DataFrame, step: Callable[[DataFrame, int], None], out_dir: st
         query.stop()
 
 
+def batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the micro-batches that have a finished folder ``batch=<number>`` below ``path``."""
+    return [int(name.removeprefix("batch=")) for name in folder_names(spark, path) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def land(feed: DataFrame, out_dir: str) -> DataFrame:
     """Add what the feed has to offer to ``<out_dir>/landed``; returns all records landed so far.
 
@@ -208,6 +213,46 @@ def site_visits(lines: DataFrame, out_dir: str, length: str = visits.CLICK_WINDO
     return counts
 
 
+def user_sessions(lines: DataFrame, out_dir: str, gap: str = visits.SESSION_GAP) -> DataFrame:
+    """Sessions of each user's visits, which end after ``gap`` without one; returns all of them.
+
+    ``<out_dir>/sessions`` has a folder per micro-batch with the sessions that
+    were complete by then, ``<out_dir>/open_visits`` one with the visits of
+    those still open, which is all that the next micro-batch needs.  The
+    arrival clock rises, so a line from before the last open visit can only
+    be a copy.  ``<out_dir>/open_sessions`` holds what was open when the input ended.
+    """
+    spark, done, open_visits = lines.sparkSession, f"{out_dir}/sessions", f"{out_dir}/open_visits"
+    kept_for = duration_us(gap)
+
+    def step(batch: DataFrame, number: int) -> None:
+        rows = visits.parsed(batch, ["user_id", "received_at", "website"], F.col("n_fields") >= 5)
+        latest = batch.agg(F.max("received_at")).first()[0]
+        before = [n for n in batches(spark, open_visits) if n < number]
+        if before:
+            held = spark.read.parquet(f"{open_visits}/batch={max(before)}")
+            clock = held.agg(F.max("clock")).first()[0]
+            latest = max(filter(None, (latest, clock)), default=None)
+            rows = rows.where(F.unix_micros("received_at") > F.unix_micros(F.lit(clock)) - kept_for) if clock else rows
+            rows = rows.unionByName(held.where("seq is not null").drop("clock")).distinct()
+        rows = visits.session_rows(rows, gap)
+        ends = visits.sessions(rows)
+        complete = F.unix_micros("session_end") + kept_for <= F.unix_micros(F.lit(latest))
+        ends.where(complete).write.mode("overwrite").parquet(f"{done}/batch={number}")
+        still = rows.join(ends.where(~complete).select("user_id", "session_start"), ["user_id", "session_start"], "left_semi").drop("session_start")
+        # The clock is kept in a row of its own, as no session may be open.
+        clock = spark.range(1).select(F.lit(latest).cast("timestamp").alias("clock"))
+        still.unionByName(clock, allowMissingColumns=True).write.mode("overwrite").parquet(f"{open_visits}/batch={number}")
+
+    consume(lines, step, out_dir, "sessions")
+    ran = batches(spark, open_visits)
+    if not ran:
+        return visits.sessions(visits.session_rows(visits.parsed(spark.createDataFrame([], lines.schema), ["user_id", "received_at", "website"], F.lit(True))))
+    held = spark.read.parquet(f"{open_visits}/batch={max(ran)}").where("seq is not null").drop("clock")
+    visits.sessions(visits.session_rows(held, gap)).write.mode("overwrite").parquet(f"{out_dir}/open_sessions")
+    return spark.read.parquet(done).drop("batch").unionByName(spark.read.parquet(f"{out_dir}/open_sessions"))
+
+
 def wall_clock_visits(lines: DataFrame, out_dir: str, length: str = "10 seconds") -> DataFrame:
     """Non-US visits per website in tumbling windows of the machine clock at which they were first processed."""
     def report(landed: DataFrame) -> DataFrame:
@@ -253,7 +298,8 @@ def event_time_windows(feed: DataFrame, report: Callable[..., tuple[DataFrame, D
         done.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
     consume(feed, step, out_dir, "scan")
-    rows = windows()
+    windows().write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
     rows.where(~complete(rows)).write.mode("overwrite").parquet(f"{out_dir}/open_windows")
     return rows
 
@@ -299,6 +345,11 @@ def site_visit_stream_report(spark: SparkSession, base_dir: str, out_dir: str |
     return site_visits(stream_table(spark, base_dir, "site_visit_lines"), out_dir or new_run_dir(spark, "site_visit_stream_report"))
 
 
+def visit_user_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    feed = stream_table(spark, base_dir, "site_visit_lines").select("seq", "received_at", "line")
+    return user_sessions(feed, out_dir or new_run_dir(spark, "visit_user_sessions"))
+
+
 def visits_wall_clock_window_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     feed = stream_table(spark, base_dir, "site_visit_lines")
     return wall_clock_visits(feed, out_dir or new_run_dir(spark, "visits_wall_clock_window_counts"))

@@ -27,7 +27,7 @@ from tallyflow.operators.running import (
     scanned,
     with_elements,
 )
-from tallyflow.session import checkpointed, path_exists
+from tallyflow.session import new_run_dir, path_exists, remove_written, written
 
 
 class StoredScan:
@@ -54,9 +54,11 @@ class StoredScan:
                 rows = rows.unionByName(before.select(*rows.columns))
             rows = with_elements(rows.distinct(), order, aggs)
             # A copy first, as the partitions that it was read from are replaced.
-            merged = checkpointed(scanned(rows, keys, order, aggs))
+            folder = new_run_dir(spark, "merged")
+            merged = written(scanned(rows, keys, order, aggs), folder)
             self._replace(bucket_totals(merged, keys, order, aggs), "totals")
             self._replace(merged, "rows")
+            remove_written(spark, folder)
         elif not path_exists(spark, f"{self.folder}/rows"):
             return running(df, keys, order, aggs, bucket_width)
         stored = self._read(spark, "rows")
@@ -70,6 +72,6 @@ class StoredScan:
         return spark.read.parquet(f"{self.folder}/{name}").withColumn(BUCKET, F.col(BUCKET).cast("bigint"))
 
     def _replace(self, rows: DataFrame, name: str) -> None:
-        """Write one file per bucket, in place of what the buckets held."""
-        (rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Write the rows of whole buckets in place of what these held."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(f"{self.folder}/{name}"))

@@ -34,6 +34,10 @@ CASES = [
     (cabs.trips_event_time_window_passengers, cabs.HOURLY_PICKUP_PASSENGERS_SQL),
     (jobs.cab_stream_report, cabs.STREAM_REPORT_SQL),
     (jobs.trips_event_time_window_passengers, cabs.HOURLY_PICKUP_PASSENGERS_SQL),
+    (cabs.cab_idle_waits_by_zone, cabs.IDLE_WAITS_SQL),
+    (visits.site_audience_overlap, visits.AUDIENCE_OVERLAP_SQL),
+    (visits.site_next_click_flows, visits.NEXT_CLICK_FLOWS_SQL),
+    (jobs.visit_user_sessions, visits.USER_SESSIONS_SQL),
     (persons.person_place_inner_join, persons.INNER_JOIN_SQL),
     (persons.person_place_left_join, persons.LEFT_JOIN_SQL),
     (persons.person_place_right_join, persons.RIGHT_JOIN_SQL),
