@@ -64,6 +64,18 @@ def sliding_window_starts(ts: Column | str, length: str, every: str) -> Column:
     return F.transform(steps, lambda k: F.timestamp_micros(last - k * F.lit(slide)))
 
 
+def sliding_extreme(df: DataFrame, ts: str, length: str, every: str, keys: Sequence[str], value: str, name: str, largest: bool = True) -> DataFrame:
+    """The largest (or smallest) ``value`` per sliding window and key, as ``window_start, *keys, name``.
+
+    Rows are first reduced to one per pane, the stretch of ``every`` between
+    two window starts; only those go to all windows that contain the pane.
+    """
+    fn = F.max if largest else F.min
+    panes = df.groupBy(window_start(ts, every).alias("__pane"), *keys).agg(fn(value).alias(name))
+    windows = panes.select(F.explode(sliding_window_starts("__pane", length, every)).alias("window_start"), *keys, name)
+    return windows.groupBy("window_start", *keys).agg(fn(name).alias(name))
+
+
 def tumbling_counts(
     df: DataFrame, ts: str, length: str | int | timedelta, keys: Sequence[str], name: str = "count"
 ) -> DataFrame:

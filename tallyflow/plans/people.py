@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import equals_ignore_case
 from tallyflow.operators.running import RunningCount, Scan, running
-from tallyflow.operators.windows import sliding_window_starts
+from tallyflow.operators.windows import sliding_extreme
 from tallyflow.sources.tables import read_table
 
 RECORD_COLUMNS = ["seq", "first_name", "last_name", "gender"]
@@ -56,12 +56,7 @@ def sliding_name_max(
 ) -> DataFrame:
     """Highest running name count per first name in sliding windows of arrival time."""
     counted = running_name_counts(people, bucket_width)
-    windows = counted.select(
-        F.explode(sliding_window_starts("received_at", length, every)).alias("window_start"),
-        "first_name",
-        "running_count",
-    )
-    return windows.groupBy("window_start", "first_name").agg(F.max("running_count").alias("max_count"))
+    return sliding_extreme(counted, "received_at", length, every, ["first_name"], "running_count", "max_count")
 
 
 def people_male(spark: SparkSession, base_dir: str) -> DataFrame:
