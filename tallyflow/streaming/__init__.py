@@ -1,6 +1,6 @@
 """Structured Streaming forms of the per-record and windowed reports.
 
-``sources`` reads feed folders as streams, ``stateful`` holds the per-key
-state steps, ``jobs`` wires them to idempotent per-batch outputs, and
-``event_time`` runs event-time windows with an exact per-record lateness rule.
+``sources`` reads feed folders as streams, ``stored_scan`` keeps the buckets of
+a running scan between runs, and ``jobs`` wires both to the reports and their
+text outputs.
 """

@@ -1,20 +1,18 @@
-"""Structured Streaming jobs: feeds are landed as they arrive, reports follow from all that has landed.
-
-Every job has two parts.  A stream appends the feed's new files to
-``<out>/landed`` through Spark's file sink, which commits each micro-batch
-exactly once, also when it is replayed after a stop.  Once the available input
-is consumed, the job's report is computed from the landed records and replaces
-the one before:
-
-* its rows are in ``<out>/rows``;
-* its text outputs are in ``<out>/<output>``, hourly ones in folders named
-  ``hour=<yyyy-MM-dd--HH>``.
-
-Records are told apart by their exact ``seq``, and running values follow the
-order of ``seq``.  So files may arrive in any order, or more than once, without
-a record being lost, counted twice or taken for late.  Run a job again with the
-same ``out_dir`` and it resumes where it stopped.  The reports are the batch
-plans: they scan long keys in buckets and never gather a key in one task.
+"""Structured Streaming jobs: each takes what its feed has to offer, and goes on from there when run again.
+
+A job is run with an ``out_dir`` and resumes in it.  Its micro-batches write to
+folders of their own or replace whole partitions, so that one repeated after a
+stop changes nothing.  There are three kinds:
+
+* running reports (:func:`run_scan`) merge new records into a stored scan and
+  renew the text of the buckets from the first changed one on;
+* windows of event time and sessions write each result once, when complete, and
+  what was still open when the input ended apart from those;
+* other reports (:func:`run_job`) land their feed and compute their rows from
+  all landed records.
+
+Records are told apart by their exact ``seq``, and running values follow its
+order, so their files may arrive in any order or more than once.
 """
 
 from __future__ import annotations
