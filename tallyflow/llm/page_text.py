@@ -9,8 +9,10 @@ cut where many different pages of the host have them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -48,6 +50,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         # Open elements: tag, whether their text is dropped, the kind of article element around, first block.
         self.open: list[tuple[str, bool, str, int]] = [("", False, "", 0)]
+        self.open_tags: Counter[str] = Counter()
         self.text: list[str] = []
         self.blocks: list[tuple[str, str]] = []
         self.subtrees: list[tuple[str, int, int]] = []
@@ -68,6 +71,7 @@ class PageParser(HTMLParser):
         if not dropped and (tag == "article" or tag == "main" and not article):
             article = tag
         self.open.append((tag, dropped, article, len(self.blocks)))
+        self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -93,11 +97,15 @@ class PageParser(HTMLParser):
 
     def close_element(self, tags: set[str], holders: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all in it, unless a holder stands between."""
+        # Damaged pages nest deeply, so open elements are only searched for what is there.
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
                 if any(element[0] in BLOCKS for element in self.open[i:]):
                     self.end_block()
                 for tag, dropped, _, first in self.open[i:]:
+                    self.open_tags[tag] -= 1
                     if tag in BLOCKS and not dropped and first < len(self.blocks):
                         self.subtrees.append((tag, first, len(self.blocks)))
                 del self.open[i:]
@@ -119,13 +127,13 @@ class PageParser(HTMLParser):
         kinds = {kind for _, kind in self.blocks}
         kind = next((k for k in ("article", "main") if k in kinds), "")
         size = sum(len(text) for text, k in self.blocks if k == kind)
+        lengths = [0, *accumulate(len(text) for text, _ in self.blocks)]
         within: list[list[int]] = [[] for _ in self.blocks]
         for tag, first, end in self.subtrees:
-            own = self.blocks[first:end]
             # Paragraphs of a marked article are its own even where other pages quote them, and so is the bulk of any page.
-            if tag in ("article", "main", "body", "html") or kind and tag in PARAGRAPHS or 2 * sum(len(t) for t, _ in own) > size:
+            if tag in ("article", "main", "body", "html") or kind and tag in PARAGRAPHS or 2 * (lengths[end] - lengths[first]) > size:
                 continue
-            name = xxhash.xxh64_intdigest("\x1f".join([tag, *(t for t, _ in own)])) - (1 << 63)
+            name = xxhash.xxh64_intdigest("\x1f".join([tag, *(t for t, _ in self.blocks[first:end])])) - (1 << 63)
             for i in range(first, end):
                 within[i].append(name)
         return [(text, w) for (text, k), w in zip(self.blocks, within) if k == kind]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from tallyflow.llm.page_text import main_texts, page_blocks
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
@@ -39,3 +41,9 @@ def test_templates_recur_on_a_host_and_articles_stay(spark):
         assert got[f"quoted.example{i}"] == f"A line that all pages quote.\nOwn text {i}"
     assert all(got[f"copy{i}"] == "The same page.\nEvery time." for i in range(20))
     assert got["none"] == got["empty"] == "" and got["alone"].startswith("Home\nNews\nStory") and got["alone"].endswith("reserved")
+
+
+def test_a_damaged_page_with_many_open_elements_parses_quickly():
+    started = time.process_time()
+    blocks = page_blocks("<div>some words " * 100_000)
+    assert len(blocks) == 100_000 and time.process_time() - started < 20
