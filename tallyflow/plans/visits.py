@@ -182,11 +182,11 @@ def site_time_totals(lines: DataFrame) -> DataFrame:
     return sums.withColumn("avg_time", int_div("total_time", "visits"))
 
 
-def running_distinct_lines(lines: DataFrame, bucket_width=None) -> DataFrame:
-    """For every non-US visit, distinct whole lines its website has received so far."""
+def running_distinct_lines(lines: DataFrame, bucket_width=None, count=running_distinct) -> DataFrame:
+    """For every non-US visit, distinct whole lines its website has received so far, as ``count`` finds them."""
     kw = {} if bucket_width is None else {"bucket_width": bucket_width}
     rows = clicks(lines, ["website", "line"])
-    return running_distinct(rows, ["website"], "seq", "line", "distinct_lines", **kw).select(
+    return count(rows, ["website"], "seq", "line", "distinct_lines", **kw).select(
         "seq", "website", "distinct_lines"
     )
 

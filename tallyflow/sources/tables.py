@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.fields import field
-
 # Fixed record layouts: field name and Spark type, in file order.
 TRIP_LAYOUT = [
     ("cab_id", "string"), ("plate", "string"), ("cab_type", "string"), ("driver", "string"),
@@ -62,12 +60,12 @@ def parse_delimited(lines: DataFrame, layout: Sequence[tuple[str, str]], sep: st
                     text_col: str = "value") -> DataFrame:
     """Type delimited text lines with a fixed layout.
 
-    No quoting and no trimming; extra fields are ignored and missing ones
-    read as null.  Numeric fields use the ANSI cast, so a bad number in a
-    field that is read fails the job, as a malformed record should.
+    No quoting and no trimming; extra fields are ignored.  A missing field or
+    a bad number fails the job if that field is read, as a malformed record
+    should; a null line gives nulls.
     """
     parts = F.split(F.col(text_col), re.escape(sep), -1)
-    cols = [field(parts, i + 1).cast(t).alias(n) for i, (n, t) in enumerate(layout)]
+    cols = [F.element_at(parts, i + 1).cast(t).alias(n) for i, (n, t) in enumerate(layout)]
     keep = [c for c in lines.columns if c != text_col]
     return lines.select(*keep, *cols)
 

@@ -17,6 +17,7 @@ order, so their files may arrive in any order or more than once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ from tallyflow.plans import cabs, numbers, people, profits, series, visits
 from tallyflow.session import folder_names, new_run_dir, path_exists
 from tallyflow.sinks.text import delimited_line
 from tallyflow.streaming.sources import stream_table
+from tallyflow.streaming.stored_distinct import StoredDistinct
 from tallyflow.streaming.stored_scan import StoredScan
 
 # Text files roll over to a new part file after this many lines.
@@ -108,6 +110,23 @@ def _by_bucket(rows: DataFrame, columns: Sequence[Column], order: Sequence[str])
     return dealt.drop(*[f"__{c}" for c in order]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
 
 
+def write_hourly(rows: DataFrame, line: Column, part: Column, order: Sequence[str], path: str) -> None:
+    """Write lines to ``<path>/hour=<hour>/part=<part>``, in place of what these parts held.
+
+    The hour is that of the first time a part was written; it stays in that
+    folder.  Large parts are split into several files, each in order.
+    """
+    spark = rows.sparkSession
+    files = spark.read.text(path).inputFiles() if folder_names(spark, path) else []
+    places = {int(place[2]): place[1] for place in (re.search("/hour=([^/]+)/part=([^/]+)/", file) for file in files) if place}
+    hours = spark.createDataFrame(list(places.items()), "part bigint, known string")
+    hour = F.coalesce("known", F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH")).alias("hour")
+    lines = rows.select(part.alias("part"), *order, line.alias("value")).join(hours, "part", "left").select(hour, "part", *order, "value")
+    lines = lines.hint("rebalance", F.col("part")).sortWithinPartitions("hour", "part", *order).select("hour", "part", "value")
+    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", ROLL_RECORDS)
+     .partitionBy("hour", "part").text(path))
+
+
 def run_scan(feed: DataFrame, report: Callable[..., DataFrame], outputs: Sequence[TextOutput], out_dir: str) -> DataFrame:
     """Merge the available input into a stored scan and renew the text of the buckets it changed; returns all rows.
 
@@ -196,19 +215,38 @@ def site_visits(lines: DataFrame, out_dir: str, length: str = visits.CLICK_WINDO
     """Window counts per website, their maxima and minima, mean times and running distinct lines, one text output each.
 
     Lines are ``(website,value)`` in folders of the hour in which they were
-    computed.  Returns the window counts.
+    first computed.  Landed visits are kept by day of arrival, and new ones renew
+    the windows of their days only.  Returns the window counts.
     """
-    landed = land(lines, out_dir)
-    visits.per_site_window(landed, length).write.mode("overwrite").parquet(f"{out_dir}/rows")
-    counts = lines.sparkSession.read.parquet(f"{out_dir}/rows")
-    extreme = lambda largest: outer_window_extreme(counts, "window_start", outer or length, ["website"], "visits", largest, "visits")
-    reports = {"site_counts": counts, "window_max": extreme(True), "window_min": extreme(False), "avg_time": visits.avg_time_window(landed, length),
-               "distinct_lines": visits.running_distinct_lines(landed)}
-    for name, rows in reports.items():
-        order, value = rows.columns[0], rows.columns[-1]
-        output = TextOutput(name, tuple_text("website", value), order=(order, "website"), hourly="processed_at")
-        write_text(rows.withColumn("processed_at", F.current_timestamp()), output, f"{out_dir}/{name}")
-    return counts
+    spark, landed, counts = lines.sparkSession, f"{out_dir}/landed", f"{out_dir}/rows"
+    outer = outer or length
+    # Whole outer windows that last a day together, or one that lasts longer.
+    span = duration_us(outer) * max(1, duration_us("1 day") // duration_us(outer))
+    part = lambda time: F.expr(f"coalesce((unix_micros({time}) - pmod(unix_micros({time}), {span})) div {span}, -1)")
+    replace = lambda rows, *parts: rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+
+    def step(batch: DataFrame, number: int) -> None:
+        new = batch.select("seq", "received_at", "line", part("received_at").alias("part"), F.lit(number).alias("batch"))
+        replace(new, "part", "batch").parquet(landed)
+        changed = [r.part for r in batch.select(part("received_at").alias("part")).distinct().collect()]
+        if not changed:
+            return
+        days = spark.read.parquet(landed).where(F.col("part").isin(changed)).select("seq", "received_at", "line")
+        found = visits.per_site_window(days, length)
+        replace(found.withColumn("part", part("window_start")), "part").parquet(counts)
+        found = spark.read.parquet(counts).where(F.col("part").isin(changed)).drop("part")
+        extreme = lambda largest: outer_window_extreme(found, "window_start", outer, ["website"], "visits", largest, "visits")
+        windows = {"site_counts": found, "window_max": extreme(True), "window_min": extreme(False), "avg_time": visits.avg_time_window(days, length)}
+        for name, rows in windows.items():
+            write_hourly(rows, tuple_text("website", rows.columns[-1]), part(rows.columns[0]), [rows.columns[0], "website"], f"{out_dir}/{name}")
+        distinct = visits.running_distinct_lines(batch, count=StoredDistinct(f"{out_dir}/distinct", number))
+        bucket = F.expr(f"seq div {DEFAULT_BUCKET_WIDTH}")
+        write_hourly(distinct, tuple_text("website", "distinct_lines"), bucket, ["seq"], f"{out_dir}/distinct_lines")
+
+    consume(lines, step, out_dir, "visits")
+    if not path_exists(spark, counts):
+        return visits.per_site_window(spark.createDataFrame([], lines.schema), length)
+    return spark.read.parquet(counts).drop("part")
 
 
 def user_sessions(lines: DataFrame, out_dir: str, gap: str = visits.SESSION_GAP) -> DataFrame:

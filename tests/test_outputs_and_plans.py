@@ -126,9 +126,18 @@ def test_delimited_text_round_trip_batch_and_stream(spark, tmp_path):
 def test_parse_delimited_takes_the_separator_literally(spark, sep):
     from tallyflow.sources.tables import PLACE_LAYOUT, parse_delimited
 
-    lines = spark.createDataFrame([(f"7{sep}Oslo{sep}extra",), ("8",)], "value string")
+    lines = spark.createDataFrame([(f"7{sep}Oslo{sep}extra",), (f"8{sep}",)], "value string")
     got = sorted(tuple(r) for r in parse_delimited(lines, PLACE_LAYOUT, sep).collect())
-    assert got == [(7, "Oslo"), (8, None)]
+    assert got == [(7, "Oslo"), (8, "")]
+
+
+def test_a_missing_field_fails_the_job_that_reads_it(spark):
+    from tallyflow.sources.tables import PLACE_LAYOUT, parse_delimited
+
+    places = parse_delimited(spark.createDataFrame([("7,Oslo",), ("8",)], "value string"), PLACE_LAYOUT)
+    assert sorted(r.person_id for r in places.select("person_id").collect()) == [7, 8]
+    with pytest.raises(Exception, match="INVALID_ARRAY_INDEX"):
+        places.collect()
 
 
 def test_ingest_writes_typed_and_quarantined_rows_in_one_table(spark, tmp_path):

@@ -14,10 +14,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyflow.operators.distinct import running_distinct
 from tallyflow.operators.running import RunningArgMin, RunningPeakSum, RunningSum, running
 from tallyflow.plans import cabs, numbers, people, profits, series, visits
 from tallyflow.streaming import jobs
 from tallyflow.streaming.sources import stream_feed, stream_table
+from tallyflow.streaming.stored_distinct import StoredDistinct
 from tallyflow.streaming.stored_scan import StoredScan
 
 
@@ -136,3 +138,36 @@ def test_click_outputs_lie_in_folders_of_the_processing_hour(spark, data_root, t
     jobs.site_visits(stream_table(spark, str(data_root / "sf0.001"), "site_visit_lines"), str(tmp_path))
     for name in ("site_counts", "window_max", "window_min", "avg_time", "distinct_lines"):
         assert 1 <= len(list(tmp_path.glob(f"{name}/hour=*"))) <= 2
+
+
+def test_click_outputs_go_on_from_the_last_run(spark, tmp_path):
+    # Click lines made up for the test: one per hour for four days; every line comes back after 7 or more hours.
+    lines = spark.range(96).selectExpr("id as seq", "timestamp_seconds(id * 3600) as received_at",
+                                       "concat('u', id % 7, ',n,i,DE,', if(id % 2 = 0, 'a', 'b'), '.example,', id % 3) as line")
+    out, reads = f"{tmp_path}/out", []
+    # The first day comes last but one, so first occurrences move; the last file repeats known records.
+    for part in ("seq >= 24 and seq < 72", "seq < 24", "seq >= 72 or seq = 30"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        counts = jobs.site_visits(stream_feed(spark, f"{tmp_path}/feed", lines.schema), out, "2 hours", "4 hours")
+        reads.append({file.parent.name: file.name for file in (tmp_path / "out/rows").glob("part=*/*.parquet")})
+    text = lambda name: sorted(r.value for r in spark.read.text(f"{out}/{name}").collect())
+    expected = lambda rows: sorted(f"({r.website},{r[-1]})" for r in rows.collect())
+    assert sorted(counts.collect()) == sorted(visits.per_site_window(lines, "2 hours").collect())
+    assert text("site_counts") == expected(visits.per_site_window(lines, "2 hours"))
+    assert text("window_max") == expected(visits.site_window_extreme(lines, True, "2 hours", "4 hours"))
+    assert text("window_min") == expected(visits.site_window_extreme(lines, False, "2 hours", "4 hours"))
+    assert text("avg_time") == expected(visits.avg_time_window(lines, "2 hours"))
+    assert text("distinct_lines") == expected(visits.running_distinct_lines(lines))
+    # The third day had no new visits after the first run.
+    assert reads[0]["part=2"] == reads[2]["part=2"] and reads[0]["part=1"] != reads[2]["part=1"]
+
+
+def test_distinct_counts_follow_first_occurrences_that_move(spark, tmp_path):
+    rows = spark.createDataFrame([(n, n % 2, n * n % 13 if n % 5 else None) for n in range(60)], "seq bigint, k int, v int")
+    expected = {(r.seq, r.distinct_count) for r in running_distinct(rows, ["k"], "seq", "v").collect()}
+    got = {}
+    for number, part in enumerate(["seq >= 40", "seq between 20 and 45", "seq between 20 and 45", "seq < 20"]):
+        # The third call repeats the second micro-batch, as after a stop.
+        counts = StoredDistinct(f"{tmp_path}/counts", min(number, 1) if number < 3 else 2)
+        got |= {r.seq: r.distinct_count for r in counts(rows.where(part), ["k"], "seq", "v", bucket_width=10).collect()}
+    assert set(got.items()) == expected
