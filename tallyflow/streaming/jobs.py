@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -119,9 +120,10 @@ def write_hourly(rows: DataFrame, line: Column, part: Column, order: Sequence[st
     spark = rows.sparkSession
     files = spark.read.text(path).inputFiles() if folder_names(spark, path) else []
     places = {int(place[2]): place[1] for place in (re.search("/hour=([^/]+)/part=([^/]+)/", file) for file in files) if place}
-    hours = spark.createDataFrame(list(places.items()), "part bigint, known string")
-    hour = F.coalesce("known", F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH")).alias("hour")
-    lines = rows.select(part.alias("part"), *order, line.alias("value")).join(hours, "part", "left").select(hour, "part", *order, "value")
+    lines = rows.select(F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("hour"), part.alias("part"), *order, line.alias("value"))
+    if places:
+        known = spark.createDataFrame(list(places.items()), "part bigint, known string")
+        lines = lines.join(known, "part", "left").withColumn("hour", F.coalesce("known", "hour"))
     lines = lines.hint("rebalance", F.col("part")).sortWithinPartitions("hour", "part", *order).select("hour", "part", "value")
     (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", ROLL_RECORDS)
      .partitionBy("hour", "part").text(path))
@@ -237,11 +239,20 @@ def site_visits(lines: DataFrame, out_dir: str, length: str = visits.CLICK_WINDO
         found = spark.read.parquet(counts).where(F.col("part").isin(changed)).drop("part")
         extreme = lambda largest: outer_window_extreme(found, "window_start", outer, ["website"], "visits", largest, "visits")
         windows = {"site_counts": found, "window_max": extreme(True), "window_min": extreme(False), "avg_time": visits.avg_time_window(days, length)}
-        for name, rows in windows.items():
-            write_hourly(rows, tuple_text("website", rows.columns[-1]), part(rows.columns[0]), [rows.columns[0], "website"], f"{out_dir}/{name}")
-        distinct = visits.running_distinct_lines(batch, count=StoredDistinct(f"{out_dir}/distinct", number))
-        bucket = F.expr(f"seq div {DEFAULT_BUCKET_WIDTH}")
-        write_hourly(distinct, tuple_text("website", "distinct_lines"), bucket, ["seq"], f"{out_dir}/distinct_lines")
+
+        def write_windows(name: str) -> None:
+            time, value = windows[name].columns[0], windows[name].columns[-1]
+            write_hourly(windows[name], tuple_text("website", value), part(time), [time, "website"], f"{out_dir}/{name}")
+
+        def write_distinct() -> None:
+            rows = visits.running_distinct_lines(batch, count=StoredDistinct(f"{out_dir}/distinct", number))
+            bucket = F.expr(f"seq div {DEFAULT_BUCKET_WIDTH}")
+            write_hourly(rows, tuple_text("website", "distinct_lines"), bucket, ["seq"], f"{out_dir}/distinct_lines")
+
+        # The outputs don't depend on each other, so their jobs share the cluster.
+        with ThreadPoolExecutor(len(windows) + 1) as pool:
+            for done in [pool.submit(write_distinct), *[pool.submit(write_windows, name) for name in windows]]:
+                done.result()
 
     consume(lines, step, out_dir, "visits")
     if not path_exists(spark, counts):
