@@ -13,7 +13,7 @@ sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ DEPTH = 3
 SIGNATURE = 128
 NODE_ROWS = 1000
 BLOCK_SHINGLES = 2_000_000
+COMMON_ROWS = 8
 # By the lowest percentage they serve: trees, and signature bytes that must agree.  At similarity 0.85, 109 of 128 bytes
 # do on average, with a deviation of 4; at 0.80, 102 do, with a deviation of 4.5.
 SETTINGS = {85: (12, 86), 80: (17, 76)}
@@ -111,18 +112,40 @@ def _similar_signatures(classes: DataFrame, trees: int, agreeing: int) -> DataFr
     members = nodes[0]
     for deeper in nodes[1:]:
         members = members.union(deeper)
-    members = _in_blocks(members, "node", F.ceil(F.col("size") / NODE_ROWS))
-    rows = members.join(classes.select("id", "sig"), "id").select("grp", "id", "sig")
-    return (rows.repartition("grp").sortWithinPartitions("grp")
-            .mapInArrow(lambda batches: _signature_links(batches, agreeing), "a bigint, b bigint"))
+    signatures = classes.select("id", "sig")
 
+    def link(groups: DataFrame) -> DataFrame:
+        rows = groups.join(signatures, "id").select("grp", "id", "sig").repartition("grp").sortWithinPartitions("grp")
+        return rows.mapInArrow(lambda batches: _signature_links(batches, agreeing), "a bigint, b bigint")
 
-def _in_blocks(rows: DataFrame, group: str, blocks) -> DataFrame:
-    """Column ``grp``: the group, or for a large one each pair of its blocks, so that all its rows still meet."""
-    rows = rows.withColumn("blocks", blocks.cast("int")).withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda other: F.xxhash64(group, F.least("mine", other), F.greatest("mine", other)))
-    return rows.withColumn("grp", F.explode(pairs)).drop("blocks", "mine")
+    return _connected_in_groups(members.select("id", F.col("node").alias("grp"), F.lit(1).alias("weight")), NODE_ROWS, link)
+
+
+def _connected_in_groups(rows: DataFrame, limit: int, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links ``a, b`` that connect the rows ``id, grp, weight`` of each group as a comparison of all of them would.
+
+    ``link`` finds them among rows of one ``grp``.  A group heavier than
+    ``limit`` is cut into blocks with a few rows in common, over which near
+    copies connect.  Only rows that stay apart from the largest component of
+    their group then meet all of its blocks.
+    """
+    blocks = lambda weights: F.ceil(F.sum(weights) / limit).cast("int")
+    dealt = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    named = lambda part, *names: part.select("id", F.xxhash64("grp", *names).alias("grp"))
+    rows = checkpointed(rows.join(rows.groupBy("grp").agg(blocks("weight").alias("blocks")), "grp").withColumn("block", dealt("blocks")))
+    large = rows.filter("blocks > 1")
+    common = large.groupBy("grp", "blocks", F.pmod(F.xxhash64("id", "grp"), F.lit(COMMON_ROWS))).agg(F.min("id").alias("id"))
+    links = checkpointed(link(named(rows, "block").union(named(common.withColumn("block", each("blocks")), "block"))))
+    if large.isEmpty():
+        return links
+    large = large.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    largest = large.groupBy("grp", "component").count().groupBy("grp").agg(F.max(F.struct("count", "component")).alias("largest"))
+    apart = checkpointed(large.join(largest, "grp").filter("component != largest.component").select("id", "grp", "weight", "blocks"))
+    parts = apart.groupBy("grp").agg(blocks("weight").alias("parts"))
+    asking = apart.join(parts, "grp").withColumn("part", dealt("parts")).withColumn("block", each("blocks"))
+    asked = large.join(parts, "grp").withColumn("part", each("parts"))
+    return links.union(link(named(asking, "part", "block").union(named(asked, "part", "block"))))
 
 
 def _spanning(count: int, similar) -> Iterator[tuple[int, np.ndarray]]:
@@ -156,9 +179,6 @@ def _signature_links(batches: Iterable[pa.RecordBatch], agreeing: int) -> Iterat
 def _confirmed(texts: DataFrame, classes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` confirmed on the full sets of the documents of each cluster."""
     clusters = clusters.select(F.col("node").alias("id"), "component").join(classes.select("id", "n"), "id")
-    sizes = clusters.groupBy("component").agg(F.sum("n").alias("size"))
-    members = _in_blocks(clusters.join(sizes, "component"), "component", F.ceil(F.col("size") / BLOCK_SHINGLES))
-    rows = texts.join(members.select("id", "grp"), "id").select("grp", "id", "text")
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "grp"):
@@ -174,7 +194,11 @@ def _confirmed(texts: DataFrame, classes: DataFrame, clusters: DataFrame, percen
                 a, b = np.array(links, np.int64).T
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return rows.repartition("grp").sortWithinPartitions("grp").mapInArrow(confirm, "a bigint, b bigint")
+    def link(groups: DataFrame) -> DataFrame:
+        rows = texts.join(groups, "id").select("grp", "id", "text")
+        return rows.repartition("grp").sortWithinPartitions("grp").mapInArrow(confirm, "a bigint, b bigint")
+
+    return _connected_in_groups(clusters.select("id", F.col("component").alias("grp"), F.col("n").alias("weight")), BLOCK_SHINGLES, link)
 
 
 def _set_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:

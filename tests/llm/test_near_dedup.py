@@ -6,7 +6,7 @@ import random
 import re
 
 from tallyflow.llm.graph import connected_components
-from tallyflow.llm.near_dedup import near_duplicates
+from tallyflow.llm.near_dedup import _connected_in_groups, near_duplicates
 
 
 def shingles(text):
@@ -71,6 +71,21 @@ def test_large_nodes_are_split_without_losing_links(documents, monkeypatch):
     assert result(near_duplicates(documents(rows))) == brute_force(rows)
 
 
+def test_a_large_group_makes_few_rows(spark):
+    """300 rows alike, one like a single one of them, and two like each other, in blocks of about 20."""
+    alike = "(l.id < 300 and r.id < 300) or (l.id = 17 and r.id = 900) or (l.id = 901 and r.id = 902)"
+    met = []
+
+    def link(groups):
+        met.append(groups.count())
+        return groups.alias("l").join(groups.alias("r"), "grp").where(f"l.id < r.id and ({alike})").selectExpr("l.id as a", "r.id as b")
+
+    rows = spark.createDataFrame([(n, 1, 1) for n in [*range(300), 900, 901, 902]], "id bigint, grp bigint, weight int")
+    components = {r.node: r.component for r in connected_components(_connected_in_groups(rows, 20, link)).collect()}
+    assert components == {**dict.fromkeys([*range(300), 900], 0), 901: 901, 902: 901}
+    assert sum(met) < 3 * 303
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
 
