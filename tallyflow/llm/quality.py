@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import text_slices
 from tallyflow.llm.logistic import fit_logistic, sigmoid
+from tallyflow.session import checkpointed
 from tallyflow.sources.tables import read_table
 
 SAMPLE_TEXTS = 10_000
@@ -80,7 +81,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray | None, site: Column, pat
             evidence = np.full(len(forms), 0.5) if weights is None else sigmoid(forms @ weights)
             yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(np.clip(evidence, 1e-6, 1 - 1e-6))], ["id", "site", "path", "evidence"])
 
-    judged = rows.mapInArrow(judge, f"id {rows.schema['id'].dataType.simpleString()}, site string, path string, evidence double")
+    # Read four times below, so the texts are judged once.
+    judged = checkpointed(rows.mapInArrow(judge, f"id {rows.schema['id'].dataType.simpleString()}, site string, path string, evidence double"))
     paths = judged.groupBy("site", "path").agg(F.sum("evidence").alias("good"), F.count("*").alias("docs"))
     sites = paths.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("docs").alias("site_docs"))
     whole = sites.agg(F.sum("site_good") / F.sum("site_docs"), _strength("site_good", "site_docs")).first()
