@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from tallyflow.llm.graph import connected_components
+import pyarrow as pa
+
+from tallyflow.llm.graph import _thinned, connected_components
 from tallyflow.llm.near_dedup import _connected_in_groups, near_duplicates
 
 
@@ -94,3 +96,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 150), 100)}
+
+
+def test_a_group_linked_many_times_over_keeps_one_link_per_node():
+    links = [(a, b) for a in range(60) for b in range(a + 1, 60)] + [(101, 100), (102, 101)]
+    batches = [pa.RecordBatch.from_pydict({"u": [u for u, _ in part], "v": [v for _, v in part]}) for part in (links[:900], links[900:])]
+    thinned = [(r["u"], r["v"]) for batch in _thinned(batches) for r in batch.to_pylist()]
+    assert sorted(thinned) == [(0, n) for n in range(1, 60)] + [(100, 101), (100, 102)]
