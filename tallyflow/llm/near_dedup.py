@@ -124,7 +124,8 @@ def _similar_signatures(classes: DataFrame, trees: int, agreeing: int) -> DataFr
 def _connected_in_groups(rows: DataFrame, limit: int, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links ``a, b`` that connect the rows ``id, grp, weight`` of each group as a comparison of all of them would.
 
-    ``link`` finds them among rows of one ``grp``.  A group heavier than
+    ``link`` finds them among rows ``id, grp, asks`` of one ``grp``; pairs of
+    rows that don't ask may be left out.  A group heavier than
     ``limit`` is cut into blocks with a few rows in common, over which near
     copies connect.  Only rows that stay apart from the largest component of
     their group then meet all of its blocks.
@@ -132,7 +133,7 @@ def _connected_in_groups(rows: DataFrame, limit: int, link: Callable[[DataFrame]
     blocks = lambda weights: F.ceil(F.sum(weights) / limit).cast("int")
     dealt = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    named = lambda part, *names: part.select("id", F.xxhash64("grp", *names).alias("grp"))
+    named = lambda part, *names, asks=True: part.select("id", F.xxhash64("grp", *names).alias("grp"), F.lit(asks).alias("asks"))
     rows = checkpointed(rows.join(rows.groupBy("grp").agg(blocks("weight").alias("blocks")), "grp").withColumn("block", dealt("blocks")))
     large = rows.filter("blocks > 1")
     common = large.groupBy("grp", "blocks", F.pmod(F.xxhash64("id", "grp"), F.lit(COMMON_ROWS))).agg(F.min("id").alias("id"))
@@ -145,7 +146,7 @@ def _connected_in_groups(rows: DataFrame, limit: int, link: Callable[[DataFrame]
     parts = apart.groupBy("grp").agg(blocks("weight").alias("parts"))
     asking = apart.join(parts, "grp").withColumn("part", dealt("parts")).withColumn("block", each("blocks"))
     asked = large.join(parts, "grp").withColumn("part", each("parts"))
-    return links.union(link(named(asking, "part", "block").union(named(asked, "part", "block"))))
+    return links.union(link(named(asking, "part", "block").union(named(asked, "part", "block", asks=False))))
 
 
 def _spanning(count: int, similar) -> Iterator[tuple[int, np.ndarray]]:

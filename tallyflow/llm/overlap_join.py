@@ -2,9 +2,10 @@
 
 To find the partners of a document, its shingles are looked up in an inverted
 index.  Whoever overlaps enough must be on at least T of the lists.  Following
-DivideSkip, the T - 1 longest lists are set aside: the short rest is merged
-with a heap, which yields few candidates, and only those are looked up in the
-long lists by binary search.
+DivideSkip, the T - 1 longest lists are set aside: the short rest is merged,
+which yields few candidates, and only those are looked up in the long lists by
+binary search.  Shingles of a single document count for no overlap, so of many
+copies of a text only those altered little have candidates at all.
 
 An index of a whole corpus fits no machine, so documents are first dealt into
 groups that no link can cross.  A set is cut into slightly more parts, by
@@ -17,8 +18,6 @@ connected group gets an index of its own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from heapq import merge
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import group_bounds, text_slices, whole_groups
 from tallyflow.llm.graph import connected_components
+from tallyflow.llm.near_dedup import _connected_in_groups
 from tallyflow.llm.text_hashes import mix, shingle_sets
 from tallyflow.session import checkpointed
 from tallyflow.sources.tables import read_table
@@ -34,6 +34,8 @@ from tallyflow.sources.tables import read_table
 SHINGLE_WORDS = 3
 INDEX_SHINGLES = 1_000_000
 SLICE_BYTES = 1 << 19
+# Binary searches done at a time.
+PROBES = 1 << 20
 # Parts beyond those needed for one equal part.  They let a set leave its empty parts out unless it has more than this many.
 SPARE_PARTS = 3
 _FACTORS = np.random.default_rng(23).integers(1, 1 << 63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -173,48 +175,30 @@ def _chained_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _linked(texts: DataFrame, members: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links ``a, b`` that connect the documents of each cluster as all its links would.
-
-    A cluster too large for one index is cut into blocks that all hold its
-    first document.  What that document isn't connected with afterwards is
-    looked up in every block.
-    """
-    sizes = members.groupBy("cluster").agg(F.sum("n").alias("size"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-    members = members.join(sizes, "cluster").withColumn("blocks", F.ceil(F.col("size") / INDEX_SHINGLES).cast("int"))
-    members = checkpointed(members.select("id", "cluster", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    large = members.filter("blocks > 1")
-    pivots = large.filter("id = cluster").select("id", "cluster", every_block)
-    rows = members.select("id", "cluster", "block").union(pivots).distinct().withColumn("asks", F.lit(True))
-    links = checkpointed(_searched(texts, rows, percent, words))
-    if large.isEmpty():
-        return links
-    reached = connected_components(links).withColumnRenamed("node", "id")
-    asking = (large.join(reached, "id", "left").filter("component is null or component != cluster")
-              .select("id", "cluster", every_block, F.lit(True).alias("asks")))
-    answering = large.select("id", "cluster", "block", F.lit(False).alias("asks"))
-    both = asking.union(answering).groupBy("id", "cluster", "block").agg(F.max("asks").alias("asks"))
-    return links.union(_searched(texts, both, percent, words))
+    """Links ``a, b`` that connect the documents of each cluster as all its links would; one index holds a part of a large cluster."""
+    several = members.groupBy("cluster").count().filter("count > 1")
+    rows = members.join(several, "cluster").select("id", F.col("cluster").alias("grp"), F.col("n").alias("weight"))
+    return _connected_in_groups(rows, INDEX_SHINGLES, lambda groups: _searched(texts, groups, percent, words))
 
 
 def _searched(texts: DataFrame, rows: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links ``a, b`` found in the index of each block, for the documents that ask."""
+    """Links ``a, b`` found in the index of each group ``grp``, for the documents that ask."""
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block"):
+        for table in whole_groups(batches, "grp"):
             ids, asks = table.column("id").to_numpy(), table.column("asks").to_numpy()
             sets: list[np.ndarray] = []
             for _, data, offsets in text_slices(table.to_batches(), "text", SLICE_BYTES):
                 shingles, sizes = shingle_sets(data, offsets, words)
                 sets.extend(np.split(shingles, np.cumsum(sizes)[:-1]))
-            bounds = group_bounds(table.column("block").to_numpy())
+            bounds = group_bounds(table.column("grp").to_numpy())
             links = [(int(ids[start + a]), int(ids[start + b])) for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist())
                      for a, b in overlapping(sets[start:end], percent, asks[start:end])]
             if links:
                 a, b = np.array(links, np.int64).T
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    keyed = rows.select("id", "asks", F.xxhash64("cluster", "block").alias("block"))
-    return (texts.join(keyed, "id").select("block", "id", "asks", "text").repartition("block").sortWithinPartitions("block")
+    once = rows.groupBy("id", "grp").agg(F.max("asks").alias("asks"))
+    return (texts.join(once, "id").select("grp", "id", "asks", "text").repartition("grp").sortWithinPartitions("grp")
             .mapInArrow(search, "a bigint, b bigint"))
 
 
@@ -227,34 +211,49 @@ def overlapping(sets: list[np.ndarray], percent: int, asks: np.ndarray) -> Itera
         return
     sizes = np.array([len(s) for s in sets])
     tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    own = np.split(tokens, np.cumsum(sizes)[:-1])
+    ends = np.cumsum(sizes)
+    own = np.split(tokens, ends[:-1])
     # All inverted lists end to end, as token * sets + set: sorted, so that any list can be searched.
     index = np.sort(tokens * len(sets) + np.repeat(np.arange(len(sets)), sizes))
     starts = np.searchsorted(index, np.arange(int(tokens.max()) + 2) * len(sets))
     lengths = np.diff(starts)
-    group = np.arange(len(sets))
-    settled = np.zeros(len(sets), bool)
-    for item in np.flatnonzero(asks).tolist():
-        if settled[item]:
+    # A set has no more in common with another than its shingles that any other set has.
+    shared = np.diff(np.concatenate([[0], np.cumsum(lengths[tokens] > 1)])[np.concatenate([[0], ends])])
+    kinds, kind = np.unique(sizes, return_inverse=True)
+    most = np.zeros(len(kinds), np.int64)
+    np.maximum.at(most, kind, shared)
+    needed = lambda item, others: -(-percent * (sizes[item] + others) // (100 + percent))
+    group, members = np.arange(len(sets)), {n: [n] for n in range(len(sets))}
+    order, hub = np.flatnonzero(asks).tolist(), None
+    if asks.all():
+        # Whoever is connected with one chosen set needn't ask, as all others do.  The one with the most common shingles reaches most.
+        hub = int(np.argmax(np.diff(np.concatenate([[0], np.cumsum(lengths[tokens])])[np.concatenate([[0], ends])]) / np.maximum(sizes, 1)))
+        order = [hub, *(n for n in order if n != hub)]
+    for item in order:
+        if hub not in (None, item) and group[item] == group[hub]:
+            continue
+        least = needed(item, kinds)
+        least = least[least <= np.minimum(most, shared[item])]
+        if not len(least):
             continue
-        least = -(-percent * int(sizes[item]) // 100)
-        lists = own[item][np.argsort(lengths[own[item]], kind="stable")]
-        short, long = lists[:len(lists) - least + 1], lists[len(lists) - least + 1:]
-        merged = merge(*((index[starts[t]: starts[t + 1]] - t * len(sets)).tolist() for t in short[lengths[short] > 1].tolist()))
-        near = []
-        for other, times in groupby(merged):
-            if other == item or group[other] == group[item]:
-                continue
-            probes = long * len(sets) + other
-            at = np.minimum(np.searchsorted(index, probes), len(index) - 1)
-            common = sum(1 for _ in times) + int((index[at] == probes).sum())
-            if 100 * common >= percent * (int(sizes[item] + sizes[other]) - common):
-                near.append(other)
-                yield item, other
-                group[group == group[other]] = group[item]
-        # Sets linked with the first one are connected, so a link among them adds nothing; all others have to ask.
-        if near and not settled.any() and asks.all():
-            settled[near] = True
+        lists = own[item][lengths[own[item]] > 1]
+        lists = lists[np.argsort(lengths[lists], kind="stable")]
+        short, long = np.split(lists, [len(lists) - int(least.min()) + 1])
+        others, common = np.unique(np.concatenate([index[starts[t]: starts[t + 1]] - t * len(sets) for t in short.tolist()]), return_counts=True)
+        enough = needed(item, sizes[others])
+        able = (group[others] != group[item]) & (shared[others] >= enough) & (common + len(long) >= enough)
+        others, common, enough = others[able], common[able], enough[able]
+        step = 1 + PROBES // (len(long) + 1)
+        for at in range(0, len(others), step):
+            probes = long[:, None] * len(sets) + others[at: at + step]
+            found = index[np.minimum(np.searchsorted(index, probes), len(index) - 1)] == probes
+            common[at: at + step] += found.sum(0)
+        near = others[common >= enough]
+        for label, other in zip(*(x.tolist() for x in np.unique(group[near], return_index=True))):
+            yield item, int(near[other])
+            low, high = sorted((label, int(group[item])), key=lambda n: len(members[n]))
+            group[members[low]] = high
+            members[high] += members.pop(low)
 
 
 def document_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:

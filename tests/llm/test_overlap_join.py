@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -96,3 +97,14 @@ def test_search_connects_what_all_pairs_connect():
             g = [min(g[a], g[b]) if x in (g[a], g[b]) else x for x in g]
         return g
     assert groups(found) == groups(map(tuple, links))
+
+
+def test_near_misses_of_a_large_group_cost_little():
+    """1,000 copies of one set, each altered a little too much to be linked with another, and one link among them."""
+    rng = np.random.default_rng(8)
+    base = np.unique(rng.integers(0, 1 << 62, 400, dtype=np.uint64))
+    sets = [np.unique(np.concatenate([rng.permutation(base)[25:], rng.integers(0, 1 << 62, 25, dtype=np.uint64)])) for _ in range(1000)]
+    sets.append(np.sort(sets[700][1:]))
+    began = time.process_time()
+    assert {frozenset(p) for p in overlapping(sets, 90, np.ones(len(sets), bool))} == {frozenset((700, 1000))}
+    assert time.process_time() - began < 5
