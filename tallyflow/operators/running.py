@@ -257,9 +257,10 @@ def running(
 
     Plan: bucket summaries come from a partial aggregation of the rows
     (map-side combined, so a hot key costs one row per bucket), a small
-    window folds them into per-bucket prefixes, the prefixes join the rows
-    on ``(keys, bucket)``, and the in-bucket window reuses that join's
-    partitioning.  The rows are shuffled once.
+    window folds them into per-bucket prefixes, and these join the rows on
+    ``(keys, bucket)`` as they leave the in-bucket window, whose partitioning
+    and order the join reuses.  The rows are shuffled and sorted once, without
+    the prefixes, which may be far larger than a row.
 
     With ``copies``, rows equal in all columns count once.  Copies share key
     and bucket, so they meet in the scan's own shuffle and need no other.
@@ -270,8 +271,8 @@ def running(
     if copies:
         rows = rows.repartition(*keys, BUCKET).distinct()
     rows = with_elements(rows, order, aggs)
-    joined = rows.join(prefixes(bucket_totals(rows, keys, order, aggs), keys, aggs), on=[*keys, BUCKET], how="inner")
-    return results(scanned(joined, keys, order, aggs), df.columns, aggs)
+    before = prefixes(bucket_totals(rows, keys, order, aggs), keys, aggs)
+    return results(scanned(rows, keys, order, aggs).join(before, on=[*keys, BUCKET], how="inner"), df.columns, aggs)
 
 
 # The steps of the scan.  Callers that keep a scan's buckets between runs use them one by one.

@@ -101,6 +101,14 @@ def test_windows_are_never_keyed_by_the_raw_key_alone(spark, data_root):
     assert all("__bucket" in line for line in windows)
 
 
+def test_rows_are_scanned_without_the_sketches_of_earlier_buckets(spark, data_root):
+    """A sketch is far larger than a visit, so it joins the rows as they leave the window, not before they are sorted for it."""
+    lines = _plan(visits.visits_running_distinct_users_approx(spark, str(data_root / "sf0.001"))).splitlines()
+    join = next(n for n, line in enumerate(lines) if "Join [website" in line)
+    scan = next(n for n, line in enumerate(lines) if "Window [hll_sketch_agg" in line)
+    assert join < scan
+
+
 def test_delimited_text_round_trip_batch_and_stream(spark, tmp_path):
     """Lines written as space-delimited text read back to the same typed rows, in batch and as a stream."""
     from tallyflow.operators.joins import filled_join
